@@ -1,0 +1,10 @@
+"""Tables made from literal rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def from_rows(spark: SparkSession, rows: list[tuple], schema=None) -> DataFrame:
+    """A table of literal rows; without a schema, types are inferred and columns named _1, _2, ..."""
+    return spark.createDataFrame(rows, schema)
