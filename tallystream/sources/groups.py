@@ -78,15 +78,21 @@ def consume_new(
     commit_log: str,
     topic: str,
     groups: list[str] | None = None,
+    process=None,
 ) -> DataFrame:
     """Read what each group has not yet processed, then commit the new positions.
 
-    Starts from ``commits`` plus the commits already in ``commit_log``. The rows read are
-    written to a scratch table first, so the result stays the same after the commit; then
-    one commit per group and partition is appended to ``commit_log``. Different groups
-    advance independently. Reading again returns only messages published since.
+    Starts from ``commits`` plus the commits already in ``commit_log``. The rows read (after
+    the optional ``process`` step, which must keep ``group_id``, ``topic``, ``partition`` and
+    ``offset``) are written to a scratch table first, so the result stays the same after the
+    commit and a failing ``process`` commits nothing; then one commit per group and
+    partition is appended to ``commit_log``. Groups advance independently. Reading again
+    returns only messages published since.
     """
     known = commits_with_log(spark, commits, commit_log)
-    read = workspace.checkpoint_table(read_uncommitted(messages, known, topic, groups), spark, "group-read")
+    read = read_uncommitted(messages, known, topic, groups)
+    if process is not None:
+        read = process(read)
+    read = workspace.checkpoint_table(read, spark, "group-read")
     next_commits(read, metadata="tallystream").write.mode("append").parquet(commit_log)
     return read
