@@ -6,9 +6,10 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc_trimmed(s: pd.Series) -> pd.Series:
     """Strip surrounding white space and compose to Unicode NFC; empty results become NULL."""
 

@@ -21,13 +21,6 @@ from tallystream.streaming.upsert import read_current, upsert_changelog
 from tallystream.tables import COUNT_CHANGELOG, read_table, table_path
 from tallystream.topics import DirectoryTopic
 
-# The newest value per key, for checking ``compact_latest_by_key`` against DuckDB.
-LATEST_VALUE_PER_KEY_SQL = """
-SELECT decode(key) AS key, decode(arg_max(value, "offset")) AS value
-FROM count_changelog GROUP BY key HAVING arg_max(value, "offset") IS NOT NULL
-"""
-
-
 def changelog(spark: SparkSession, warehouse: str) -> DataFrame:
     """The count topic with key and value as text."""
     return changelog_text(read_table(spark, warehouse, COUNT_CHANGELOG))
@@ -112,3 +105,62 @@ def changelog_upsert_table(spark: SparkSession, warehouse: str, table: str | Non
     stream = read_topic_stream(spark, DirectoryTopic(table_path(warehouse, COUNT_CHANGELOG)))
     upsert_changelog(spark, stream, table, checkpoint, drain=True).awaitTermination()
     return read_current(spark, table)
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+_TEXT = """SELECT decode(key) AS key, decode(value) AS value, topic, "partition", "offset", "timestamp" FROM count_changelog"""
+
+_NEWEST = f"""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY "offset" DESC) AS rn FROM ({_TEXT})) WHERE rn = 1 AND value IS NOT NULL"""
+
+LATEST_VALUE_PER_KEY_SQL = f"SELECT key, value FROM ({_NEWEST})"
+
+TOP_MESSAGES_BY_TEXT_VALUE_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, key, "partition", "offset") AS INTEGER) AS rank,
+         key, value, "partition", "offset" FROM ({_TEXT})
+) WHERE rank <= 10
+"""
+
+TOP_KEYS_BY_CURRENT_COUNT_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY TRY_CAST(value AS BIGINT) DESC NULLS LAST, key) AS INTEGER) AS rank,
+         key, TRY_CAST(value AS BIGINT) AS count FROM ({_NEWEST})
+) WHERE rank <= 10
+"""
+
+COUNTER_RESETS_SQL = f"""
+WITH d AS (SELECT DISTINCT key, "partition", "offset", "timestamp", TRY_CAST(value AS BIGINT) AS v FROM ({_TEXT})),
+p AS (SELECT *, last_value(v IGNORE NULLS) OVER (PARTITION BY key ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous FROM d)
+SELECT key, "partition", "offset", "timestamp", previous, v AS value FROM p WHERE v < previous
+"""
+
+REDELIVERIES_PER_KEY_SQL = f"""
+WITH p AS (
+  SELECT key, value, lag(value) OVER w AS prev, row_number() OVER w AS rn
+  FROM ({_TEXT}) WINDOW w AS (PARTITION BY key ORDER BY "offset")
+)
+SELECT key, count(*) AS messages, count(*) FILTER (WHERE rn > 1 AND value IS NOT DISTINCT FROM prev) AS redeliveries
+FROM p GROUP BY key HAVING count(*) FILTER (WHERE rn > 1 AND value IS NOT DISTINCT FROM prev) > 0
+"""
+
+KEY_HISTORY_SQL = f"""
+SELECT key, min("partition") AS "partition", count(value) AS updates, count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       max(TRY_CAST(value AS BIGINT)) AS max_value, min("timestamp") AS first_at, max("timestamp") AS last_at
+FROM ({_TEXT}) GROUP BY key
+"""
+
+PARTITION_SUMMARY_SQL = """
+WITH k AS (
+  SELECT topic, "partition", key, count(*) AS n, count(*) FILTER (WHERE value IS NULL) AS t,
+         min("offset") AS lo, max("offset") AS hi, arg_max(value IS NOT NULL, "offset") AS live
+  FROM count_changelog GROUP BY topic, "partition", key
+)
+SELECT topic, "partition", sum(n) AS messages, count(*) AS keys, sum(t) AS tombstones, min(lo) AS min_offset,
+       max(hi) AS max_offset, count(*) FILTER (WHERE live) AS live_keys
+FROM k GROUP BY topic, "partition"
+"""
+
+CURRENT_COUNTS_TABLE_SQL = f"""
+SELECT key, value, TRY_CAST(value AS BIGINT) AS count, "offset" AS updated_offset, "timestamp" AS updated_at FROM ({_NEWEST})
+"""

@@ -113,3 +113,43 @@ def console_consumer(
         process=decode,
     )
     return read.drop("group_id")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+_LATEST_COMMITS = """
+SELECT group_id, topic, "partition", committed_offset AS committed, committed_at AS last_commit_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at DESC, committed_offset DESC) AS rn
+  FROM group_commits
+) WHERE rn = 1
+"""
+
+GROUP_LAG_SQL = f"""
+WITH latest AS ({_LATEST_COMMITS}),
+offs AS (SELECT topic, "partition", "offset" FROM person_messages UNION ALL SELECT topic, "partition", "offset" FROM count_changelog),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM offs GROUP BY topic, "partition"),
+d AS (SELECT DISTINCT topic, "partition", "offset" FROM offs),
+pend AS (
+  SELECT l.group_id, l.topic, l."partition", count(d."offset") AS pending
+  FROM latest l LEFT JOIN d ON d.topic = l.topic AND d."partition" = l."partition" AND d."offset" >= l.committed
+  GROUP BY l.group_id, l.topic, l."partition"
+)
+SELECT l.group_id, l.topic, l."partition", l.committed, e.end_offset, e.end_offset - l.committed AS lag, p.pending, l.last_commit_at
+FROM latest l LEFT JOIN ends e ON e.topic = l.topic AND e."partition" = l."partition"
+JOIN pend p ON p.group_id = l.group_id AND p.topic = l.topic AND p."partition" = l."partition"
+"""
+
+OFFSET_REWINDS_SQL = """
+WITH p AS (
+  SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at, committed_offset) AS previous_offset
+  FROM group_commits
+)
+SELECT group_id, topic, "partition", committed_at, committed_offset, previous_offset, previous_offset - committed_offset AS rewound_by
+FROM p WHERE committed_offset < previous_offset
+"""
+
+UNREAD_MESSAGES_PER_GROUP_SQL = f"""
+WITH latest AS ({_LATEST_COMMITS})
+SELECT l.group_id, m."partition", m."offset", m.value
+FROM person_messages m JOIN latest l ON l.topic = 'people_feed' AND m.topic = l.topic AND m."partition" = l."partition" AND m."offset" >= l.committed
+"""

@@ -129,3 +129,74 @@ def measures_typed_load(spark: SparkSession, warehouse: str, out: str | None = N
     return back.select(
         "series_reference", "period", F.col("year").cast("int").alias("year"), "month", "value", "status", "reason"
     )
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+
+def _duck_number(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+        f"OR regexp_full_match(lower({t}), '([+-]?(inf|infinity)|nan)') THEN TRY_CAST({t} AS DOUBLE) END"
+    )
+
+
+_NUMBER = _duck_number("Data_value")
+_LOWER_COLUMNS = (
+    "Series_reference AS series_reference, Period AS period, Data_value AS data_value, Suppressed AS suppressed, "
+    "STATUS AS status, UNITS AS units, Magnitude AS magnitude, Subject AS subject, Category AS category, "
+    "Series_title_1 AS series_title_1, Series_title_2 AS series_title_2, Series_title_3 AS series_title_3, "
+    "Series_title_4 AS series_title_4"
+)
+
+LOWERCASE_COLUMNS_SQL = f"SELECT {_LOWER_COLUMNS} FROM employment_measures"
+
+MEASURE_AS_NUMBER_SQL = f"SELECT Series_reference AS series_reference, Period AS period, Data_value AS data_value, {_NUMBER} AS number FROM employment_measures"
+
+TOTAL_PER_PERIOD_AND_MEASURE_SQL = f"SELECT Period AS period, Series_title_1 AS series_title_1, sum({_NUMBER}) AS total FROM employment_measures GROUP BY 1, 2"
+
+ROWS_SORTED_BY_PERIOD_SQL = "SELECT Series_reference AS series_reference, Period AS period, Data_value AS data_value FROM employment_measures ORDER BY Period NULLS FIRST"
+
+ROW_COUNTS_PER_PERIOD_SQL = "SELECT Period AS period, count(*) AS row_count, count(Data_value) AS value_count FROM employment_measures GROUP BY 1 ORDER BY 1 NULLS FIRST"
+
+TOTAL_PER_PERIOD_SORTED_SQL = f"SELECT Period AS period, sum({_NUMBER}) AS total FROM employment_measures GROUP BY 1 ORDER BY 1 NULLS FIRST"
+
+VALUE_STATS_PER_PERIOD_SQL = f"""
+WITH m AS (SELECT Period AS period, Data_value AS v, {_NUMBER} AS x FROM employment_measures)
+SELECT period, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS missing,
+       count(*) FILTER (WHERE v IS NOT NULL AND x IS NULL) AS unparsable, count(x) AS parsed,
+       min(CASE WHEN NOT isnan(x) THEN x END) AS min_value, max(CASE WHEN NOT isnan(x) THEN x END) AS max_value
+FROM m GROUP BY 1
+"""
+
+UNPARSABLE_MEASURE_TEXTS_SQL = f"""
+SELECT Data_value AS data_value, count(*) AS occurrences, count(DISTINCT Series_reference) AS series
+FROM employment_measures WHERE Data_value IS NOT NULL AND ({_NUMBER}) IS NULL GROUP BY 1
+"""
+
+REPEATED_SERIES_PERIODS_SQL = """
+SELECT Series_reference AS series_reference, Period AS period, count(*) AS copies,
+       count(DISTINCT (Series_reference, Period, Data_value, Suppressed, STATUS, UNITS, Magnitude, Subject, Category,
+                       Series_title_1, Series_title_2, Series_title_3, Series_title_4)) AS distinct_rows,
+       count(DISTINCT Data_value) AS distinct_values, coalesce(bool_or(STATUS = 'R'), false) AS has_revision
+FROM employment_measures GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+_TRIM_PERIOD = "regexp_replace(Period, '^\\s+|\\s+$', '', 'g')"
+TYPED_MEASURES_SQL = f"""
+WITH t AS (
+  SELECT regexp_replace(Series_reference, '^\\s+|\\s+$', '', 'g') AS series_reference, {_TRIM_PERIOD} AS period,
+         Data_value AS v, STATUS AS status, {_NUMBER} AS x
+  FROM employment_measures
+), r AS (
+  SELECT *, CASE WHEN period IS NULL OR NOT regexp_full_match(period, '[0-9]{{4}}\\.(0[1-9]|1[0-2])') THEN 'bad_period'
+                 WHEN v IS NOT NULL AND (x IS NULL OR isnan(x) OR isinf(x)) THEN 'bad_value' END AS reason
+  FROM t
+)
+SELECT series_reference, period,
+       CASE WHEN reason IS NULL THEN CAST(substr(period, 1, 4) AS INTEGER) END AS year,
+       CASE WHEN reason IS NULL THEN CAST(substr(period, 6, 2) AS INTEGER) END AS month,
+       CASE WHEN reason IS NULL THEN x END AS value, status, reason
+FROM r
+"""

@@ -387,3 +387,41 @@ def message_archive_write(spark: SparkSession, warehouse: str, archive: str | No
     archive = archive or workspace.new_folder(spark, "archive")
     archive_messages(spark, messages(spark, warehouse), archive)
     return spark.read.parquet(archive).select("event_date", "partition", "offset", "timestamp", "payload", "first_name", "last_name")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+OFFSET_SUMMARY_PER_PARTITION_SQL = """
+SELECT topic, "partition", count(*) AS rows, count(DISTINCT "offset") AS distinct_offsets, min("offset") AS min_offset,
+       max("offset") AS max_offset, max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing,
+       count(*) - count(DISTINCT "offset") AS replayed_rows, max("offset") + 1 AS end_offset
+FROM person_messages GROUP BY topic, "partition"
+"""
+
+REPLAYED_POSITIONS_SQL = """
+SELECT "partition", "offset", count(*) AS copies,
+       count(DISTINCT (key, value, topic, "partition", "offset", "timestamp", timestampType)) = 1 AS identical
+FROM person_messages GROUP BY "partition", "offset" HAVING count(*) > 1
+"""
+
+HOURLY_COUNTS_SQL = """
+SELECT "partition", to_timestamp(floor(epoch_us("timestamp") / 3600000000.0) * 3600) AS hour, count(*) AS messages,
+       count(*) FILTER (WHERE value IS NULL) AS null_payloads, coalesce(sum(octet_length(value)), 0) AS payload_bytes
+FROM person_messages GROUP BY 1, 2
+"""
+
+LATE_MESSAGES_SQL = """
+WITH d AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM person_messages),
+p AS (SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d)
+SELECT "partition", "offset", "timestamp", prior_max, epoch_ms(prior_max) - epoch_ms("timestamp") AS lateness_ms
+FROM p WHERE "timestamp" < prior_max - INTERVAL 60 SECOND
+"""
+
+SENDS_WITHOUT_RETRIES_SQL = """
+WITH s AS (SELECT * FROM person_messages WHERE value IS NOT NULL),
+first_offsets AS (SELECT topic, "partition", "timestamp", value, min("offset") AS "offset" FROM s GROUP BY ALL),
+kept AS (SELECT DISTINCT s.* FROM s JOIN first_offsets f USING (topic, "partition", "timestamp", value, "offset"))
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM kept
+UNION ALL
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", timestampType FROM person_messages WHERE value IS NULL
+"""

@@ -133,3 +133,10 @@ __all__ = [
     "topic_stream_source",
     "windowed_name_counts_watermark",
 ]
+
+
+# ---------------------------------------------------------------- DuckDB statements of the same results
+
+ALL_MESSAGES_SQL = "SELECT key, value, topic, \"partition\", \"offset\", \"timestamp\", timestampType FROM person_messages"
+
+DISTINCT_POSITIONS_SQL = "SELECT DISTINCT key, value, topic, \"partition\", \"offset\", \"timestamp\", timestampType FROM person_messages"

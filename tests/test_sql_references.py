@@ -1,0 +1,58 @@
+"""Each job with a DuckDB statement of its result returns exactly those rows, on clean and odd data."""
+
+import pytest
+
+from tallystream.plans import changelog_reports as cl
+from tallystream.plans import generators as gen
+from tallystream.plans import group_reports as gr
+from tallystream.plans import measures_reports as mr
+from tallystream.plans import person_reports as pr
+from tallystream.plans import stream_jobs as sj
+from tests.compare import assert_same_rows
+
+CASES = [
+    (sj.topic_stream_source, sj.ALL_MESSAGES_SQL, False),
+    (sj.streaming_replay_dedup, sj.DISTINCT_POSITIONS_SQL, False),
+    (gen.topic_append_sink, gen.REPUBLISHED_MESSAGES_SQL, False),
+    (gr.topic_incremental_read, gr.UNREAD_MESSAGES_PER_GROUP_SQL, False),
+    (gr.consumer_group_lag, gr.GROUP_LAG_SQL, False),
+    (gr.group_offset_rewinds, gr.OFFSET_REWINDS_SQL, False),
+    (mr.lowercase_measure_columns, mr.LOWERCASE_COLUMNS_SQL, False),
+    (mr.lenient_numeric_cast, mr.MEASURE_AS_NUMBER_SQL, False),
+    (mr.period_sum, mr.TOTAL_PER_PERIOD_AND_MEASURE_SQL, False),
+    (mr.temp_view_sql, mr.ROW_COUNTS_PER_PERIOD_SQL, True),
+    (mr.period_value_stats, mr.VALUE_STATS_PER_PERIOD_SQL, False),
+    (mr.unparsable_value_report, mr.UNPARSABLE_MEASURE_TEXTS_SQL, False),
+    (mr.measures_duplicate_report, mr.REPEATED_SERIES_PERIODS_SQL, False),
+    (mr.measures_typed_load, mr.TYPED_MEASURES_SQL, False),
+    (cl.compact_latest_by_key, cl.LATEST_VALUE_PER_KEY_SQL, False),
+    (cl.changelog_top_k, cl.TOP_MESSAGES_BY_TEXT_VALUE_SQL, True),
+    (cl.current_top_k, cl.TOP_KEYS_BY_CURRENT_COUNT_SQL, True),
+    (cl.changelog_counter_resets, cl.COUNTER_RESETS_SQL, False),
+    (cl.changelog_redeliveries, cl.REDELIVERIES_PER_KEY_SQL, False),
+    (cl.changelog_key_history, cl.KEY_HISTORY_SQL, False),
+    (cl.changelog_partition_summary, cl.PARTITION_SUMMARY_SQL, False),
+    (cl.changelog_upsert_table, cl.CURRENT_COUNTS_TABLE_SQL, False),
+    (pr.partition_offset_summary, pr.OFFSET_SUMMARY_PER_PARTITION_SQL, False),
+    (pr.replayed_message_report, pr.REPLAYED_POSITIONS_SQL, False),
+    (pr.hourly_message_counts, pr.HOURLY_COUNTS_SQL, False),
+    (pr.late_message_report, pr.LATE_MESSAGES_SQL, False),
+    (pr.retry_dedup, pr.SENDS_WITHOUT_RETRIES_SQL, False),
+]
+
+
+@pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_matches_sql(spark, request, which, job, sql, ordered):
+    warehouse = request.getfixturevalue(which)
+    assert_same_rows(job(spark, warehouse), warehouse, sql, ordered=ordered)
+
+
+def test_order_by_period_is_sorted(spark, odd):
+    df = mr.order_by_period(spark, odd)
+    assert_same_rows(df, odd, mr.ROWS_SORTED_BY_PERIOD_SQL)
+    periods = [r["period"] for r in df.collect()]
+    nulls = sum(p is None for p in periods)
+    assert all(p is None for p in periods[:nulls])
+    rest = [p.encode() for p in periods[nulls:]]
+    assert rest == sorted(rest)
