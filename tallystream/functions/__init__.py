@@ -7,6 +7,7 @@ from tallystream.functions.payload import (
     is_json_document,
     is_json_object,
     json_field,
+    json_field_is_empty_string,
     json_field_kind,
     payload_text,
     strict_text,
@@ -19,6 +20,7 @@ __all__ = [
     "is_json_document",
     "is_json_object",
     "json_field",
+    "json_field_is_empty_string",
     "json_field_kind",
     "number_sql",
     "payload_text",

@@ -80,6 +80,13 @@ def json_field_kind(text, field: str) -> Column:
     )
 
 
+def json_field_is_empty_string(text, field: str) -> Column:
+    """True when a field's first value is the empty string (``""`` or ``''``); NULL when absent."""
+    key = re.escape(field)
+    pair = F.regexp_extract(_col(text), r"[{,]\s*[\"']" + key + r"[\"']\s*:\s*(\S\S?)", 1)
+    return F.when(pair == "", F.lit(None).cast("boolean")).otherwise(pair.isin('""', "''"))
+
+
 def decode_json(
     df: DataFrame,
     schema: StructType = PERSON,

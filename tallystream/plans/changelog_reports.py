@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream import workspace
+from tallystream.functions.text import nfc_trimmed
 from tallystream.operators.changelog import changelog_text, compact
 from tallystream.operators.dedup import distinct_messages
 from tallystream.operators.ranking import leaderboard, ranked
@@ -98,6 +99,26 @@ def changelog_partition_summary(spark: SparkSession, warehouse: str) -> DataFram
     )
 
 
+def changelog_key_variants(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Keys that differ only by case, surrounding white space or Unicode form.
+
+    A writer that does not normalise names splits one name's count over several keys. One
+    row per raw key of such a group: the normalised key (trimmed, NFC, lower case), the raw
+    key, its current total, the number of raw keys in the group and the group's total. The
+    normalisation runs once per distinct key, after compaction.
+    """
+    from pyspark.sql import Window
+
+    current = compact(changelog(spark, warehouse), order_by="offset")
+    keyed = current.select("key", F.col("value").try_cast("bigint").alias("count"))
+    normal = keyed.withColumn("normalized_key", F.lower(nfc_trimmed("key")))
+    group = Window.partitionBy("normalized_key")
+    rows = normal.select(
+        "normalized_key", "key", "count", F.count("*").over(group).alias("variants"), F.sum("count").over(group).alias("group_total")
+    )
+    return rows.where(F.col("variants") > 1)
+
+
 def changelog_upsert_table(spark: SparkSession, warehouse: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream the count topic into a current-counts table (upsert newest, delete on tombstone)."""
     table = table or workspace.new_folder(spark, "current-counts")

@@ -19,6 +19,7 @@ from tallystream.functions.payload import (
     is_json_document,
     is_json_object,
     json_field,
+    json_field_is_empty_string,
     json_field_kind,
     payload_text,
     strict_text,
@@ -158,9 +159,41 @@ def name_count_normalized(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def deduplicated_name_count(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Sends per first name, after removing replayed rows and producer retries."""
-    sends = drop_retries(messages(spark, warehouse))
-    return count_by(with_names(sends, ["first_name"]).select("first_name"), ["first_name"])
+    """Sends per first name, after removing replayed rows and producer retries.
+
+    A send is identified by (partition, create time, payload length and digest); only those
+    small keys and the name are shuffled, never the payloads themselves.
+    """
+    m = messages(spark, warehouse)
+    named = m.select("topic", "partition", "offset", "timestamp", "value", field_of("value", "first_name").alias("first_name"))
+    sends = named.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "timestamp", F.octet_length("value").alias("len"), F.sha2("value", 256).alias("digest"), "first_name"
+    ).distinct()
+    tombstones = named.where(F.col("value").isNull()).select("topic", "partition", "offset", "first_name").distinct()
+    return count_by(sends.select("first_name").unionByName(tombstones.select("first_name")), ["first_name"])
+
+
+def retry_rate_by_partition(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per topic partition: rows read, distinct messages, distinct sends, replays and the retry share.
+
+    ``replayed_rows`` are extra reads of one (partition, offset); ``retries`` are further
+    messages repeating a payload and create time already sent; ``retry_share`` is retries
+    per message.
+    """
+    m = messages(spark, warehouse)
+    reads = m.groupBy("topic", "partition").agg(F.count("*").alias("rows"), F.count_distinct("offset").alias("messages"))
+    sends = drop_retries(m).groupBy("topic", "partition").agg(F.count("*").alias("sends"))
+    out = reads.join(sends, ["topic", "partition"], "left")
+    return out.select(
+        "topic",
+        "partition",
+        "rows",
+        "messages",
+        F.coalesce("sends", F.lit(0)).alias("sends"),
+        (F.col("rows") - F.col("messages")).alias("replayed_rows"),
+        (F.col("messages") - F.coalesce("sends", F.lit(0))).alias("retries"),
+        ((F.col("messages") - F.coalesce("sends", F.lit(0))) / F.col("messages")).alias("retry_share"),
+    )
 
 
 # ---------------------------------------------------------------- delivery reports
@@ -272,15 +305,18 @@ def approx_payload_size_quantiles(spark: SparkSession, warehouse: str, accuracy:
 
 
 def quarantine_reason():
-    """The first problem of a person message, or NULL for a good one."""
+    """The first problem of a person message, or NULL for a good one.
+
+    Objects, the common case, are recognised with one parse; only payloads that are not
+    objects are parsed again to tell other JSON from non-JSON.
+    """
     text = strict_text("value")
     first = json_field(text, "first_name")
     kind = json_field_kind(text, "first_name")
     return (
         F.when(F.col("value").isNull(), "null_payload")
         .when(text.isNull(), "not_utf8")
-        .when(~is_json_document(text), "not_json")
-        .when(~is_json_object(text), "not_object")
+        .when(~is_json_object(text), F.when(is_json_document(text), "not_object").otherwise("not_json"))
         .when(first.isNull(), "missing_first_name")
         .when((kind != "string") | (trimmed(first) == ""), "bad_first_name")
     )
@@ -322,8 +358,8 @@ def payload_field_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     ``_other`` row counts payloads with any field outside the five.
     """
     text = strict_text("value")
-    m = messages(spark, warehouse).select(text.alias("t")).where(is_json_object("t"))
-    keys = F.json_object_keys("t")
+    m = messages(spark, warehouse).select(text.alias("t")).select("t", F.json_object_keys("t").alias("keys")).where(F.col("keys").isNotNull())
+    keys = F.col("keys")
     known = F.array(*[F.lit(f) for f in PERSON_FIELDS])
     sums = [F.count("*").alias("objects")]
     for f in PERSON_FIELDS:
@@ -332,7 +368,7 @@ def payload_field_profile(spark: SparkSession, warehouse: str) -> DataFrame:
         sums += [
             F.count_if(present).alias(f"{f}__present"),
             F.count_if(present & (kind == "null")).alias(f"{f}__nulls"),
-            F.count_if(present & (kind == "string") & (json_field("t", f) == "")).alias(f"{f}__empty"),
+            F.count_if(present & (kind == "string") & json_field_is_empty_string(F.col("t"), f)).alias(f"{f}__empty"),
             F.count_if(present & ~kind.isin("string", "null")).alias(f"{f}__non_text"),
         ]
     sums.append(F.count_if(F.exists(keys, lambda k: ~F.array_contains(known, k))).alias("_other__present"))
@@ -417,6 +453,20 @@ SELECT "partition", "offset", "timestamp", prior_max, epoch_ms(prior_max) - epoc
 FROM p WHERE "timestamp" < prior_max - INTERVAL 60 SECOND
 """
 
+RETRY_RATE_PER_PARTITION_SQL = """
+WITH reads AS (SELECT topic, "partition", count(*) AS rows, count(DISTINCT "offset") AS messages FROM person_messages GROUP BY ALL),
+sends AS (
+  SELECT topic, "partition", count(*) AS sends FROM (
+    SELECT DISTINCT topic, "partition", "timestamp", value FROM person_messages WHERE value IS NOT NULL
+    UNION ALL
+    SELECT DISTINCT topic, "partition", "offset", NULL FROM person_messages WHERE value IS NULL
+  ) GROUP BY ALL
+)
+SELECT r.topic, r."partition", rows, messages, coalesce(sends, 0) AS sends, rows - messages AS replayed_rows,
+       messages - coalesce(sends, 0) AS retries, (messages - coalesce(sends, 0)) / messages AS retry_share
+FROM reads r LEFT JOIN sends s ON r.topic = s.topic AND r."partition" = s."partition"
+"""
+
 SENDS_WITHOUT_RETRIES_SQL = """
 WITH s AS (SELECT * FROM person_messages WHERE value IS NOT NULL),
 first_offsets AS (SELECT topic, "partition", "timestamp", value, min("offset") AS "offset" FROM s GROUP BY ALL),

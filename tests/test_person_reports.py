@@ -234,3 +234,20 @@ def test_archive_is_idempotent(spark, wh, tmp_path):
     second = sorted(map(repr, pr.message_archive_write(spark, wh, archive).collect()))
     assert first == second
     assert len(first) == len({(m["partition"], m["offset"]) for m in _msgs(wh)})
+
+
+def test_key_variants_group_spellings(spark, wh):
+    from tallystream.plans import changelog_reports as cl
+
+    current = {}
+    for m in sorted(ref.table(wh, "count_changelog"), key=lambda m: m["offset"]):
+        current[m["key"].decode()] = None if m["value"] is None else int(m["value"])
+    groups = defaultdict(list)
+    for k, v in current.items():
+        if v is not None:
+            groups[(ref.normalized(k) or "").lower() or None].append((k, v))
+    expected = {
+        (norm, k): (v, len(items), sum(x for _, x in items)) for norm, items in groups.items() if len(items) > 1 for k, v in items
+    }
+    got = {(r["normalized_key"], r["key"]): (r["count"], r["variants"], r["group_total"]) for r in cl.changelog_key_variants(spark, wh).collect()}
+    assert got == expected

@@ -38,6 +38,7 @@ CASES = [
     (pr.hourly_message_counts, pr.HOURLY_COUNTS_SQL, False),
     (pr.late_message_report, pr.LATE_MESSAGES_SQL, False),
     (pr.retry_dedup, pr.SENDS_WITHOUT_RETRIES_SQL, False),
+    (pr.retry_rate_by_partition, pr.RETRY_RATE_PER_PARTITION_SQL, False),
 ]
 
 
