@@ -7,6 +7,10 @@ for most of the data. These scans split each group into blocks of the order colu
 one row, scan the small table of block summaries, and combine the two. The results equal
 the plain window's exactly.
 
+Each scan hash-partitions the rows once on (group, block); the in-block window and the
+block summaries both read that one shuffle. ``distinct_rows`` drops repeated rows inside the
+same partitioning, without a shuffle of its own.
+
 Group columns must not be NULL.
 """
 
@@ -20,16 +24,20 @@ DEFAULT_BLOCK = 1 << 16
 _BLOCK = "_scan_block"
 
 
-def _with_block(df: DataFrame, order: str, block_size: int) -> DataFrame:
-    return df.withColumn(_BLOCK, F.floor(F.col(order) / F.lit(block_size)))
+def _blocked(df: DataFrame, group: list[str], order: str, block_size: int, distinct_rows: bool) -> DataFrame:
+    d = df.withColumn(_BLOCK, F.floor(F.col(order) / F.lit(block_size))).repartition(*group, _BLOCK)
+    return d.distinct() if distinct_rows else d
 
 
-def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str, *, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def prior_max(
+    df: DataFrame, group: list[str], order: str, value: str, out: str, *, block_size: int = DEFAULT_BLOCK, distinct_rows: bool = False
+) -> DataFrame:
     """Add ``out``: the greatest ``value`` among earlier rows (lower ``order``) of the group.
 
-    NULL for the first row of a group. Rows must be unique in (group, order).
+    NULL for the first row of a group. Rows must be unique in (group, order), after
+    ``distinct_rows`` if set.
     """
-    d = _with_block(df, order, block_size)
+    d = _blocked(df, group, order, block_size, distinct_rows)
     inside = Window.partitionBy(*group, _BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     d = d.withColumn("_scan_in", F.max(value).over(inside))
     blocks = d.groupBy(*group, _BLOCK).agg(F.max(value).alias("_scan_b"))
@@ -52,13 +60,14 @@ def previous_value(
     skip_nulls: bool = False,
     has_previous: str | None = None,
     block_size: int = DEFAULT_BLOCK,
+    distinct_rows: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``value`` of the group's previous row in ``order`` (a lag by one).
 
     With ``skip_nulls`` it is the nearest earlier non-NULL value instead. ``has_previous``
     names an optional flag telling a previous NULL value from no previous row.
     """
-    d = _with_block(df, order, block_size)
+    d = _blocked(df, group, order, block_size, distinct_rows)
     inside = Window.partitionBy(*group, _BLOCK).orderBy(order)
     earlier = Window.partitionBy(*group).orderBy(_BLOCK)
     if skip_nulls:
@@ -100,7 +109,7 @@ def running_count(
     """
     w = weight if weight is not None else F.lit(1)
     names = list(blocks)
-    d = df.withColumns(blocks).withColumn("_scan_w", w)
+    d = df.withColumns(blocks).withColumn("_scan_w", w).repartition(*group, *names)
     inside = Window.partitionBy(*group, *names).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     d = d.withColumn("_scan_in", F.sum("_scan_w").over(inside))
     totals = d.groupBy(*group, *names).agg(F.sum("_scan_w").alias("_scan_b"))

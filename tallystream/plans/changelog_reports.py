@@ -45,10 +45,10 @@ def current_top_k(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame
 
 def changelog_counter_resets(spark: SparkSession, warehouse: str) -> DataFrame:
     """Messages whose total is below the key's previous total (tombstones skipped)."""
-    rows = distinct_messages(changelog(spark, warehouse)).select(
-        "key", "partition", "offset", "timestamp", F.col("value").try_cast("bigint").alias("total")
+    rows = changelog(spark, warehouse).select(
+        "key", "topic", "partition", "offset", "timestamp", F.col("value").try_cast("bigint").alias("total")
     )
-    scanned = previous_value(rows, ["key"], "offset", "total", "previous", skip_nulls=True)
+    scanned = previous_value(rows, ["key"], "offset", "total", "previous", skip_nulls=True, distinct_rows=True)
     resets = scanned.where(F.col("total") < F.col("previous"))
     return resets.select("key", "partition", "offset", "timestamp", "previous", F.col("total").alias("value"))
 

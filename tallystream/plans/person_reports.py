@@ -240,8 +240,8 @@ def late_message_report(spark: SparkSession, warehouse: str, tolerance_seconds:
     The running maximum over earlier offsets is a blocked scan, so each topic partition is
     spread over many tasks instead of one.
     """
-    distinct = distinct_messages(messages(spark, warehouse)).select("partition", "offset", "timestamp")
-    scanned = prior_max(distinct, ["partition"], "offset", "timestamp", "prior_max")
+    positions = messages(spark, warehouse).select("topic", "partition", "offset", "timestamp")
+    scanned = prior_max(positions, ["partition"], "offset", "timestamp", "prior_max", distinct_rows=True)
     late = scanned.where(F.col("timestamp") < F.col("prior_max") - F.make_interval(secs=F.lit(tolerance_seconds)))
     return late.select(
         "partition",
