@@ -74,3 +74,18 @@ def test_people_stream_matches_table(spark, sf0001):
     streamed = {r["id"]: tuple(r[:6]) for r in gen.synthetic_people_stream(spark, sf0001, rows=300, seed=2).collect()}
     table = {r["id"]: tuple(r) for r in gen.synthetic_people(spark, sf0001, n=300, seed=2).collect()}
     assert streamed == table
+
+
+def test_streaming_producer_matches_batch(spark, sf0001, tmp_path):
+    from tallystream.sources.topic import read_topic
+    from tallystream.topics import DirectoryTopic
+
+    topic = DirectoryTopic(str(tmp_path / "topic"))
+    vocab = read_table(spark, sf0001, "people_vocab")
+    gen.produce_people_stream(spark, vocab, topic, str(tmp_path / "ck"), rows_per_batch=200, seed=5, drain=True).awaitTermination()
+    msgs = read_topic(spark, topic).collect()
+    assert sorted(m["offset"] * 2 + m["partition"] for m in msgs) == list(range(200))
+    table = {r["id"]: tuple(r[1:]) for r in people(spark, vocab, 200, seed=5).collect()}
+    for m in msgs:
+        obj = json.loads(m["value"])
+        assert tuple(obj[f] for f in ref.FIVE) == table[m["offset"] * 2 + m["partition"]]
