@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallystream import workspace
 from tallystream.functions.text import nfc_trimmed
 from tallystream.operators.changelog import changelog_text, compact
-from tallystream.operators.dedup import distinct_messages
 from tallystream.operators.ranking import leaderboard, ranked
 from tallystream.operators.scan import previous_value
 from tallystream.sources.topic import read_topic_stream

@@ -26,7 +26,7 @@ from tallystream.functions.payload import (
 )
 from tallystream.functions.text import nfc_trimmed
 from tallystream.operators.aggregates import count_by
-from tallystream.operators.dedup import distinct_messages, drop_retries
+from tallystream.operators.dedup import drop_retries
 from tallystream.operators.messages import decode_messages, field_of, inspect_messages, to_key_value, with_names
 from tallystream.operators.ranking import preview
 from tallystream.operators.scan import prior_max
@@ -205,12 +205,18 @@ def retry_dedup(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def replayed_message_report(spark: SparkSession, warehouse: str) -> DataFrame:
-    """(partition, offset) positions read more than once, and whether all copies are equal."""
+    """(partition, offset) positions read more than once, and whether all copies are equal.
+
+    Copies are counted with a hash aggregate over the positions alone; whole rows are
+    compared only for the few positions read more than once (a semi-join that adaptive
+    execution turns into a broadcast when they are few).
+    """
+    m = messages(spark, warehouse)
+    repeated = m.groupBy("partition", "offset").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     row = F.struct(*ENVELOPE_COLUMNS)
-    agg = messages(spark, warehouse).groupBy("partition", "offset").agg(
-        F.count("*").alias("copies"), F.min(row).eqNullSafe(F.max(row)).alias("identical")
-    )
-    return agg.where(F.col("copies") > 1)
+    copies = m.join(repeated.select("partition", "offset"), ["partition", "offset"], "left_semi")
+    same = copies.groupBy("partition", "offset").agg(F.min(row).eqNullSafe(F.max(row)).alias("identical"))
+    return repeated.join(same, ["partition", "offset"]).select("partition", "offset", "copies", "identical")
 
 
 def partition_offset_summary(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -396,12 +402,13 @@ def payload_field_profile(spark: SparkSession, warehouse: str) -> DataFrame:
 def archive_messages(spark: SparkSession, df: DataFrame, archive: str) -> None:
     """Merge decoded messages into an archive partitioned by UTC ``event_date``.
 
-    One row per (partition, offset). Rows already archived for the same dates are merged
+    One row per (partition, offset): replayed reads are copies, so a hash-based distinct over
+    the decoded rows removes them. Rows already archived for the same dates are merged
     in, and only the dates present in ``df`` are replaced, so re-running the job, or
     replaying part of the input, leaves the same contents.
     """
     text = strict_text("value")
-    rows = distinct_messages(df).select(
+    rows = df.select(
         utc_date().alias("event_date"),
         "partition",
         "offset",
@@ -409,7 +416,7 @@ def archive_messages(spark: SparkSession, df: DataFrame, archive: str) -> None:
         payload_text("value").alias("payload"),
         json_field(text, "first_name").alias("first_name"),
         json_field(text, "last_name").alias("last_name"),
-    )
+    ).distinct()
     if workspace.exists(spark, archive):
         dates = rows.select("event_date").distinct()
         old = spark.read.parquet(archive).join(dates, "event_date", "left_semi")

@@ -16,7 +16,7 @@ from tallystream.operators.messages import decode_messages
 from tallystream.plans.pipelines import count_pipeline, name_counts
 from tallystream.schemas import ENVELOPE
 from tallystream.sources.topic import read_topic_stream
-from tallystream.streaming.runner import catch_up, fan_out, run_stream, stop_all
+from tallystream.streaming.runner import fan_out, run_stream, stop_all
 from tallystream.streaming.sinks import read_changelog, to_live_table
 from tallystream.tables import PERSON_MESSAGES, table_path
 from tallystream.topics import DirectoryTopic
@@ -123,16 +123,6 @@ def windowed_name_counts_watermark(
     return spark.read.schema("window_start timestamp, window_end timestamp, first_name string, count long").parquet(out)
 
 
-__all__ = [
-    "catch_up",
-    "daily_name_counts_stream",
-    "memory_append_sink",
-    "name_count_changelog",
-    "stream_fan_out",
-    "streaming_replay_dedup",
-    "topic_stream_source",
-    "windowed_name_counts_watermark",
-]
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results
