@@ -9,7 +9,7 @@ from tallystream.plans import group_reports as gr
 from tallystream.sources.groups import consume_new
 from tallystream.sources.synthetic import people
 from tallystream.tables import GROUP_COMMITS, PERSON_MESSAGES, read_table
-from tests import reference as ref
+from tests import brute_force as ref
 
 
 def test_reading_again_after_commit_returns_nothing(spark, sf0001, tmp_path):

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallystream.plans import person_reports as pr
-from tests import reference as ref
+from tests import brute_force as ref
 
 WAREHOUSES = ["sf0001", "odd"]
 
