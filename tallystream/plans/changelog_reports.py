@@ -118,6 +118,30 @@ def changelog_key_variants(spark: SparkSession, warehouse: str) -> DataFrame:
     return rows.where(F.col("variants") > 1)
 
 
+def count_reconciliation(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Published current totals beside totals recounted from the person topic, per name.
+
+    Checks the running-count job end to end: ``published`` is the compacted count topic's
+    current value, ``recounted`` the number of person messages with that first name (text
+    compared exactly), ``difference`` published minus recounted. Names missing on one side
+    have NULL there; messages without a first name are left out, as a keyed topic cannot
+    hold a NULL key. Both sides are aggregated before the join, so the join sees one row per
+    name.
+    """
+    from tallystream.operators.messages import with_names
+    from tallystream.tables import PERSON_MESSAGES
+
+    published = compact(changelog(spark, warehouse), order_by="offset").select(
+        F.col("key").alias("name"), F.col("value").try_cast("bigint").alias("published")
+    )
+    people = with_names(read_table(spark, warehouse, PERSON_MESSAGES), ["first_name"]).where(F.col("first_name").isNotNull())
+    recounted = people.groupBy(F.col("first_name").alias("name")).agg(F.count("*").alias("recounted"))
+    both = published.join(recounted, "name", "full_outer")
+    return both.select(
+        F.col("name").alias("first_name"), "published", "recounted", (F.col("published") - F.col("recounted")).alias("difference")
+    )
+
+
 def changelog_upsert_table(spark: SparkSession, warehouse: str, table: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream the count topic into a current-counts table (upsert newest, delete on tombstone)."""
     table = table or workspace.new_folder(spark, "current-counts")
@@ -176,7 +200,7 @@ WITH k AS (
          min("offset") AS lo, max("offset") AS hi, arg_max(value IS NOT NULL, "offset") AS live
   FROM count_changelog GROUP BY topic, "partition", key
 )
-SELECT topic, "partition", sum(n) AS messages, count(*) AS keys, sum(t) AS tombstones, min(lo) AS min_offset,
+SELECT topic, "partition", CAST(sum(n) AS BIGINT) AS messages, count(*) AS keys, CAST(sum(t) AS BIGINT) AS tombstones, min(lo) AS min_offset,
        max(hi) AS max_offset, count(*) FILTER (WHERE live) AS live_keys
 FROM k GROUP BY topic, "partition"
 """

@@ -449,7 +449,7 @@ FROM person_messages GROUP BY "partition", "offset" HAVING count(*) > 1
 
 HOURLY_COUNTS_SQL = """
 SELECT "partition", to_timestamp(floor(epoch_us("timestamp") / 3600000000.0) * 3600) AS hour, count(*) AS messages,
-       count(*) FILTER (WHERE value IS NULL) AS null_payloads, coalesce(sum(octet_length(value)), 0) AS payload_bytes
+       count(*) FILTER (WHERE value IS NULL) AS null_payloads, CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS payload_bytes
 FROM person_messages GROUP BY 1, 2
 """
 

@@ -251,3 +251,18 @@ def test_key_variants_group_spellings(spark, wh):
     }
     got = {(r["normalized_key"], r["key"]): (r["count"], r["variants"], r["group_total"]) for r in cl.changelog_key_variants(spark, wh).collect()}
     assert got == expected
+
+
+def test_count_reconciliation(spark, wh):
+    from tallystream.plans import changelog_reports as cl
+
+    current = {}
+    for m in sorted(ref.table(wh, "count_changelog"), key=lambda m: m["offset"]):
+        current[m["key"].decode()] = None if m["value"] is None else int(m["value"])
+    published = {k: v for k, v in current.items() if v is not None}
+    recounted = Counter(n for n in (ref.first_field(m["value"], "first_name") for m in _msgs(wh)) if n is not None)
+    got = {r["first_name"]: (r["published"], r["recounted"], r["difference"]) for r in cl.count_reconciliation(spark, wh).collect()}
+    names = set(published) | set(recounted)
+    assert got == {
+        n: (published.get(n), recounted.get(n), None if n not in published or n not in recounted else published[n] - recounted[n]) for n in names
+    }
