@@ -96,7 +96,8 @@ def console_consumer(
 ) -> DataFrame:
     """Resume a reader group at its committed positions and output each new message decoded.
 
-    Strict mode fails on the first undecodable payload, before anything is committed.
+    Strict mode decodes the whole range before committing and fails on the first
+    undecodable payload, so nothing is committed then.
     """
     commit_log = commit_log or workspace.new_folder(spark, "commit-log")
 
@@ -111,6 +112,7 @@ def console_consumer(
         topic,
         groups=[group],
         process=decode,
+        validate=strict,
     )
     return read.drop("group_id")
 

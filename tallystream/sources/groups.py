@@ -32,31 +32,49 @@ def latest_commits(commits: DataFrame, topic: str | None = None, groups: list[st
     )
 
 
-def read_uncommitted(messages: DataFrame, commits: DataFrame, topic: str | None = None, groups: list[str] | None = None) -> DataFrame:
-    """For each group, the messages at or above its position in their partition.
+def pending_ranges(messages: DataFrame, commits: DataFrame, topic: str | None = None, groups: list[str] | None = None) -> DataFrame:
+    """Per group and partition, the offsets ``[start_offset, end_offset)`` it has not yet read.
 
-    Partitions where a group has no commit yield nothing for it; repeated rows are kept.
-    The positions table (groups x partitions) is broadcast after a size check, so the
-    messages are filtered where they are read, without a shuffle.
+    ``end_offset`` is one past the partition's highest offset now. Partitions where a group
+    has no commit, or nothing new, have no range. One row per group and partition.
     """
     positions = latest_commits(commits, topic, groups).select("group_id", "topic", "partition", "committed")
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
-    positions = broadcast_if_small(positions)
-    m, p = messages.alias("m"), positions.alias("p")
-    cond = (F.col("m.topic") == F.col("p.topic")) & (F.col("m.partition") == F.col("p.partition")) & (F.col("m.offset") >= F.col("p.committed"))
-    return m.join(p, cond, "inner").select(F.col("p.group_id").alias("group_id"), *[F.col(f"m.{c}").alias(c) for c in messages.columns])
+    ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    return positions.join(ends, ["topic", "partition"]).where(F.col("end_offset") > F.col("committed")).select(
+        "group_id", "topic", "partition", F.col("committed").alias("start_offset"), "end_offset"
+    )
+
+
+def read_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The messages inside each group's range, with the ``group_id`` first; repeated rows kept.
+
+    The ranges table (groups x partitions) is broadcast after a size check, so the messages
+    are filtered where they are read, without a shuffle.
+    """
+    m, r = messages.alias("m"), broadcast_if_small(ranges).alias("r")
+    cond = (
+        (F.col("m.topic") == F.col("r.topic"))
+        & (F.col("m.partition") == F.col("r.partition"))
+        & (F.col("m.offset") >= F.col("r.start_offset"))
+        & (F.col("m.offset") < F.col("r.end_offset"))
+    )
+    return m.join(r, cond, "inner").select(F.col("r.group_id").alias("group_id"), *[F.col(f"m.{c}").alias(c) for c in messages.columns])
+
+
+def read_uncommitted(messages: DataFrame, commits: DataFrame, topic: str | None = None, groups: list[str] | None = None) -> DataFrame:
+    """For each group, the messages at or above its position in their partition."""
+    return read_ranges(messages, pending_ranges(messages, commits, topic, groups))
 
 
-def next_commits(read: DataFrame, metadata: str | None = None) -> DataFrame:
-    """Commit rows that move each group past everything in ``read``."""
-    return read.groupBy("group_id", "topic", "partition").agg(
-        (F.max("offset") + 1).alias("committed_offset"),
-    ).select(
+def range_commits(ranges: DataFrame, metadata: str | None = None) -> DataFrame:
+    """Commit rows that move each group to the end of its range."""
+    return ranges.select(
         "group_id",
         "topic",
         "partition",
-        "committed_offset",
+        F.col("end_offset").alias("committed_offset"),
         F.current_timestamp().alias("committed_at"),
         F.lit(metadata).cast("string").alias("commit_metadata"),
     )
@@ -79,20 +97,24 @@ def consume_new(
     topic: str,
     groups: list[str] | None = None,
     process=None,
+    validate: bool = False,
 ) -> DataFrame:
     """Read what each group has not yet processed, then commit the new positions.
 
-    Starts from ``commits`` plus the commits already in ``commit_log``. The rows read (after
-    the optional ``process`` step, which must keep ``group_id``, ``topic``, ``partition`` and
-    ``offset``) are written to a scratch table first, so the result stays the same after the
-    commit and a failing ``process`` commits nothing; then one commit per group and
-    partition is appended to ``commit_log``. Groups advance independently. Reading again
-    returns only messages published since.
+    Starts from ``commits`` plus the commits already in ``commit_log``. The offset ranges to
+    read are fixed first (a small table written to the shared folder), so the returned rows
+    stay the same after the commit while the messages themselves are read lazily, never
+    copied. ``process`` transforms the rows read; with ``validate`` it is run to completion
+    before committing, so a failing step (a strict decoder) commits nothing. Then one commit
+    per group and partition is appended to ``commit_log``. Groups advance independently, and
+    reading again returns only messages published since.
     """
     known = commits_with_log(spark, commits, commit_log)
-    read = read_uncommitted(messages, known, topic, groups)
+    ranges = workspace.checkpoint_table(pending_ranges(messages, known, topic, groups), spark, "group-ranges")
+    read = read_ranges(messages, ranges)
     if process is not None:
         read = process(read)
-    read = workspace.checkpoint_table(read, spark, "group-read")
-    next_commits(read, metadata="tallystream").write.mode("append").parquet(commit_log)
+    if validate:
+        read.write.format("noop").mode("overwrite").save()
+    range_commits(ranges, metadata="tallystream").write.mode("append").parquet(commit_log)
     return read

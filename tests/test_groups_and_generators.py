@@ -89,3 +89,15 @@ def test_streaming_producer_matches_batch(spark, sf0001, tmp_path):
     for m in msgs:
         obj = json.loads(m["value"])
         assert tuple(obj[f] for f in ref.FIVE) == table[m["offset"] * 2 + m["partition"]]
+
+
+def test_strict_console_reader_commits_nothing_on_a_bad_payload(spark, odd, tmp_path):
+    import pytest
+
+    from tallystream.sources.groups import commits_with_log
+
+    log = str(tmp_path / "log")
+    with pytest.raises(Exception, match="undecodable payload"):
+        gr.console_consumer(spark, odd, strict=True, commit_log=log)
+    commits = commits_with_log(spark, read_table(spark, odd, GROUP_COMMITS), log)
+    assert commits.count() == read_table(spark, odd, GROUP_COMMITS).count()
