@@ -16,7 +16,7 @@ from tallystream.operators.messages import decode_messages
 from tallystream.plans.pipelines import count_pipeline, name_counts
 from tallystream.schemas import ENVELOPE
 from tallystream.sources.topic import read_topic_stream
-from tallystream.streaming.runner import fan_out, run_stream, stop_all
+from tallystream.streaming.runner import fan_out, run_stream, start, stop_all
 from tallystream.streaming.sinks import read_changelog, to_live_table
 from tallystream.tables import PERSON_MESSAGES, table_path
 from tallystream.topics import DirectoryTopic
@@ -107,22 +107,39 @@ def daily_name_counts_stream(spark: SparkSession, warehouse: str, out: str | Non
     return rows.groupBy("day", "first_name").agg(newest.alias("count"))
 
 
-def windowed_name_counts_watermark(
-    spark: SparkSession, warehouse: str, out: str | None = None, window: str = "1 hour", delay: str = "1 hour"
-) -> DataFrame:
-    """Hourly counts per first name by event time; messages more than ``delay`` behind are dropped.
-
-    Append mode: a window is written once, when the watermark passes its end, and its state
-    is then freed, so state stays bounded however long the stream runs.
+def hourly_name_counts(
+    spark: SparkSession,
+    source,
+    out: str,
+    checkpoint: str,
+    *,
+    window: str = "1 hour",
+    delay: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+    drain: bool = True,
+):
+    """Event-time counts per first name in ``window`` windows, dropping messages over ``delay`` late.
+
+    The watermark trails the greatest create time seen in earlier micro-batches by
+    ``delay``; a message older than that is dropped. Append mode: a window is written once,
+    when the watermark passes its end, and its state is then freed, so state stays bounded
+    however long the stream runs.
     """
-    out = out or workspace.new_folder(spark, "hourly-name-counts")
-    decoded = decode_messages(read_topic_stream(spark, person_topic(warehouse), max_files_per_trigger=1))
+    decoded = decode_messages(read_topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     counts = decoded.withWatermark("timestamp", delay).groupBy(F.window("timestamp", window).alias("w"), "first_name").count()
     rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "first_name", "count")
-    run_stream(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), workspace.new_folder(spark, "hourly-name-counts-checkpoint"), drain=True)
+    return start(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, drain=drain)
+
+
+def read_hourly_name_counts(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema("window_start timestamp, window_end timestamp, first_name string, count long").parquet(out)
 
 
+def windowed_name_counts_watermark(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
+    """Hourly counts per first name by event time, with a one-hour watermark, over the person topic."""
+    out = out or workspace.new_folder(spark, "hourly-name-counts")
+    hourly_name_counts(spark, person_topic(warehouse), out, workspace.new_folder(spark, "hourly-name-counts-checkpoint")).awaitTermination()
+    return read_hourly_name_counts(spark, out)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

@@ -153,3 +153,27 @@ def test_folder_topic_rejects_latest(spark, sf0001):
 
     with pytest.raises(ValueError):
         read_topic_stream(spark, sj.person_topic(sf0001), starting="latest")
+
+
+def test_watermark_drops_messages_too_late(spark, tmp_path):
+    import datetime as dt
+
+    from tallystream.plans.stream_jobs import hourly_name_counts, read_hourly_name_counts
+
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+
+    def stage(rows):
+        # Made-up messages: (first name, create time, offset).
+        data = [(None, ('{"first_name": "%s"}' % n).encode(), "people", 0, o, t, 0) for n, t, o in rows]
+        spark.createDataFrame(data, ENVELOPE).coalesce(1).write.mode("append").parquet(topic)
+
+    base = dt.datetime(2026, 5, 1, 10, 0)
+    stage([("Ann", base, 0), ("Bob", base + dt.timedelta(minutes=5), 1)])
+    stage([("Ann", base + dt.timedelta(hours=3), 2)])
+    stage([("Cy", base - dt.timedelta(hours=3), 3), ("Ann", base + dt.timedelta(hours=2, minutes=30), 4)])
+    stage([("Dee", base + dt.timedelta(hours=6), 5)])
+    hourly_name_counts(spark, DirectoryTopic(topic), out, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+    got = {(r["window_start"].hour, r["first_name"]): r["count"] for r in read_hourly_name_counts(spark, out).collect()}
+    assert got[(10, "Ann")] == 1 and got[(10, "Bob")] == 1
+    assert (7, "Cy") not in got
+    assert got[(12, "Ann")] == 1
