@@ -403,9 +403,9 @@ def archive_messages(spark: SparkSession, df: DataFrame, archive: str) -> None:
     """Merge decoded messages into an archive partitioned by UTC ``event_date``.
 
     One row per (partition, offset): replayed reads are copies, so a hash-based distinct over
-    the decoded rows removes them. Rows already archived for the same dates are merged
-    in, and only the dates present in ``df`` are replaced, so re-running the job, or
-    replaying part of the input, leaves the same contents.
+    the decoded rows removes them. Rows whose (event_date, partition, offset) is already
+    archived are left out (an anti-join) and the rest are appended, so re-running the job, or
+    replaying part of the input, leaves the same contents and nothing is ever deleted.
     """
     text = strict_text("value")
     rows = df.select(
@@ -418,11 +418,9 @@ def archive_messages(spark: SparkSession, df: DataFrame, archive: str) -> None:
         json_field(text, "last_name").alias("last_name"),
     ).distinct()
     if workspace.exists(spark, archive):
-        dates = rows.select("event_date").distinct()
-        old = spark.read.parquet(archive).join(dates, "event_date", "left_semi")
-        merged = rows.unionByName(old.select(*rows.columns)).dropDuplicates(["partition", "offset"])
-        rows = workspace.checkpoint_table(merged, spark, "archive-merge")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(archive)
+        archived = spark.read.parquet(archive).select("event_date", "partition", "offset")
+        rows = rows.join(archived, ["event_date", "partition", "offset"], "left_anti")
+    rows.write.mode("append").partitionBy("event_date").parquet(archive)
 
 
 def message_archive_write(spark: SparkSession, warehouse: str, archive: str | None = None) -> DataFrame:

@@ -99,7 +99,7 @@ def daily_name_counts_stream(spark: SparkSession, warehouse: str, out: str | Non
     updates = counts.select(_day(F.col("w.start")).alias("day"), "first_name", "count")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        workspace.publish_once(spark, batch.write.parquet, f"{out}/batch_id={batch_id}")
 
     run_stream(spark, updates.writeStream.outputMode("update").foreachBatch(write_batch), workspace.new_folder(spark, "daily-name-counts-checkpoint"), drain=True)
     rows = spark.read.schema("day date, first_name string, count long, batch_id long").parquet(out)

@@ -3,8 +3,8 @@
 Each micro-batch is merged into the table: a key's newest message (highest offset) inserts
 or updates it, and a tombstone deletes it, unless the table already holds a newer message
 for that key. The table is stored as one snapshot folder per batch, ``snapshot=N/``, built
-from the previous snapshot and the batch, so replaying a batch after a restart rebuilds the
-same snapshot and nothing is applied out of order. Deletions are kept in the snapshots as
+from the previous snapshot and the batch and published once, so a batch replayed after a
+restart finds its snapshot complete and nothing is applied twice or out of order. Deletions are kept in the snapshots as
 rows with a NULL value, so an older message arriving late cannot bring a key back.
 """
 
@@ -41,7 +41,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str
     if earlier:
         current = spark.read.schema(STATE).parquet(f"{table}/snapshot={earlier[-1]}")
         changes = current.unionByName(changes)
-    _newest(changes).write.mode("overwrite").parquet(f"{table}/snapshot={batch_id}")
+    workspace.publish_once(spark, _newest(changes).write.parquet, f"{table}/snapshot={batch_id}")
 
 
 def upsert_changelog(spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, *, drain: bool = False) -> StreamingQuery:

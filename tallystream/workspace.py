@@ -68,3 +68,28 @@ def checkpoint_table(df, spark: SparkSession, label: str):
     path = new_folder(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def publish_once(spark: SparkSession, write, target: str) -> bool:
+    """Write the folder ``target`` once, without ever deleting anything.
+
+    ``write(path)`` writes the content to ``path``. The content always goes to a hidden
+    attempt folder next to ``target`` (under ``_attempts/``, which readers skip), so the
+    micro-batch that produced it is processed in full either way. It is renamed into place
+    only when ``target`` is not yet complete: a batch replayed after a restart produces the
+    same rows and leaves the published folder as it was. Readers never see a half-written
+    folder. Returns True when this call published the folder.
+    """
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex}"
+    write(attempt)
+    if exists(spark, f"{target}/_SUCCESS"):
+        return False
+    fs, source = _fs_and_path(spark, attempt)
+    dest = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(dest):
+        raise RuntimeError(f"{target} exists but is incomplete; it was not written by a finished batch")
+    fs.mkdirs(dest.getParent())
+    if not fs.rename(source, dest):
+        raise RuntimeError(f"could not publish {target}")
+    return True
