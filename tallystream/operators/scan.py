@@ -53,7 +53,7 @@ def prior_max(
 def previous_value(
     df: DataFrame,
     group: list[str],
-    order: str,
+    order: str | list[str],
     value: str,
     out: str,
     *,
@@ -65,14 +65,22 @@ def previous_value(
     """Add ``out``: ``value`` of the group's previous row in ``order`` (a lag by one).
 
     With ``skip_nulls`` it is the nearest earlier non-NULL value instead. ``has_previous``
-    names an optional flag telling a previous NULL value from no previous row.
+    names an optional flag telling a previous NULL value from no previous row. ``order`` may
+    list several columns (later ones break ties); blocks are cut on the first, which must be
+    numeric (a timestamp is read as epoch microseconds).
     """
-    d = _blocked(df, group, order, block_size, distinct_rows)
-    inside = Window.partitionBy(*group, _BLOCK).orderBy(order)
+    cols = [order] if isinstance(order, str) else list(order)
+    lead = cols[0]
+    if dict(df.dtypes)[lead] in ("timestamp", "timestamp_ntz"):
+        df = df.withColumn("_scan_order", F.unix_micros(F.col(lead).cast("timestamp")))
+        lead = "_scan_order"
+    d = _blocked(df, group, lead, block_size, distinct_rows)
+    inside = Window.partitionBy(*group, _BLOCK).orderBy(*cols)
     earlier = Window.partitionBy(*group).orderBy(_BLOCK)
+    position = F.struct(*[F.col(c) for c in cols])
     if skip_nulls:
         d = d.withColumn("_scan_in", F.last(value, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
-        last_in_block = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
+        last_in_block = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), position))
         blocks = d.groupBy(*group, _BLOCK).agg(last_in_block.alias("_scan_b"))
         before = F.last("_scan_b", ignorenulls=True).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
         blocks = blocks.select(*group, _BLOCK, before.alias("_scan_before"))
@@ -81,7 +89,7 @@ def previous_value(
     else:
         boxed = F.struct(F.col(value).alias("v"))
         d = d.withColumn("_scan_in", F.lag(boxed, 1).over(inside))
-        blocks = d.groupBy(*group, _BLOCK).agg(F.max_by(boxed, F.col(order)).alias("_scan_b"))
+        blocks = d.groupBy(*group, _BLOCK).agg(F.max_by(boxed, position).alias("_scan_b"))
         blocks = blocks.select(*group, _BLOCK, F.lag("_scan_b", 1).over(earlier).alias("_scan_before"))
         box = F.coalesce("_scan_in", "_scan_before")
         prev = box.getField("v")
@@ -89,7 +97,7 @@ def previous_value(
     joined = d.join(blocks, on=[*group, _BLOCK], how="left").withColumn(out, prev)
     if has_previous:
         joined = joined.withColumn(has_previous, exists)
-    return joined.drop(_BLOCK, "_scan_in", "_scan_before")
+    return joined.drop(_BLOCK, "_scan_in", "_scan_before", "_scan_order")
 
 
 def running_count(

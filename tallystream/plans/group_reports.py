@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream import workspace
 from tallystream.operators.messages import inspect_messages
-from tallystream.operators.scan import DEFAULT_BLOCK, running_count
+from tallystream.operators.scan import DEFAULT_BLOCK, previous_value, running_count
 from tallystream.sources.groups import consume_new, latest_commits
 from tallystream.tables import COUNT_CHANGELOG, GROUP_COMMITS, PERSON_MESSAGES, read_table
 
 PERSON_TOPIC = "people_feed"
+MICROS_PER_DAY = 86_400_000_000
 CONSOLE_GROUP = "person-console-reader"
 
 
@@ -63,10 +64,20 @@ def consumer_group_lag(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def group_offset_rewinds(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Commits that moved a group's position backwards, and by how much."""
+    """Commits that moved a group's position backwards, and by how much.
+
+    Each group's commits are scanned in one-day blocks of commit time, so a group that
+    commits far more often than the others is still spread over many tasks.
+    """
     commits = read_table(spark, warehouse, GROUP_COMMITS)
-    order = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "committed_offset")
-    prev = commits.withColumn("previous_offset", F.lag("committed_offset").over(order))
+    prev = previous_value(
+        commits,
+        ["group_id", "topic", "partition"],
+        ["committed_at", "committed_offset"],
+        "committed_offset",
+        "previous_offset",
+        block_size=MICROS_PER_DAY,
+    )
     rewinds = prev.where(F.col("committed_offset") < F.col("previous_offset"))
     return rewinds.select(
         "group_id",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallystream import workspace
 from tallystream.operators.changelog import compact
 from tallystream.operators.messages import decode_messages
-from tallystream.plans.pipelines import count_pipeline, name_counts
+from tallystream.plans.flows import start_name_counts, name_counts
 from tallystream.schemas import ENVELOPE
 from tallystream.sources.topic import read_topic_stream
 from tallystream.streaming.runner import fan_out, run_stream, start, stop_all
@@ -37,7 +37,7 @@ def topic_stream_source(spark: SparkSession, warehouse: str) -> DataFrame:
 def name_count_changelog(spark: SparkSession, warehouse: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Running counts per first name published as a changelog, reduced to the newest total per key."""
     sink = sink or workspace.new_folder(spark, "name-count-changelog")
-    count_pipeline(spark, person_topic(warehouse), DirectoryTopic(sink), checkpoint=checkpoint, drain=True).awaitTermination()
+    start_name_counts(spark, person_topic(warehouse), DirectoryTopic(sink), checkpoint=checkpoint, drain=True).awaitTermination()
     return compact(read_changelog(spark, sink), order_by="batch_id").select("key", "value")
 
 

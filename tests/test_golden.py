@@ -7,7 +7,7 @@ from tallystream.functions.numbers import as_number
 from tallystream.functions.payload import decode_json, json_field, payload_text, strict_text
 from tallystream.operators.changelog import compact
 from tallystream.operators.columns import lowercase_columns
-from tallystream.plans.pipelines import period_report
+from tallystream.plans.flows import period_report
 from tallystream.schemas import PERSON
 from tallystream.sources.csv import read_csv
 from tallystream.sql import run_sql

@@ -3,7 +3,7 @@
 from tallystream.plans import changelog_reports as cl
 from tallystream.plans import measures_reports as mr
 from tallystream.plans import person_reports as pr
-from tallystream.plans.pipelines import period_report
+from tallystream.plans.flows import period_report
 from tallystream.sources.csv import write_csv
 from tallystream.tables import EMPLOYMENT_MEASURES, read_table
 

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from tallystream.functions.payload import decode_json, encode_json
 from tallystream.operators.changelog import compact
-from tallystream.plans.pipelines import count_pipeline
+from tallystream.plans.flows import start_name_counts
 from tallystream.schemas import ENVELOPE, PERSON, PERSON_FIELDS
 from tallystream.streaming.sinks import read_changelog
 from tallystream.topics import DirectoryTopic
 
+# Made-up person records and names, generated for the test.
 texts = st.one_of(st.none(), st.text(max_size=12))
 records = st.lists(st.tuples(*[texts] * 5), min_size=1, max_size=15)
 
@@ -41,6 +42,6 @@ def test_changelog_independent_of_batches(spark, tmp_path_factory, batch_names,
             for i, n in enumerate(batch_names[lo:hi])
         ]
         spark.createDataFrame(rows, ENVELOPE).withColumn("timestamp", F.current_timestamp()).coalesce(1).write.mode("append").parquet(topic)
-    count_pipeline(spark, DirectoryTopic(topic), DirectoryTopic(sink), checkpoint=ck, drain=True, max_files_per_trigger=1, state_partitions=2).awaitTermination()
+    start_name_counts(spark, DirectoryTopic(topic), DirectoryTopic(sink), checkpoint=ck, drain=True, max_files_per_trigger=1, state_partitions=2).awaitTermination()
     got = {r["key"]: r["value"] for r in compact(read_changelog(spark, sink), order_by="batch_id").collect()}
     assert got == {k: str(v) for k, v in Counter(batch_names).items()}

@@ -63,3 +63,22 @@ def test_running_count_global_and_grouped(spark, rows, block):
         for o, v in items:
             total += v or 0
             assert got[(g, o)] == total
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["g", "h"]), st.integers(0, 5), st.integers(0, 3), st.integers(-9, 9)), min_size=1, max_size=40),
+    block=st.sampled_from([1, 2_000_000, 10**12]),
+)
+def test_previous_value_with_tie_break_and_timestamps(spark, rows, block):
+    import datetime as dt
+
+    base = dt.datetime(2026, 5, 1)
+    data = [(g, base + dt.timedelta(seconds=t), k, v) for g, t, k, v in rows]
+    data = list({(g, t, k): (g, t, k, v) for g, t, k, v in data}.values())
+    df = spark.createDataFrame(data, "g string, t timestamp, k long, v long")
+    got = {(r["g"], r["t"], r["k"]): r["p"] for r in previous_value(df, ["g"], ["t", "k"], "v", "p", block_size=block).collect()}
+    for g in {d[0] for d in data}:
+        items = sorted((d for d in data if d[0] == g), key=lambda d: (d[1], d[2]))
+        for i, (_, t, k, _v) in enumerate(items):
+            assert got[(g, t, k)] == (items[i - 1][3] if i else None)

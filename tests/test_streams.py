@@ -10,7 +10,7 @@ from tallystream.operators.changelog import compact
 from tallystream.plans import changelog_reports as cl
 from tallystream.plans import person_reports as pr
 from tallystream.plans import stream_jobs as sj
-from tallystream.plans.pipelines import count_pipeline, explore
+from tallystream.plans.flows import start_name_counts, explore
 from tallystream.schemas import ENVELOPE
 from tallystream.streaming.sinks import read_changelog
 from tallystream.streaming.upsert import merge_batch, read_current
@@ -31,7 +31,7 @@ def _stage(spark, folder, names, start_offset=0):
 
 
 def _run(spark, topic, sink, checkpoint):
-    count_pipeline(spark, DirectoryTopic(topic), DirectoryTopic(sink), checkpoint=checkpoint, drain=True, max_files_per_trigger=1, state_partitions=2).awaitTermination()
+    start_name_counts(spark, DirectoryTopic(topic), DirectoryTopic(sink), checkpoint=checkpoint, drain=True, max_files_per_trigger=1, state_partitions=2).awaitTermination()
 
 
 def test_batches_restart_and_replay(spark, tmp_path):
