@@ -41,3 +41,28 @@ def leaderboard(changelog: DataFrame, order_by: str = "offset", k: int = 10, key
     current = compact(changelog, key=key, value=value, order_by=order_by)
     counts = current.select(F.col(key).alias("key"), F.col(value).try_cast("bigint").alias("count"))
     return ranked(counts, [F.col("count").desc_nulls_last(), F.col("key").asc()], k)
+
+
+def top_n_per_group(
+    df: DataFrame,
+    group: list[str],
+    order: list[Column],
+    n: int,
+    *,
+    spread_by: list[str],
+    rank: str = "rank",
+    buckets: int = 64,
+) -> DataFrame:
+    """The first ``n`` rows of each group in ``order`` (a total order), with their rank.
+
+    Each group is first split into ``buckets`` by a hash of ``spread_by``; the top ``n`` of
+    every bucket are kept, and the final ranking runs over those few candidates. So a group
+    holding most of the rows is still ranked by many tasks, and the result equals a plain
+    ranking window over the whole group.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))
+    local = Window.partitionBy(*group, "_top_bucket").orderBy(*order)
+    candidates = df.withColumn("_top_bucket", bucket).withColumn("_top_local", F.row_number().over(local)).where(F.col("_top_local") <= n)
+    final = Window.partitionBy(*group).orderBy(*order)
+    ranked_rows = candidates.withColumn(rank, F.row_number().over(final).cast("int")).where(F.col(rank) <= n)
+    return ranked_rows.drop("_top_bucket", "_top_local")

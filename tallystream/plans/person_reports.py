@@ -8,7 +8,7 @@ rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream import workspace
@@ -28,7 +28,7 @@ from tallystream.functions.text import nfc_trimmed
 from tallystream.operators.aggregates import count_by
 from tallystream.operators.dedup import drop_retries
 from tallystream.operators.messages import decode_messages, field_of, inspect_messages, to_key_value, with_names
-from tallystream.operators.ranking import preview
+from tallystream.operators.ranking import preview, top_n_per_group
 from tallystream.operators.scan import prior_max
 from tallystream.schemas import ENVELOPE_COLUMNS, PERSON, PERSON_FIELDS
 from tallystream.tables import PERSON_MESSAGES, read_table
@@ -123,12 +123,15 @@ def email_domain_count(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def first_name_top3_per_partition(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The three most frequent first names of each topic partition (count desc, name asc)."""
+    """The three most frequent first names of each topic partition (count desc, name asc).
+
+    Counts are combined map-side; the ranking is spread over hash buckets of the names, so
+    a topic partition is never ranked by a single task.
+    """
     named = with_names(messages(spark, warehouse), ["first_name"]).where(F.col("first_name").isNotNull())
     counts = named.groupBy("partition", "first_name").count()
-    order = Window.partitionBy("partition").orderBy(F.col("count").desc(), F.col("first_name").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= 3)
-    return ranked.select("partition", "rank", "first_name", "count")
+    top = top_n_per_group(counts, ["partition"], [F.col("count").desc(), F.col("first_name").asc()], 3, spread_by=["first_name"])
+    return top.select("partition", "rank", "first_name", "count")
 
 
 def name_first_last_seen(spark: SparkSession, warehouse: str) -> DataFrame:

@@ -82,3 +82,21 @@ def test_previous_value_with_tie_break_and_timestamps(spark, rows, block):
         items = sorted((d for d in data if d[0] == g), key=lambda d: (d[1], d[2]))
         for i, (_, t, k, _v) in enumerate(items):
             assert got[(g, t, k)] == (items[i - 1][3] if i else None)
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "cold"]), st.text("abc", min_size=1, max_size=3), st.integers(0, 4)), min_size=1, max_size=50, unique_by=lambda t: (t[0], t[1])),
+    n=st.integers(1, 4),
+    buckets=st.sampled_from([1, 3, 16]),
+)
+def test_top_n_per_group_equals_full_ranking(spark, rows, n, buckets):
+    from tallystream.operators.ranking import top_n_per_group
+
+    df = spark.createDataFrame(rows, "g string, name string, c long")
+    got = sorted(tuple(r) for r in top_n_per_group(df, ["g"], [F.col("c").desc(), F.col("name").asc()], n, spread_by=["name"], buckets=buckets).select("g", "rank", "name", "c").collect())
+    expected = []
+    for g in {r[0] for r in rows}:
+        items = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1].encode()))[:n]
+        expected += [(g, i + 1, name, c) for i, (_, name, c) in enumerate(items)]
+    assert got == sorted(expected)
