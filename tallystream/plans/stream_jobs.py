@@ -17,7 +17,7 @@ from tallystream.plans.flows import start_name_counts, name_counts
 from tallystream.schemas import ENVELOPE
 from tallystream.sources.topic import read_topic_stream
 from tallystream.streaming.runner import fan_out, run_stream, start, stop_all
-from tallystream.streaming.sinks import read_changelog, to_live_table
+from tallystream.streaming.sinks import read_changelog, to_live_table, unique_name
 from tallystream.tables import PERSON_MESSAGES, table_path
 from tallystream.topics import DirectoryTopic
 
@@ -45,7 +45,7 @@ def memory_append_sink(spark: SparkSession, warehouse: str, path: str | None = N
     """Every decoded message exposed as a named live table (file-backed), after draining."""
     path = path or workspace.new_folder(spark, "decoded-rows")
     stream = decode_messages(read_topic_stream(spark, person_topic(warehouse)))
-    live = to_live_table(spark, stream, "person_rows", "append", path=path, drain=True)
+    live = to_live_table(spark, stream, unique_name("person_rows"), "append", path=path, drain=True)
     live.query.awaitTermination()
     return live.read()
 
@@ -58,8 +58,8 @@ def stream_fan_out(spark: SparkSession, warehouse: str) -> DataFrame:
     live = fan_out(
         stream,
         {
-            "rows": lambda s: to_live_table(spark, s, "fan_out_rows", "append", path=rows_path, drain=True),
-            "counts": lambda s: to_live_table(spark, name_counts(s), "fan_out_counts", "update", path=counts_path, drain=True),
+            "rows": lambda s: to_live_table(spark, s, unique_name("fan_out_rows"), "append", path=rows_path, drain=True),
+            "counts": lambda s: to_live_table(spark, name_counts(s), unique_name("fan_out_counts"), "update", path=counts_path, drain=True),
         },
     )
     try:
