@@ -94,6 +94,45 @@ def measures_duplicate_report(spark: SparkSession, warehouse: str) -> DataFrame:
     return agg.where(F.col("copies") > 1)
 
 
+def series_period_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per series, the periods missing between its first and last period, given its cadence.
+
+    Series and periods are trimmed; rows whose period is not ``YYYY.MM`` are left out. A
+    series whose months are all 03, 06, 09 or 12 is quarterly (cadence 3), otherwise monthly
+    (cadence 1). ``expected`` counts the periods from first to last at that cadence,
+    ``present`` the distinct periods seen, ``missing`` the difference. One hash aggregate per
+    series, combined map-side.
+    """
+    m = lowercase_columns(measures(spark, warehouse))
+    period = trimmed("period")
+    rows = m.where(period.rlike(PERIOD_PATTERN)).select(
+        trimmed("series_reference").alias("series_reference"),
+        (F.substring(period, 1, 4).cast("int") * 12 + F.substring(period, 6, 2).cast("int") - 1).alias("month_index"),
+        F.substring(period, 6, 2).cast("int").alias("month"),
+    )
+    agg = rows.groupBy("series_reference").agg(
+        F.min("month_index").alias("lo"),
+        F.max("month_index").alias("hi"),
+        F.count_distinct("month_index").alias("present"),
+        F.bool_and(F.col("month") % 3 == 0).alias("quarterly"),
+    )
+    cadence = F.when(F.col("quarterly"), F.lit(3)).otherwise(F.lit(1))
+
+    def label(ix):
+        return F.format_string("%04d.%02d", F.floor(ix / 12).cast("int"), (ix % 12 + 1).cast("int"))
+
+    expected = (F.floor((F.col("hi") - F.col("lo")) / cadence) + 1).cast("long")
+    return agg.select(
+        "series_reference",
+        cadence.alias("cadence_months"),
+        label(F.col("lo")).alias("first_period"),
+        label(F.col("hi")).alias("last_period"),
+        expected.alias("expected"),
+        F.col("present").cast("long").alias("present"),
+        (expected - F.col("present")).alias("missing"),
+    )
+
+
 def typed_measures(df: DataFrame) -> DataFrame:
     """Measures with trimmed keys, year and month, parsed value and a quarantine reason."""
     m = lowercase_columns(df)
@@ -183,6 +222,26 @@ SELECT Series_reference AS series_reference, Period AS period, count(*) AS copie
 FROM employment_measures GROUP BY 1, 2 HAVING count(*) > 1
 """
 
+SERIES_PERIOD_GAPS_SQL = """
+WITH r AS (
+  SELECT regexp_replace(Series_reference, '^\\s+|\\s+$', '', 'g') AS series_reference,
+         regexp_replace(Period, '^\\s+|\\s+$', '', 'g') AS p
+  FROM employment_measures
+), v AS (
+  SELECT series_reference, CAST(substr(p, 1, 4) AS INTEGER) * 12 + CAST(substr(p, 6, 2) AS INTEGER) - 1 AS ix,
+         CAST(substr(p, 6, 2) AS INTEGER) AS month
+  FROM r WHERE regexp_full_match(p, '[0-9]{4}\\.(0[1-9]|1[0-2])')
+), a AS (
+  SELECT series_reference, min(ix) AS lo, max(ix) AS hi, count(DISTINCT ix) AS present,
+         CASE WHEN bool_and(month % 3 = 0) THEN 3 ELSE 1 END AS cadence
+  FROM v GROUP BY series_reference
+)
+SELECT series_reference, cadence AS cadence_months,
+       printf('%04d.%02d', lo // 12, lo % 12 + 1) AS first_period, printf('%04d.%02d', hi // 12, hi % 12 + 1) AS last_period,
+       CAST((hi - lo) // cadence + 1 AS BIGINT) AS expected, present, CAST((hi - lo) // cadence + 1 AS BIGINT) - present AS missing
+FROM a
+"""
+
 _TRIM_PERIOD = "regexp_replace(Period, '^\\s+|\\s+$', '', 'g')"
 TYPED_MEASURES_SQL = f"""
 WITH t AS (

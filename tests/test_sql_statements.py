@@ -39,6 +39,7 @@ CASES = [
     (pr.late_message_report, pr.LATE_MESSAGES_SQL, False),
     (pr.retry_dedup, pr.SENDS_WITHOUT_RETRIES_SQL, False),
     (pr.retry_rate_by_partition, pr.RETRY_RATE_PER_PARTITION_SQL, False),
+    (mr.series_period_gaps, mr.SERIES_PERIOD_GAPS_SQL, False),
 ]
 
 
