@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallystream import workspace
 from tallystream.functions.text import nfc_trimmed
 from tallystream.operators.changelog import changelog_text, compact
-from tallystream.operators.ranking import leaderboard, ranked
+from tallystream.operators.ranking import leaderboard, top_k
 from tallystream.operators.scan import previous_value
 from tallystream.sources.topic import read_topic_stream
 from tallystream.streaming.upsert import read_current, upsert_changelog
@@ -33,8 +33,8 @@ def compact_latest_by_key(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def changelog_top_k(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
     """The first ``k`` messages by value descending as text ("9" above "10"), ties by key, partition, offset."""
-    order = [F.col("value").desc_nulls_last(), F.col("key").asc(), F.col("partition").asc(), F.col("offset").asc()]
-    return ranked(changelog(spark, warehouse).select("key", "value", "partition", "offset"), order, k)
+    rows = changelog(spark, warehouse).select("key", "value", "partition", "offset")
+    return top_k(rows, "value", k, tie_break=("key", "partition", "offset"))
 
 
 def current_top_k(spark: SparkSession, warehouse: str, k: int = 10) -> DataFrame:
