@@ -161,19 +161,28 @@ def name_count_normalized(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def send_keys(df: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """One row per send: (topic, partition) and, for ``carry``, columns fixed by the payload.
+
+    A send is identified by (partition, create time, payload length and digest), a NULL
+    payload by its position; only those small keys are shuffled, never the payloads. The
+    carried columns must be functions of the payload (such as a name read from it).
+    """
+    carry = list(carry or [])
+    sends = df.where(F.col("value").isNotNull()).select(
+        "topic", "partition", "timestamp", F.octet_length("value").alias("len"), F.sha2("value", 256).alias("digest"), *carry
+    ).distinct()
+    tombstones = df.where(F.col("value").isNull()).select("topic", "partition", "offset", *carry).distinct()
+    return sends.select("topic", "partition", *carry).unionByName(tombstones.select("topic", "partition", *carry))
+
+
 def deduplicated_name_count(spark: SparkSession, warehouse: str) -> DataFrame:
     """Sends per first name, after removing replayed rows and producer retries.
 
-    A send is identified by (partition, create time, payload length and digest); only those
-    small keys and the name are shuffled, never the payloads themselves.
+    Sends are counted from small keys (see ``send_keys``); the payloads are never shuffled.
     """
-    m = messages(spark, warehouse)
-    named = m.select("topic", "partition", "offset", "timestamp", "value", field_of("value", "first_name").alias("first_name"))
-    sends = named.where(F.col("value").isNotNull()).select(
-        "topic", "partition", "timestamp", F.octet_length("value").alias("len"), F.sha2("value", 256).alias("digest"), "first_name"
-    ).distinct()
-    tombstones = named.where(F.col("value").isNull()).select("topic", "partition", "offset", "first_name").distinct()
-    return count_by(sends.select("first_name").unionByName(tombstones.select("first_name")), ["first_name"])
+    named = with_names(messages(spark, warehouse), ["first_name"])
+    return count_by(send_keys(named, ["first_name"]).select("first_name"), ["first_name"])
 
 
 def retry_rate_by_partition(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -185,7 +194,7 @@ def retry_rate_by_partition(spark: SparkSession, warehouse: str) -> DataFrame:
     """
     m = messages(spark, warehouse)
     reads = m.groupBy("topic", "partition").agg(F.count("*").alias("rows"), F.count_distinct("offset").alias("messages"))
-    sends = drop_retries(m).groupBy("topic", "partition").agg(F.count("*").alias("sends"))
+    sends = send_keys(m).groupBy("topic", "partition").agg(F.count("*").alias("sends"))
     out = reads.join(sends, ["topic", "partition"], "left")
     return out.select(
         "topic",
