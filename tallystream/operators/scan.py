@@ -77,7 +77,8 @@ def previous_value(
     d = _blocked(df, group, lead, block_size, distinct_rows)
     inside = Window.partitionBy(*group, _BLOCK).orderBy(*cols)
     earlier = Window.partitionBy(*group).orderBy(_BLOCK)
-    position = F.struct(*[F.col(c) for c in cols])
+    # A single order column keeps the block summary a hash aggregate; several need a struct.
+    position = F.col(cols[0]) if len(cols) == 1 else F.struct(*[F.col(c) for c in cols])
     if skip_nulls:
         d = d.withColumn("_scan_in", F.last(value, ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
         last_in_block = F.max_by(F.col(value), F.when(F.col(value).isNotNull(), position))

@@ -40,3 +40,22 @@ def test_normalisation_runs_python_after_the_first_aggregate(spark, sf0001):
     assert "ArrowEvalPython" in p
     before_python = p.split("ArrowEvalPython")[1]
     assert "HashAggregate" in before_python
+
+
+def test_blocked_scans_use_hash_aggregates_only(spark, sf0001):
+    for df in (pr.late_message_report(spark, sf0001), cl.changelog_counter_resets(spark, sf0001)):
+        p = plan(df)
+        assert "SortAggregate" not in p
+        assert "REPARTITION_BY_COL" in p
+
+
+def test_send_counting_never_shuffles_payloads(spark, sf0001):
+    df = pr.deduplicated_name_count(spark, sf0001)
+    executed = df._jdf.queryExecution().executedPlan()
+    exchanges = [line for line in executed.toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("value#" not in line for line in exchanges)
+
+
+def test_top_names_rank_within_buckets(spark, sf0001):
+    p = plan(pr.first_name_top3_per_partition(spark, sf0001))
+    assert "_top_bucket" in p

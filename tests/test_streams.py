@@ -177,3 +177,9 @@ def test_watermark_drops_messages_too_late(spark, tmp_path):
     assert got[(10, "Ann")] == 1 and got[(10, "Bob")] == 1
     assert (7, "Cy") not in got
     assert got[(12, "Ann")] == 1
+
+
+def test_replay_dedup_with_rocksdb_state(spark, sf0001):
+    got = sj.streaming_replay_dedup(spark, sf0001, rocksdb=True)
+    assert got.count() == pr.messages(spark, sf0001).select("topic", "partition", "offset").distinct().count()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
