@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,12 +9,9 @@ from pyspark.sql import types as T
 
 @F.pandas_udf(T.StringType())
 def nfc_trimmed(s: pd.Series) -> pd.Series:
-    """Strip surrounding white space and compose to Unicode NFC; empty results become NULL."""
-
-    def one(v):
-        if v is None:
-            return None
-        v = unicodedata.normalize("NFC", v.strip())
-        return v or None
+    """Strip surrounding white space and compose to Unicode NFC; empty results become NULL.
 
-    return s.map(one)
+    Runs on Arrow batches with pandas' vectorised string methods.
+    """
+    out = s.str.strip().str.normalize("NFC")
+    return out.where(out.notna() & (out != ""), None)
