@@ -266,3 +266,30 @@ def test_count_reconciliation(spark, wh):
     assert got == {
         n: (published.get(n), recounted.get(n), None if n not in published or n not in recounted else published[n] - recounted[n]) for n in names
     }
+
+
+def test_quarantine_layout(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    out = str(tmp_path / "q")
+    pr.payload_quarantine(spark, odd, out)
+    good = spark.read.parquet(f"{out}/quarantined=false")
+    bad = spark.read.parquet(f"{out}/quarantined=true")
+    assert good.where(F.col("first_name").isNull() | F.col("reason").isNotNull()).count() == 0
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    assert bad.where((F.col("reason") != "null_payload") & F.col("payload").isNull()).count() == 0
+    counts = {r["reason"]: r["count"] for r in pr.quarantine_counts(spark, out).collect()}
+    assert sum(counts.values()) == len(_msgs(odd)) and counts[None] == good.count()
+
+
+def test_typed_measures_layout(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+
+    from tallystream.plans import measures_reports as mr
+
+    out = str(tmp_path / "typed")
+    rows = mr.measures_typed_load(spark, odd, out).collect()
+    good = spark.read.parquet(f"{out}/quarantined=false")
+    assert "year" in good.columns and good.where(F.col("year").isNull()).count() == 0
+    assert good.count() == sum(1 for r in rows if r["reason"] is None)
+    assert {r["reason"] for r in spark.read.parquet(f"{out}/quarantined=true").select("reason").distinct().collect()} <= {"bad_period", "bad_value"}
