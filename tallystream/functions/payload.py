@@ -61,14 +61,20 @@ def is_json_object(text) -> Column:
     return F.json_object_keys(_col(text)).isNotNull()
 
 
-def json_field_kind(text, field: str) -> Column:
-    """The JSON type of a field's first value: string, null, object, array, boolean or number.
+def json_field_head(text, field: str) -> Column:
+    """The first two characters of a field's first value (``""`` when the field does not occur).
 
-    Reads the first character after the field's first ``"field":`` (or single-quoted) key.
-    NULL when the field does not occur. Meaningful only for text that is a JSON object.
+    Read from the text after the field's first ``"field":`` (or single-quoted) key, so it is
+    meaningful only for text that is a JSON object. ``json_value_kind`` and
+    ``is_empty_string_head`` classify it; computing the head once serves both.
     """
     key = re.escape(field)
-    first = F.regexp_extract(_col(text), r"[{,]\s*[\"']" + key + r"[\"']\s*:\s*(\S)", 1)
+    return F.regexp_extract(_col(text), r"[{,]\s*[\"']" + key + r"[\"']\s*:\s*(\S\S?)", 1)
+
+
+def json_value_kind(head) -> Column:
+    """The JSON type named by a value's head: string, null, object, array, boolean or number."""
+    first = F.substring(_col(head), 1, 1)
     return (
         F.when(first == "", F.lit(None).cast("string"))
         .when(first.isin('"', "'"), F.lit("string"))
@@ -80,11 +86,23 @@ def json_field_kind(text, field: str) -> Column:
     )
 
 
+def is_empty_string_head(head) -> Column:
+    """True when a value's head is an empty string literal (``""`` or ``''``); NULL when absent."""
+    h = _col(head)
+    return F.when(h == "", F.lit(None).cast("boolean")).otherwise(h.isin('""', "''"))
+
+
+def json_field_kind(text, field: str) -> Column:
+    """The JSON type of a field's first value: string, null, object, array, boolean or number.
+
+    NULL when the field does not occur. Meaningful only for text that is a JSON object.
+    """
+    return json_value_kind(json_field_head(text, field))
+
+
 def json_field_is_empty_string(text, field: str) -> Column:
     """True when a field's first value is the empty string (``""`` or ``''``); NULL when absent."""
-    key = re.escape(field)
-    pair = F.regexp_extract(_col(text), r"[{,]\s*[\"']" + key + r"[\"']\s*:\s*(\S\S?)", 1)
-    return F.when(pair == "", F.lit(None).cast("boolean")).otherwise(pair.isin('""', "''"))
+    return is_empty_string_head(json_field_head(text, field))
 
 
 def decode_json(

@@ -134,23 +134,35 @@ def series_period_gaps(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def typed_measures(df: DataFrame) -> DataFrame:
-    """Measures with trimmed keys, year and month, parsed value and a quarantine reason."""
+    """Measures with trimmed keys, year and month, parsed value and a quarantine reason.
+
+    The trimmed period, the parsed value and the reason are computed once per row in a first
+    projection; the output columns only reference them.
+    """
     m = lowercase_columns(df)
-    period = trimmed("period")
-    x = as_number("data_value")
-    reason = (
-        F.when(period.isNull() | ~period.rlike(PERIOD_PATTERN), "bad_period")
-        .when(F.col("data_value").isNotNull() & (x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), "bad_value")
-    )
-    good = reason.isNull()
-    return m.select(
+    parsed = m.select(
         trimmed("series_reference").alias("series_reference"),
-        period.alias("period"),
-        F.when(good, F.substring(period, 1, 4).cast("int")).alias("year"),
-        F.when(good, F.substring(period, 6, 2).cast("int")).alias("month"),
+        trimmed("period").alias("period"),
+        "data_value",
+        "status",
+        as_number("data_value").alias("x"),
+    )
+    p, x = F.col("period"), F.col("x")
+    checked = parsed.withColumn(
+        "reason",
+        F.when(p.isNull() | ~p.rlike(PERIOD_PATTERN), "bad_period").when(
+            F.col("data_value").isNotNull() & (x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))), "bad_value"
+        ),
+    )
+    good = F.col("reason").isNull()
+    return checked.select(
+        "series_reference",
+        "period",
+        F.when(good, F.substring(p, 1, 4).cast("int")).alias("year"),
+        F.when(good, F.substring(p, 6, 2).cast("int")).alias("month"),
         F.when(good, x).alias("value"),
-        F.col("status"),
-        reason.alias("reason"),
+        "status",
+        "reason",
     )
 
 

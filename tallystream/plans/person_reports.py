@@ -19,8 +19,10 @@ from tallystream.functions.payload import (
     is_json_document,
     is_json_object,
     json_field,
-    json_field_is_empty_string,
+    is_empty_string_head,
+    json_field_head,
     json_field_kind,
+    json_value_kind,
     payload_text,
     strict_text,
 )
@@ -341,16 +343,27 @@ def quarantine_reason():
 
 
 def quarantine_messages(df: DataFrame, out: str) -> None:
-    """Write good messages to ``out/quarantined=false`` and bad ones with reason and raw payload to ``out/quarantined=true``."""
+    """Write good messages to ``out/quarantined=false`` and bad ones with reason and raw payload to ``out/quarantined=true``.
+
+    The reason and the names are computed once per row in a first projection; the second
+    only references them, so the JSON parsing is not repeated for each output column.
+    """
     text = strict_text("value")
-    reason = quarantine_reason()
-    good = reason.isNull()
-    rows = df.select(
+    checked = df.select(
         "partition",
         "offset",
-        reason.alias("reason"),
-        F.when(good, json_field(text, "first_name")).alias("first_name"),
-        F.when(good, json_field(text, "last_name")).alias("last_name"),
+        "value",
+        quarantine_reason().alias("reason"),
+        json_field(text, "first_name").alias("_first"),
+        json_field(text, "last_name").alias("_last"),
+    )
+    good = F.col("reason").isNull()
+    rows = checked.select(
+        "partition",
+        "offset",
+        "reason",
+        F.when(good, F.col("_first")).alias("first_name"),
+        F.when(good, F.col("_last")).alias("last_name"),
         F.when(~good, F.col("value")).alias("payload"),
         (~good).alias("quarantined"),
     )
@@ -372,25 +385,33 @@ def payload_quarantine(spark: SparkSession, warehouse: str, out: str | None = No
 def payload_field_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     """Per person field over decodable payloads: present, null, empty and non-text counts.
 
-    One scan and one global aggregate (combined map-side), then one row per field; the
-    ``_other`` row counts payloads with any field outside the five.
+    One scan: a first projection reads the key list (NULL for payloads that are not objects,
+    which then count nowhere) and each field's value head once per payload, and one global
+    aggregate (combined map-side) counts them; then one row per field. The ``_other`` row
+    counts payloads with any field outside the five.
     """
     text = strict_text("value")
-    m = messages(spark, warehouse).select(text.alias("t")).select("t", F.json_object_keys("t").alias("keys")).where(F.col("keys").isNotNull())
-    keys = F.col("keys")
+    keyed = messages(spark, warehouse).select(text.alias("t")).select("t", F.json_object_keys("t").alias("keys"))
     known = F.array(*[F.lit(f) for f in PERSON_FIELDS])
-    sums = [F.count("*").alias("objects")]
+    heads = keyed.select("keys", *[json_field_head(F.col("t"), f).alias(f"{f}__head") for f in PERSON_FIELDS])
+    probes = heads.select(
+        "keys",
+        *[F.array_contains("keys", f).alias(f"{f}__has") for f in PERSON_FIELDS],
+        *[json_value_kind(f"{f}__head").alias(f"{f}__kind") for f in PERSON_FIELDS],
+        *[is_empty_string_head(f"{f}__head").alias(f"{f}__blank") for f in PERSON_FIELDS],
+        F.exists("keys", lambda k: ~F.array_contains(known, k)).alias("_other__has"),
+    )
+    sums = [F.count("keys").alias("objects")]
     for f in PERSON_FIELDS:
-        present = F.array_contains(keys, f)
-        kind = json_field_kind(F.col("t"), f)
+        present, kind = F.col(f"{f}__has"), F.col(f"{f}__kind")
         sums += [
             F.count_if(present).alias(f"{f}__present"),
             F.count_if(present & (kind == "null")).alias(f"{f}__nulls"),
-            F.count_if(present & (kind == "string") & json_field_is_empty_string(F.col("t"), f)).alias(f"{f}__empty"),
+            F.count_if(present & (kind == "string") & F.col(f"{f}__blank")).alias(f"{f}__empty"),
             F.count_if(present & ~kind.isin("string", "null")).alias(f"{f}__non_text"),
         ]
-    sums.append(F.count_if(F.exists(keys, lambda k: ~F.array_contains(known, k))).alias("_other__present"))
-    totals = m.agg(*sums)
+    sums.append(F.count_if("_other__has").alias("_other__present"))
+    totals = probes.agg(*sums)
     zero = F.lit(0).cast("long")
     rows = [
         F.struct(
