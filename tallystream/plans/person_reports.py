@@ -324,6 +324,16 @@ def approx_payload_size_quantiles(spark: SparkSession, warehouse: str, accuracy:
 # ---------------------------------------------------------------- validation and profiling
 
 
+def _reason(value, text, is_object, first, kind):
+    return (
+        F.when(value.isNull(), "null_payload")
+        .when(text.isNull(), "not_utf8")
+        .when(~is_object, F.when(is_json_document(text), "not_object").otherwise("not_json"))
+        .when(first.isNull(), "missing_first_name")
+        .when((kind != "string") | (trimmed(first) == ""), "bad_first_name")
+    )
+
+
 def quarantine_reason():
     """The first problem of a person message, or NULL for a good one.
 
@@ -331,32 +341,27 @@ def quarantine_reason():
     objects are parsed again to tell other JSON from non-JSON.
     """
     text = strict_text("value")
-    first = json_field(text, "first_name")
-    kind = json_field_kind(text, "first_name")
-    return (
-        F.when(F.col("value").isNull(), "null_payload")
-        .when(text.isNull(), "not_utf8")
-        .when(~is_json_object(text), F.when(is_json_document(text), "not_object").otherwise("not_json"))
-        .when(first.isNull(), "missing_first_name")
-        .when((kind != "string") | (trimmed(first) == ""), "bad_first_name")
-    )
+    return _reason(F.col("value"), text, is_json_object(text), json_field(text, "first_name"), json_field_kind(text, "first_name"))
 
 
 def quarantine_messages(df: DataFrame, out: str) -> None:
     """Write good messages to ``out/quarantined=false`` and bad ones with reason and raw payload to ``out/quarantined=true``.
 
-    The reason and the names are computed once per row in a first projection; the second
-    only references them, so the JSON parsing is not repeated for each output column.
+    A first projection parses each payload once (validity, object keys, the two names and
+    the first name's type); the reason and the outputs only reference those columns.
     """
     text = strict_text("value")
-    checked = df.select(
+    parsed = df.select(
         "partition",
         "offset",
         "value",
-        quarantine_reason().alias("reason"),
+        text.alias("_text"),
+        is_json_object(text).alias("_object"),
         json_field(text, "first_name").alias("_first"),
+        json_field_kind(text, "first_name").alias("_kind"),
         json_field(text, "last_name").alias("_last"),
     )
+    checked = parsed.withColumn("reason", _reason(F.col("value"), F.col("_text"), F.col("_object"), F.col("_first"), F.col("_kind")))
     good = F.col("reason").isNull()
     rows = checked.select(
         "partition",
