@@ -16,7 +16,7 @@ from tallystream.operators.messages import decode_messages
 from tallystream.plans.flows import start_name_counts, name_counts
 from tallystream.schemas import ENVELOPE
 from tallystream.sources.topic import read_topic_stream
-from tallystream.streaming.runner import fan_out, run_stream, start, stop_all
+from tallystream.streaming.runner import cluster_state_partitions, fan_out, run_stream, start, stop_all
 from tallystream.streaming.sinks import read_changelog, to_live_table, unique_name
 from tallystream.tables import PERSON_MESSAGES, table_path
 from tallystream.topics import DirectoryTopic
@@ -37,7 +37,9 @@ def topic_stream_source(spark: SparkSession, warehouse: str) -> DataFrame:
 def name_count_changelog(spark: SparkSession, warehouse: str, sink: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Running counts per first name published as a changelog, reduced to the newest total per key."""
     sink = sink or workspace.new_folder(spark, "name-count-changelog")
-    start_name_counts(spark, person_topic(warehouse), DirectoryTopic(sink), checkpoint=checkpoint, drain=True).awaitTermination()
+    start_name_counts(
+        spark, person_topic(warehouse), DirectoryTopic(sink), checkpoint=checkpoint, drain=True, state_partitions=cluster_state_partitions(spark)
+    ).awaitTermination()
     return compact(read_changelog(spark, sink), order_by="batch_id").select("key", "value")
 
 
@@ -59,7 +61,9 @@ def stream_fan_out(spark: SparkSession, warehouse: str) -> DataFrame:
         stream,
         {
             "rows": lambda s: to_live_table(spark, s, unique_name("fan_out_rows"), "append", path=rows_path, drain=True),
-            "counts": lambda s: to_live_table(spark, name_counts(s), unique_name("fan_out_counts"), "update", path=counts_path, drain=True),
+            "counts": lambda s: to_live_table(
+                spark, name_counts(s), unique_name("fan_out_counts"), "update", path=counts_path, drain=True, state_partitions=cluster_state_partitions(spark)
+            ),
         },
     )
     try:
@@ -79,7 +83,8 @@ def streaming_replay_dedup(spark: SparkSession, warehouse: str, out: str | None
     out = out or workspace.new_folder(spark, "replay-dedup")
     checkpoint = checkpoint or workspace.new_folder(spark, "replay-dedup-checkpoint")
     stream = read_topic_stream(spark, person_topic(warehouse)).dropDuplicates(["topic", "partition", "offset"])
-    run_stream(spark, stream.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, drain=True, rocksdb=rocksdb)
+    writer = stream.writeStream.format("parquet").option("path", out).outputMode("append")
+    run_stream(spark, writer, checkpoint, drain=True, rocksdb=rocksdb, state_partitions=cluster_state_partitions(spark))
     return spark.read.schema(ENVELOPE).parquet(out)
 
 
@@ -101,7 +106,13 @@ def daily_name_counts_stream(spark: SparkSession, warehouse: str, out: str | Non
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         workspace.publish_once(spark, batch.write.parquet, f"{out}/batch_id={batch_id}")
 
-    run_stream(spark, updates.writeStream.outputMode("update").foreachBatch(write_batch), workspace.new_folder(spark, "daily-name-counts-checkpoint"), drain=True)
+    run_stream(
+        spark,
+        updates.writeStream.outputMode("update").foreachBatch(write_batch),
+        workspace.new_folder(spark, "daily-name-counts-checkpoint"),
+        drain=True,
+        state_partitions=cluster_state_partitions(spark),
+    )
     rows = spark.read.schema("day date, first_name string, count long, batch_id long").parquet(out)
     newest = F.max_by(F.col("count"), F.col("batch_id"))
     return rows.groupBy("day", "first_name").agg(newest.alias("count"))
@@ -117,6 +128,7 @@ def hourly_name_counts(
     delay: str = "1 hour",
     max_files_per_trigger: int | None = None,
     drain: bool = True,
+    state_partitions: int | None = None,
 ):
     """Event-time counts per first name in ``window`` windows, dropping messages over ``delay`` late.
 
@@ -128,7 +140,8 @@ def hourly_name_counts(
     decoded = decode_messages(read_topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger))
     counts = decoded.withWatermark("timestamp", delay).groupBy(F.window("timestamp", window).alias("w"), "first_name").count()
     rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "first_name", "count")
-    return start(spark, rows.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint, drain=drain)
+    writer = rows.writeStream.format("parquet").option("path", out).outputMode("append")
+    return start(spark, writer, checkpoint, drain=drain, state_partitions=state_partitions)
 
 
 def read_hourly_name_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -138,7 +151,8 @@ def read_hourly_name_counts(spark: SparkSession, out: str) -> DataFrame:
 def windowed_name_counts_watermark(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
     """Hourly counts per first name by event time, with a one-hour watermark, over the person topic."""
     out = out or workspace.new_folder(spark, "hourly-name-counts")
-    hourly_name_counts(spark, person_topic(warehouse), out, workspace.new_folder(spark, "hourly-name-counts-checkpoint")).awaitTermination()
+    checkpoint = workspace.new_folder(spark, "hourly-name-counts-checkpoint")
+    hourly_name_counts(spark, person_topic(warehouse), out, checkpoint, state_partitions=cluster_state_partitions(spark)).awaitTermination()
     return read_hourly_name_counts(spark, out)
 
 
