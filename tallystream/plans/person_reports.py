@@ -272,6 +272,22 @@ def late_message_report(spark: SparkSession, warehouse: str, tolerance_seconds:
     )
 
 
+def late_message_share_by_day(spark: SparkSession, warehouse: str, tolerance_seconds: int = 60) -> DataFrame:
+    """Per UTC day of create time and topic partition: messages, late messages and the late share.
+
+    A message (distinct partition and offset) is late as in ``late_message_report``: created
+    more than ``tolerance_seconds`` before the latest create time of an earlier offset in its
+    partition. For watching producers whose clocks or buffers fall behind.
+    """
+    positions = messages(spark, warehouse).select("topic", "partition", "offset", "timestamp")
+    scanned = prior_max(positions, ["partition"], "offset", "timestamp", "prior_max", distinct_rows=True)
+    late = F.col("timestamp") < F.col("prior_max") - F.make_interval(secs=F.lit(tolerance_seconds))
+    per_day = scanned.groupBy(utc_date().alias("day"), "partition").agg(
+        F.count("*").alias("messages"), F.count_if(F.coalesce(late, F.lit(False))).alias("late")
+    )
+    return per_day.select("day", "partition", "messages", "late", (F.col("late") / F.col("messages")).alias("late_share"))
+
+
 def hourly_message_counts(spark: SparkSession, warehouse: str) -> DataFrame:
     """Messages, NULL payloads and payload bytes per partition and UTC hour of create time."""
     m = messages(spark, warehouse)
@@ -510,6 +526,15 @@ SELECT r.topic, r."partition", rows, messages, coalesce(sends, 0) AS sends, rows
 FROM reads r LEFT JOIN sends s ON r.topic = s.topic AND r."partition" = s."partition"
 """
 
+LATE_SHARE_PER_DAY_SQL = """
+WITH d AS (SELECT DISTINCT "partition", "offset", "timestamp" FROM person_messages),
+p AS (SELECT *, max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d)
+SELECT CAST(to_timestamp(floor(epoch_us("timestamp") / 86400000000.0) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day, "partition",
+       count(*) AS messages, count(*) FILTER (WHERE "timestamp" < prior_max - INTERVAL 60 SECOND) AS late,
+       count(*) FILTER (WHERE "timestamp" < prior_max - INTERVAL 60 SECOND) / count(*) AS late_share
+FROM p GROUP BY 1, 2
+"""
+
 SENDS_WITHOUT_RETRIES_SQL = """
 WITH s AS (SELECT * FROM person_messages WHERE value IS NOT NULL),
 first_offsets AS (SELECT topic, "partition", "timestamp", value, min("offset") AS "offset" FROM s GROUP BY ALL),

@@ -40,6 +40,7 @@ CASES = [
     (pr.retry_dedup, pr.SENDS_WITHOUT_RETRIES_SQL, False),
     (pr.retry_rate_by_partition, pr.RETRY_RATE_PER_PARTITION_SQL, False),
     (mr.series_period_gaps, mr.SERIES_PERIOD_GAPS_SQL, False),
+    (pr.late_message_share_by_day, pr.LATE_SHARE_PER_DAY_SQL, False),
 ]
 
 
