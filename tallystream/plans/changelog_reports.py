@@ -53,7 +53,7 @@ def changelog_counter_resets(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def changelog_redeliveries(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Per key, messages that repeat the key's previous message (both tombstones counts too)."""
+    """Per key, messages that repeat the key's previous message (two tombstones in a row count too)."""
     rows = changelog(spark, warehouse).select("key", "offset", "value")
     scanned = previous_value(rows, ["key"], "offset", "value", "previous", has_previous="has_previous")
     repeat = F.col("has_previous") & F.col("value").eqNullSafe(F.col("previous"))
