@@ -8,6 +8,8 @@ an ordinary table with the columns of ``schemas.GROUP_COMMITS``.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -118,3 +120,48 @@ def consume_new(
         read.write.format("noop").mode("overwrite").save()
     range_commits(ranges, metadata="tallystream").write.mode("append").parquet(commit_log)
     return read
+
+
+def kafka_group_options(topic, positions) -> dict[str, dict]:
+    """Kafka batch-source options that read, for each group, from its committed positions on.
+
+    ``positions`` are rows of ``latest_commits`` (group_id, topic, partition, committed): one
+    per group and partition, so they are metadata-sized and collected on the driver. Each
+    group gets ``assign`` (its partitions), ``startingOffsets`` at its positions and
+    ``endingOffsets`` at the latest offsets; partitions without a commit are not read.
+    """
+    from tallystream.sources.topic import kafka_options
+
+    per_group: dict[str, dict[str, dict[str, int]]] = {}
+    for row in positions:
+        per_group.setdefault(row["group_id"], {}).setdefault(row["topic"], {})[str(row["partition"])] = int(row["committed"])
+    out = {}
+    for group, topics in per_group.items():
+        opts = {k: v for k, v in kafka_options(topic, stream=False).items() if k != "subscribe"}
+        opts["assign"] = json.dumps({t: sorted(int(p) for p in parts) for t, parts in topics.items()})
+        opts["startingOffsets"] = json.dumps(topics)
+        opts["endingOffsets"] = "latest"
+        out[group] = opts
+    return out
+
+
+def read_kafka_backlog(spark: SparkSession, topic, commits: DataFrame, groups: list[str] | None = None) -> DataFrame:
+    """For each group, the Kafka messages from its committed positions to the current end.
+
+    One batch read per group with ``kafka_group_options``; the result carries ``group_id``.
+    The end moves while the topic grows, so write the result before committing: the new
+    position of a group's partition is the greatest offset written plus one.
+    """
+    from tallystream.schemas import ENVELOPE_COLUMNS
+
+    positions = latest_commits(commits, topic.name, groups).collect()
+    reads = [
+        spark.read.format("kafka").options(**opts).load().select(F.lit(group).alias("group_id"), *ENVELOPE_COLUMNS)
+        for group, opts in sorted(kafka_group_options(topic, positions).items())
+    ]
+    if not reads:
+        raise ValueError(f"no group has committed a position on {topic.name}")
+    out = reads[0]
+    for r in reads[1:]:
+        out = out.unionByName(r)
+    return out

@@ -35,3 +35,22 @@ def test_directory_topic_name_and_envelope(spark, tmp_path):
 def test_kafka_source_needs_the_connector(spark):
     with pytest.raises(Exception):
         read_topic_stream(spark, KafkaTopic("localhost:1", "t"))
+
+
+def test_group_read_options_start_at_committed_positions():
+    import json
+
+    from tallystream.sources.groups import kafka_group_options
+
+    positions = [
+        {"group_id": "g1", "topic": "people_feed", "partition": 0, "committed": 390},
+        {"group_id": "g1", "topic": "people_feed", "partition": 1, "committed": 12},
+        {"group_id": "g2", "topic": "people_feed", "partition": 1, "committed": 7},
+    ]
+    opts = kafka_group_options(KafkaTopic("b:9092", "people_feed"), positions)
+    assert set(opts) == {"g1", "g2"}
+    assert json.loads(opts["g1"]["assign"]) == {"people_feed": [0, 1]}
+    assert json.loads(opts["g1"]["startingOffsets"]) == {"people_feed": {"0": 390, "1": 12}}
+    assert json.loads(opts["g2"]["assign"]) == {"people_feed": [1]}
+    assert opts["g2"]["endingOffsets"] == "latest" and "subscribe" not in opts["g2"]
+    assert opts["g2"]["kafka.bootstrap.servers"] == "b:9092"
