@@ -101,3 +101,10 @@ def test_strict_console_reader_commits_nothing_on_a_bad_payload(spark, odd, tmp_
         gr.console_consumer(spark, odd, strict=True, commit_log=log)
     commits = commits_with_log(spark, read_table(spark, odd, GROUP_COMMITS), log)
     assert commits.count() == read_table(spark, odd, GROUP_COMMITS).count()
+
+
+def test_every_list_word_can_occur(spark, sf0001):
+    vocab = read_table(spark, sf0001, "people_vocab")
+    sizes = {r[0]: r[1] for r in vocab.groupBy("list_name").count().collect()}
+    got = people(spark, vocab, 300_000, seed=9).agg(F.count_distinct("first_name"), F.count_distinct("last_name")).first()
+    assert (got[0], got[1]) == (sizes["first_name"], sizes["last_name"])
