@@ -458,8 +458,9 @@ def archive_messages(spark: SparkSession, df: DataFrame, archive: str) -> None:
 
     One row per (partition, offset): replayed reads are copies, so a hash-based distinct over
     the decoded rows removes them. Rows whose (event_date, partition, offset) is already
-    archived are left out (an anti-join) and the rest are appended, so re-running the job, or
-    replaying part of the input, leaves the same contents and nothing is ever deleted.
+    archived are left out (an anti-join against the archive's folders for the input's dates
+    only) and the rest are appended, so re-running the job, or replaying part of the input,
+    leaves the same contents and nothing is ever deleted.
     """
     text = strict_text("value")
     rows = df.select(
@@ -472,7 +473,9 @@ def archive_messages(spark: SparkSession, df: DataFrame, archive: str) -> None:
         json_field(text, "last_name").alias("last_name"),
     ).distinct()
     if workspace.exists(spark, archive):
-        archived = spark.read.parquet(archive).select("event_date", "partition", "offset")
+        # Only the archive's folders for dates in the input are read (dynamic partition pruning).
+        dates = df.select(utc_date().alias("event_date")).distinct()
+        archived = spark.read.parquet(archive).select("event_date", "partition", "offset").join(dates, "event_date", "left_semi")
         rows = rows.join(archived, ["event_date", "partition", "offset"], "left_anti")
     rows.write.mode("append").partitionBy("event_date").parquet(archive)
 

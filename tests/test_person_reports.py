@@ -293,3 +293,16 @@ def test_typed_measures_layout(spark, odd, tmp_path):
     assert "year" in good.columns and good.where(F.col("year").isNull()).count() == 0
     assert good.count() == sum(1 for r in rows if r["reason"] is None)
     assert {r["reason"] for r in spark.read.parquet(f"{out}/quarantined=true").select("reason").distinct().collect()} <= {"bad_period", "bad_value"}
+
+
+def test_archive_merges_a_partial_replay(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    archive = str(tmp_path / "archive")
+    m = pr.messages(spark, sf0001)
+    first_days = m.where(F.col("timestamp") < F.lit("2026-05-10").cast("timestamp"))
+    pr.archive_messages(spark, first_days, archive)
+    pr.archive_messages(spark, m, archive)
+    pr.archive_messages(spark, first_days, archive)
+    got = spark.read.parquet(archive)
+    assert got.count() == got.select("partition", "offset").distinct().count() == m.select("partition", "offset").distinct().count()
