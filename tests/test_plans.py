@@ -59,3 +59,19 @@ def test_send_counting_never_shuffles_payloads(spark, sf0001):
 def test_top_names_rank_within_buckets(spark, sf0001):
     p = plan(pr.first_name_top3_per_partition(spark, sf0001))
     assert "_top_bucket" in p
+
+
+def test_name_counts_read_only_the_payload_column(spark, sf0001):
+    assert "ReadSchema: struct<value:binary>" in plan(pr.running_count_by_key(spark, sf0001))
+
+
+def test_archive_merge_prunes_dates(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+
+    archive = str(tmp_path / "archive")
+    m = pr.messages(spark, sf0001)
+    pr.archive_messages(spark, m, archive)
+    dates = m.where(F.col("timestamp") < F.lit("2026-05-03").cast("timestamp")).select(pr.utc_date().alias("event_date")).distinct()
+    q = spark.read.parquet(archive).select("event_date", "partition", "offset").join(dates, "event_date", "left_semi")
+    q.collect()
+    assert "dynamicpruning" in q._jdf.queryExecution().executedPlan().toString().lower()
