@@ -111,7 +111,12 @@ def stop_all(queries) -> None:
 
 
 def catch_up(queries) -> None:
-    """Wait until every query has processed all input available now."""
+    """Wait until every query has processed all input available now.
+
+    Built on ``processAllAvailable``: input that appears while a trigger is finding no new
+    data may be picked up only by the next trigger, so a caller that has just added input
+    should check the progress it expects (for example the source offsets) and call again.
+    """
     for q in queries:
         q.processAllAvailable()
 

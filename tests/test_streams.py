@@ -1,6 +1,7 @@
 """Streaming jobs: real streams on small made-up topics, restarts, replays and laws."""
 
 import os
+import time
 from collections import Counter
 
 import pytest
@@ -63,7 +64,11 @@ def test_explorer_keeps_old_totals(spark, tmp_path):
     try:
         ex.catch_up()
         _stage(spark, topic, ["Ann", "Cy", "<junk>"], off)
-        ex.catch_up()
+        for _ in range(100):
+            ex.catch_up()
+            if ex.rows.read().count() == 14 and ex.counts.read().count() == 5:
+                break
+            time.sleep(0.2)
         top = [tuple(r) for r in ex.top(3).collect()]
         assert top == [(1, "Ann", "9"), (2, "Bob", "2"), (3, "Ann", "10")]
         counts = sorted(map(tuple, ex.counts.read().collect()), key=repr)
