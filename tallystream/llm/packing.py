@@ -136,3 +136,8 @@ def pack_texts(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Tokenize and pack ``docs`` (doc_id, text); the pieces are written once, so texts are encoded once."""
     pieces = checkpoint_table(token_pieces(docs, tokenizer_file or default_tokenizer()), docs.sparkSession, "pieces")
     return pack(pieces, order=["doc_id", "piece"])
+
+
+def packed_stage(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
+    """The documents' pieces with their places in 4096-token sequences."""
+    return pack_texts(docs)
