@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,22 +16,21 @@ from tallystream.tables import read_table
 
 
 def encode(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, ids) per row: the text's token ids, without special tokens added, as an array.
+    """(key, ids) per row: the text's token ids, without special tokens added.
 
-    A NULL or empty text has no ids. Rows are independent: repeated rows and NULL keys stay.
-    Words are encoded once per task and joined back by position, so no text is shuffled.
+    ``ids`` holds them as little-endian unsigned 32-bit integers, one after the other. A NULL or empty
+    text has no ids. Rows are independent: repeated rows and NULL keys stay. Words are encoded
+    once per task and joined back by position, so no text is shuffled.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(tokenizer_file)
         for batch in small_batches(batches):
-            ids = list(table.encode(batch.column(1)))
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-            flat = pa.array(np.concatenate([*ids, np.zeros(0, np.uint32)]).astype(np.int32))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(offsets, flat)], ["key", "ids"])
+            ids = pa.array([x.astype("<u4").tobytes() for x in table.encode(batch.column(1))], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["key", "ids"])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, ids array<int>").withColumnRenamed("key", key)
+    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, ids binary").withColumnRenamed("key", key)
 
 
 def pieces_by_id(tokenizer_file: str) -> pa.Array:
@@ -52,10 +50,9 @@ def decode(encoded: DataFrame, tokenizer_file: str, *, ids: str = "ids", out: st
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_by_id(tokenizer_file)
         for batch in small_batches(batches):
-            own = pc.fill_null(batch.column(position), [])
-            found = pc.take(pieces, own.flatten())
-            lengths = np.asarray(pc.list_value_length(own), np.int64)
-            lists = pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), found)
+            own = [np.frombuffer(x.as_py() or b"", "<u4") for x in batch.column(position)]
+            found = pc.take(pieces, pa.array(np.concatenate([*own, np.zeros(0, np.uint32)])))
+            lists = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, own)]), found)
             texts = pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
             columns = {n: batch.column(i) for i, n in enumerate(names) if n != out}
             yield pa.RecordBatch.from_pydict(columns | {out: texts})
@@ -68,14 +65,9 @@ def encoded_document_digests(spark: SparkSession, warehouse: str, tokenizer_file
     tokenizer_file = tokenizer_file or default_tokenizer()
     decoded = decode(encode(read_table(spark, warehouse, "documents"), tokenizer_file), tokenizer_file)
 
-    hashed = decoded.select("doc_id", "ids", F.sha2(F.col("decoded").cast("binary"), 256))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() for x in batch.column(1)]
-            counts = pa.array([len(x) // 4 for x in ids], pa.int64())
-            digests = pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string())
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts, digests, batch.column(2)], names)
-
-    return hashed.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )

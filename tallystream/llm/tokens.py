@@ -9,13 +9,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+ENCODED_AT_ONCE = 5_000
 
 
 def default_tokenizer() -> str:
@@ -47,13 +49,15 @@ class WordTable:
         if len(self.rows) > REMEMBERED_WORDS:
             self._empty()
         new = [w for w in words if w not in self.rows]
+        self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
+        ids, lengths = [self.ids], [self.lengths]
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            found = [e.ids for e in self.tokenizer.encode_batch(new[at : at + ENCODED_AT_ONCE], add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))])
+            self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)
+            self.starts = np.cumsum(self.lengths) - self.lengths
         return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
