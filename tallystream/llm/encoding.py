@@ -15,6 +15,14 @@ from tallystream.llm.tokens import WordTable, default_tokenizer, small_batches
 from tallystream.tables import read_table
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """Turn batches of (key, text) into (key, ids)."""
+    table = WordTable(tokenizer_file)
+    for batch in small_batches(batches):
+        ids = pa.array([x.astype("<u4").tobytes() for x in table.encode(batch.column(1))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["key", "ids"])
+
+
 def encode(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, ids) per row: the text's token ids, without special tokens added.
 
@@ -22,15 +30,9 @@ def encode(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: s
     text has no ids. Rows are independent: repeated rows and NULL keys stay. Words are encoded
     once per task and joined back by position, so no text is shuffled.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(tokenizer_file)
-        for batch in small_batches(batches):
-            ids = pa.array([x.astype("<u4").tobytes() for x in table.encode(batch.column(1))], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["key", "ids"])
-
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, ids binary").withColumnRenamed("key", key)
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, ids binary"
+    return rows.mapInArrow(lambda batches: encoded_batches(batches, tokenizer_file), schema).withColumnRenamed("key", key)
 
 
 def pieces_by_id(tokenizer_file: str) -> pa.Array:
@@ -39,33 +41,39 @@ def pieces_by_id(tokenizer_file: str) -> pa.Array:
     return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_string())
 
 
-def decode(encoded: DataFrame, tokenizer_file: str, *, ids: str = "ids", out: str = "decoded") -> DataFrame:
-    """Add ``out``: the pieces of ``ids`` joined by spaces, special tokens included; NULL ids give an empty text.
+def decoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """Turn batches of (key, ids) into (key, ids, decoded)."""
+    pieces = pieces_by_id(tokenizer_file)
+    for batch in small_batches(batches):
+        own = [np.frombuffer(x.as_py() or b"", "<u4") for x in batch.column(1)]
+        found = pc.take(pieces, pa.array(np.concatenate([*own, np.zeros(0, np.uint32)])))
+        lists = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, own)]), found)
+        texts = pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["key", "ids", "decoded"])
 
-    For tokenizer files without a decoder, whose decoded form is just that. The vocabulary has a
-    fixed size, so every task joins ids to pieces by position in it.
+
+def decode(encoded: DataFrame, tokenizer_file: str, *, key: str = "doc_id", ids: str = "ids") -> DataFrame:
+    """(key, ids, decoded) per row: the pieces of the ids joined by spaces, special tokens included.
+
+    For tokenizer files without a decoder, whose decoded form is just that. NULL ids give an empty text.
+    The vocabulary has a fixed size, so every task joins ids to pieces by position in it.
     """
-    names, position = encoded.columns, encoded.columns.index(ids)
+    rows = encoded.select(F.col(key).alias("key"), F.col(ids).alias("ids"))
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, ids binary, decoded string"
+    return rows.mapInArrow(lambda batches: decoded_batches(batches, tokenizer_file), schema).withColumnRenamed("key", key)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pieces_by_id(tokenizer_file)
-        for batch in small_batches(batches):
-            own = [np.frombuffer(x.as_py() or b"", "<u4") for x in batch.column(position)]
-            found = pc.take(pieces, pa.array(np.concatenate([*own, np.zeros(0, np.uint32)])))
-            lists = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, own)]), found)
-            texts = pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
-            columns = {n: batch.column(i) for i, n in enumerate(names) if n != out}
-            yield pa.RecordBatch.from_pydict(columns | {out: texts})
 
-    return encoded.mapInArrow(run, encoded.drop(out).schema.add(out, "string"))
+def round_trip(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, ids, decoded) per row: ``encode`` and ``decode`` in one pass of the same tasks."""
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, ids binary, decoded string"
+    both = rows.mapInArrow(lambda batches: decoded_batches(encoded_batches(batches, tokenizer_file), tokenizer_file), schema)
+    return both.withColumnRenamed("key", key)
 
 
 def encoded_document_digests(spark: SparkSession, warehouse: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document; per document the number of ids and digests of ids and decoded text."""
-    tokenizer_file = tokenizer_file or default_tokenizer()
-    decoded = decode(encode(read_table(spark, warehouse, "documents"), tokenizer_file), tokenizer_file)
-
-    return decoded.select(
+    return round_trip(read_table(spark, warehouse, "documents"), tokenizer_file or default_tokenizer()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

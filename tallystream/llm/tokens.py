@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 ENCODED_AT_ONCE = 5_000
 
 
@@ -34,6 +34,7 @@ class WordTable:
     """Distinct words with their ids; emptied between batches when it has grown full."""
 
     def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -72,7 +73,7 @@ class WordTable:
             yield self.ids[spread(self.starts[own], self.lengths[own])]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
     """Cut batches, so that a task holds the words of few texts at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallystream.tables import read_table
 
 TRAINING_ROWS = 20_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 TERMS = 4096
 LEAST_STRENGTH = 15.0
 FACTORS = 8
