@@ -23,7 +23,8 @@ from tallystream.llm.words import WordHashes, mixed, shingles, split_words
 from tallystream.tables import read_table
 from tallystream.workspace import checkpoint_table
 
-SMALL_SET = 64
+SMALL_SET = 16
+PAIRS_PER_MEMBER = 4
 
 
 def slot_keys(sets: np.ndarray, percent: int) -> np.ndarray:
@@ -48,7 +49,7 @@ def slot_keys(sets: np.ndarray, percent: int) -> np.ndarray:
         if np.exp(size_class * step) < SMALL_SET:
             keys.append(mixed(np.sort(sets)[: differ + 1] ^ seed))
             continue
-        slots = np.uint64(np.ceil(1.25 * (1 - t) / (1 + t) * (1 + 1 / t) * largest) + 8)
+        slots = np.uint64(np.ceil(1.25 * (1 - t) / (1 + t) * (1 + 1 / t) * largest) + 4)
         slot = sets % slots
         order = np.argsort(slot, kind="stable")
         starts = np.flatnonzero(np.diff(slot[order], prepend=np.uint64(slots)))
@@ -118,9 +119,10 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     and blank texts link with nothing. Rows repeating a key are copies; a NULL key gives a
     NULL component. Copies are joined once, by the hash of their set.
 
-    Each region compares its members with its pivot. Where that leaves a region in several
-    components, it is joined again: members of different components whose distances to the
-    pivot differ by no more than the radius are compared with each other.
+    Each region compares its members with its pivot. Regions left in several components are joined
+    again: while they are large and it still helps, each draws another pivot, which is compared
+    with the members of other components. In the end, members of different components whose
+    distances to the first pivot differ by no more than the radius are compared with each other.
     """
     spark = docs.sparkSession
     rows = checkpoint_table(shingle_sets(docs, key=key, text=text, size=size, percent=percent), spark, "shingle-sets")
@@ -135,13 +137,23 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     to_pivot = regions.where("content != pivot").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
     to_pivot = checkpoint_table(_compared(to_pivot, sets), spark, "pivot-distances")
     links = to_pivot.where(_alike(percent)).select("a", "b")
-    found = connected(links, "a", "b")
-
-    placed = regions.join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
     away = to_pivot.select(F.col("a").alias("content"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("either")).alias("away"))
-    placed = placed.join(away, ["content", "pivot"], "left").withColumn("away", F.coalesce("away", F.lit(0.0)))
-    split = placed.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("slot")
-    open_regions = checkpoint_table(placed.where("content != pivot").join(split, "slot"), spark, "open-regions")
+    regions = regions.join(away, ["content", "pivot"], "left").withColumn("away", F.coalesce("away", F.lit(0.0)))
+    found, turn, left = connected(links, "a", "b"), 0, None
+    while True:
+        placed = regions.join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
+        split = placed.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+        open_regions = checkpoint_table(placed.join(split.where("low != high").select("slot", "members"), "slot"), spark, "open-regions")
+        pairs, members = open_regions.agg(F.coalesce(F.sum("members") / 2, F.lit(0)), F.count("*")).first()
+        if pairs <= PAIRS_PER_MEMBER * members or (left is not None and pairs > 0.9 * left):
+            break
+        turn, left = turn + 1, pairs
+        drawn = F.min(F.struct(F.xxhash64("content", F.lit(turn)), F.col("content").alias("pivot"), F.col("component").alias("there"))).alias("drawn")
+        pivots = open_regions.groupBy("slot").agg(drawn).select("slot", "drawn.pivot", "drawn.there")
+        untried = open_regions.drop("pivot").join(pivots, "slot").where("component != there").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
+        links = links.union(checkpoint_table(_compared(untried, sets).where(_alike(percent)).select("a", "b"), spark, "pivot-links"))
+        found = connected(links, "a", "b")
+
     x, y = open_regions.alias("x"), open_regions.alias("y")
     near = (F.col("x.component") < F.col("y.component")) & (F.abs(F.col("x.away") - F.col("y.away")) <= 1 - percent / 100 + 1e-9)
     rest = x.join(y, (F.col("x.slot") == F.col("y.slot")) & near).select(F.col("x.content").alias("a"), F.col("y.content").alias("b")).distinct()
