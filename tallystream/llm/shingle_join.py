@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from tallystream.tables import read_table
 from tallystream.workspace import checkpoint_table
 
 SMALL_SET = 16
-PAIRS_PER_MEMBER = 4
+SMALL_REGION = 32
+BLOCK = 400
 
 
 def slot_keys(sets: np.ndarray, percent: int) -> np.ndarray:
@@ -111,6 +113,39 @@ def _alike(percent: int) -> Column:
     return F.col("shared") * 100 >= F.col("either") * percent
 
 
+def _links_in_blocks(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect each region's alike members, for regions of any size.
+
+    A region is cut into blocks of about ``BLOCK`` members, and every two blocks meet in a task of
+    their own, which counts shared shingles by a matrix product. It returns a link to the
+    least alike member reachable there, so as many rows as members and not as pairs.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    members = regions.withColumn("own", F.pmod(F.xxhash64("content", F.lit(1)), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    met = members.select("slot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "content").join(sets, "content")
+
+    def linked(rows: pd.DataFrame) -> pd.DataFrame:
+        contents, n = rows["content"].to_numpy(), len(rows)
+        sizes = rows["shingles"].map(len).to_numpy()
+        _, columns, seen = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(n), sizes)[seen[columns] > 1]
+        columns = (np.cumsum(seen > 1) - 1)[columns[seen[columns] > 1]]
+        shared = np.zeros((n, n), np.float32)
+        for at in range(0, int((seen > 1).sum()), 4096):
+            part = (columns >= at) & (columns < at + 4096)
+            has = np.zeros((n, 4096), np.float32)
+            has[owner[part], columns[part] - at] = 1
+            shared += has @ has.T
+        alike = shared * 100 >= (sizes[:, None] + sizes - shared) * percent
+        np.fill_diagonal(alike, True)
+        least, before = np.where(alike, np.arange(n), n).min(1), None
+        while before is None or (least != before).any():
+            before, least = least, np.where(alike, least, n).min(1)
+        return pd.DataFrame({"a": contents, "b": contents[least]})[least != np.arange(n)]
+
+    return met.groupBy("slot", "i", "j").applyInPandas(linked, "a long, b long")
+
+
 def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id): documents linked, directly or through others, by alike shingle sets.
 
@@ -120,9 +155,8 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     NULL component. Copies are joined once, by the hash of their set.
 
     Each region compares its members with its pivot. Regions left in several components are joined
-    again: while they are large and it still helps, each draws another pivot, which is compared
-    with the members of other components. In the end, members of different components whose
-    distances to the first pivot differ by no more than the radius are compared with each other.
+    again: in small ones, members of different components whose distances to the pivot differ by no
+    more than the radius are compared as pairs; large ones are compared in blocks.
     """
     spark = docs.sparkSession
     rows = checkpoint_table(shingle_sets(docs, key=key, text=text, size=size, percent=percent), spark, "shingle-sets")
@@ -139,26 +173,20 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     links = to_pivot.where(_alike(percent)).select("a", "b")
     away = to_pivot.select(F.col("a").alias("content"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("either")).alias("away"))
     regions = regions.join(away, ["content", "pivot"], "left").withColumn("away", F.coalesce("away", F.lit(0.0)))
-    found, turn, left = connected(links, "a", "b"), 0, None
-    while True:
-        placed = regions.join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
-        split = placed.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-        open_regions = checkpoint_table(placed.join(split.where("low != high").select("slot", "members"), "slot"), spark, "open-regions")
-        pairs, members = open_regions.agg(F.coalesce(F.sum("members") / 2, F.lit(0)), F.count("*")).first()
-        if pairs <= PAIRS_PER_MEMBER * members or (left is not None and pairs > 0.9 * left):
-            break
-        turn, left = turn + 1, pairs
-        drawn = F.min(F.struct(F.xxhash64("content", F.lit(turn)), F.col("content").alias("pivot"), F.col("component").alias("there"))).alias("drawn")
-        pivots = open_regions.groupBy("slot").agg(drawn).select("slot", "drawn.pivot", "drawn.there")
-        untried = open_regions.drop("pivot").join(pivots, "slot").where("component != there").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
-        links = links.union(checkpoint_table(_compared(untried, sets).where(_alike(percent)).select("a", "b"), spark, "pivot-links"))
-        found = connected(links, "a", "b")
-
-    x, y = open_regions.alias("x"), open_regions.alias("y")
+    found = connected(links, "a", "b").withColumnRenamed("node", "content")
+    placed = regions.join(found, "content", "left").withColumn("component", F.coalesce("component", "content"))
+    facts = placed.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), F.bit_xor(F.xxhash64("content")).alias("who"))
+    # Near copies share many slots: of regions with the same members, one is enough.
+    once = facts.where("low != high").groupBy("members", "who").agg(F.min("slot").alias("slot")).drop("who")
+    open_regions = checkpoint_table(placed.join(once, "slot"), spark, "open-regions")
+
+    small = open_regions.where(F.col("members") <= SMALL_REGION)
+    x, y = small.alias("x"), small.alias("y")
     near = (F.col("x.component") < F.col("y.component")) & (F.abs(F.col("x.away") - F.col("y.away")) <= 1 - percent / 100 + 1e-9)
     rest = x.join(y, (F.col("x.slot") == F.col("y.slot")) & near).select(F.col("x.content").alias("a"), F.col("y.content").alias("b")).distinct()
     more = _compared(rest, sets).where(_alike(percent)).select("a", "b")
-    found = connected(links.union(more), "a", "b")
+    large = _links_in_blocks(open_regions.where(F.col("members") > SMALL_REGION), sets, percent)
+    found = connected(links.union(more).union(large), "a", "b")
 
     groups = first.join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
     least = groups.groupBy("component").agg(F.min("key").alias("component_id"))
