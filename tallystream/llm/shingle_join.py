@@ -26,7 +26,7 @@ from tallystream.workspace import checkpoint_table
 
 SMALL_SET = 16
 SMALL_REGION = 32
-BLOCK = 400
+BLOCK = 1000
 
 
 def slot_keys(sets: np.ndarray, percent: int) -> np.ndarray:
