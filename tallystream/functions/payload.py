@@ -48,7 +48,7 @@ def json_field(text, field: str) -> Column:
     missing or null or the text is not one JSON object. ``text`` is a string column; use
     ``strict_text`` on payload bytes so that invalid UTF-8 gives NULL.
     """
-    return F.get_json_object(_col(text), _path(field))
+    return F.get_json_object(F.when(is_json_object(text), _col(text)), _path(field))
 
 
 def is_json_document(text) -> Column:
@@ -57,8 +57,9 @@ def is_json_document(text) -> Column:
 
 
 def is_json_object(text) -> Column:
-    """True when the text parses as one JSON object (single quotes allowed)."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one JSON object (single quotes allowed) and nothing after it."""
+    one = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(_col(text)).isNotNull() & one, F.lit(False))
 
 
 def json_field_head(text, field: str) -> Column:
@@ -122,7 +123,7 @@ def decode_json(
     carry next to the decoded fields.
     """
     text = strict_text(payload)
-    parsed = F.from_json(text, schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    parsed = F.from_json(F.when(is_json_object(text), text), schema, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
     if strict:
         where = F.concat_ws(
             " ",

@@ -123,7 +123,6 @@ def console_consumer(
         topic,
         groups=[group],
         process=decode,
-        validate=strict,
     )
     return read.drop("group_id")
 

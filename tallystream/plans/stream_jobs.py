@@ -16,7 +16,7 @@ from tallystream.operators.messages import decode_messages
 from tallystream.plans.flows import start_name_counts, name_counts
 from tallystream.schemas import ENVELOPE
 from tallystream.sources.topic import read_topic_stream
-from tallystream.streaming.runner import cluster_state_partitions, fan_out, run_stream, start, stop_all
+from tallystream.streaming.runner import fan_out, run_stream, start, stop_all
 from tallystream.streaming.sinks import read_changelog, to_live_table, unique_name
 from tallystream.tables import PERSON_MESSAGES, table_path
 from tallystream.topics import DirectoryTopic
@@ -38,7 +38,7 @@ def name_count_changelog(spark: SparkSession, warehouse: str, sink: str | None =
     """Running counts per first name published as a changelog, reduced to the newest total per key."""
     sink = sink or workspace.new_folder(spark, "name-count-changelog")
     start_name_counts(
-        spark, person_topic(warehouse), DirectoryTopic(sink), checkpoint=checkpoint, drain=True, state_partitions=cluster_state_partitions(spark)
+        spark, person_topic(warehouse), DirectoryTopic(sink), checkpoint=checkpoint, drain=True
     ).awaitTermination()
     return compact(read_changelog(spark, sink), order_by="batch_id").select("key", "value")
 
@@ -62,7 +62,7 @@ def stream_fan_out(spark: SparkSession, warehouse: str) -> DataFrame:
         {
             "rows": lambda s: to_live_table(spark, s, unique_name("fan_out_rows"), "append", path=rows_path, drain=True),
             "counts": lambda s: to_live_table(
-                spark, name_counts(s), unique_name("fan_out_counts"), "update", path=counts_path, drain=True, state_partitions=cluster_state_partitions(spark)
+                spark, name_counts(s), unique_name("fan_out_counts"), "update", path=counts_path, drain=True
             ),
         },
     )
@@ -78,13 +78,13 @@ def stream_fan_out(spark: SparkSession, warehouse: str) -> DataFrame:
     return joined.select(F.coalesce("first_name", "name").alias("first_name"), F.coalesce("rows_seen", F.lit(0)).alias("rows_seen"), "total")
 
 
-def streaming_replay_dedup(spark: SparkSession, warehouse: str, out: str | None = None, checkpoint: str | None = None, rocksdb: bool = False) -> DataFrame:
+def streaming_replay_dedup(spark: SparkSession, warehouse: str, out: str | None = None, checkpoint: str | None = None, rocksdb: bool = True) -> DataFrame:
     """Pass each (topic, partition, offset) once; the seen-keys state survives restarts."""
     out = out or workspace.new_folder(spark, "replay-dedup")
     checkpoint = checkpoint or workspace.new_folder(spark, "replay-dedup-checkpoint")
     stream = read_topic_stream(spark, person_topic(warehouse)).dropDuplicates(["topic", "partition", "offset"])
     writer = stream.writeStream.format("parquet").option("path", out).outputMode("append")
-    run_stream(spark, writer, checkpoint, drain=True, rocksdb=rocksdb, state_partitions=cluster_state_partitions(spark))
+    run_stream(spark, writer, checkpoint, drain=True, rocksdb=rocksdb)
     return spark.read.schema(ENVELOPE).parquet(out)
 
 
@@ -111,7 +111,6 @@ def daily_name_counts_stream(spark: SparkSession, warehouse: str, out: str | Non
         updates.writeStream.outputMode("update").foreachBatch(write_batch),
         workspace.new_folder(spark, "daily-name-counts-checkpoint"),
         drain=True,
-        state_partitions=cluster_state_partitions(spark),
     )
     rows = spark.read.schema("day date, first_name string, count long, batch_id long").parquet(out)
     newest = F.max_by(F.col("count"), F.col("batch_id"))
@@ -152,7 +151,7 @@ def windowed_name_counts_watermark(spark: SparkSession, warehouse: str, out: str
     """Hourly counts per first name by event time, with a one-hour watermark, over the person topic."""
     out = out or workspace.new_folder(spark, "hourly-name-counts")
     checkpoint = workspace.new_folder(spark, "hourly-name-counts-checkpoint")
-    hourly_name_counts(spark, person_topic(warehouse), out, checkpoint, state_partitions=cluster_state_partitions(spark)).awaitTermination()
+    hourly_name_counts(spark, person_topic(warehouse), out, checkpoint).awaitTermination()
     return read_hourly_name_counts(spark, out)
 
 

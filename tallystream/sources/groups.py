@@ -99,25 +99,21 @@ def consume_new(
     topic: str,
     groups: list[str] | None = None,
     process=None,
-    validate: bool = False,
 ) -> DataFrame:
     """Read what each group has not yet processed, then commit the new positions.
 
-    Starts from ``commits`` plus the commits already in ``commit_log``. The offset ranges to
-    read are fixed first (a small table written to the shared folder), so the returned rows
-    stay the same after the commit while the messages themselves are read lazily, never
-    copied. ``process`` transforms the rows read; with ``validate`` it is run to completion
-    before committing, so a failing step (a strict decoder) commits nothing. Then one commit
-    per group and partition is appended to ``commit_log``. Groups advance independently, and
-    reading again returns only messages published since.
+    Starts from ``commits`` plus the commits already in ``commit_log``. ``process`` transforms the rows
+    read. The processed rows are written to a new folder first; only then is one commit per group
+    and partition appended to ``commit_log``. A read or a step that fails therefore commits
+    nothing, and the next call gets the same messages again. Returns the rows written. Groups
+    advance independently, and reading again returns only messages published since.
     """
     known = commits_with_log(spark, commits, commit_log)
     ranges = workspace.checkpoint_table(pending_ranges(messages, known, topic, groups), spark, "group-ranges")
     read = read_ranges(messages, ranges)
     if process is not None:
         read = process(read)
-    if validate:
-        read.write.format("noop").mode("overwrite").save()
+    read = workspace.checkpoint_table(read, spark, "group-messages")
     range_commits(ranges, metadata="tallystream").write.mode("append").parquet(commit_log)
     return read
 

@@ -29,15 +29,6 @@ def session_setting(spark: SparkSession, key: str, value) -> Iterator[None]:
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def cluster_state_partitions(spark: SparkSession) -> int:
-    """State partitions for a new stateful query sized to the cluster: its default parallelism.
-
-    Grows with the number of executor cores, unlike the fixed session shuffle width; a
-    checkpoint keeps the count it was started with.
-    """
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
