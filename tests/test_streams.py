@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystream.operators.changelog import compact
+from tallystream import workspace
 from tallystream.plans import changelog_reports as cl
 from tallystream.plans import person_reports as pr
 from tallystream.plans import stream_jobs as sj
 from tallystream.plans.flows import start_name_counts, explore
 from tallystream.schemas import ENVELOPE
-from tallystream.streaming.sinks import read_changelog
+from tallystream.sources.topic import read_topic_stream
+from tallystream.streaming.sinks import read_changelog, to_live_table, unique_name
 from tallystream.streaming.upsert import merge_batch, read_current
+from tallystream.tables import PERSON_MESSAGES, table_path
 from tallystream.topics import DirectoryTopic
 
 
@@ -188,3 +191,11 @@ def test_replay_dedup_with_rocksdb_state(spark, sf0001):
     got = sj.streaming_replay_dedup(spark, sf0001, rocksdb=True)
     assert got.count() == pr.messages(spark, sf0001).select("topic", "partition", "offset").distinct().count()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+
+
+@pytest.mark.parametrize("mode", ["append", "update"])
+def test_live_table_answers_by_name(spark, sf0001, mode):
+    source = read_topic_stream(spark, DirectoryTopic(table_path(sf0001, PERSON_MESSAGES)))
+    live = to_live_table(spark, source.select("partition", "offset"), unique_name("by_name"), mode, path=workspace.new_folder(spark, "by-name"), drain=True)
+    live.query.awaitTermination()
+    assert spark.sql(f"SELECT * FROM {live.name}").count() == spark.read.parquet(table_path(sf0001, PERSON_MESSAGES)).count()
