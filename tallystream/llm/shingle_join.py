@@ -116,12 +116,21 @@ def _alike(percent: int) -> Column:
 def _links_in_blocks(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect each region's alike members, for regions of any size.
 
-    A region is cut into blocks of about ``BLOCK`` members, and every two blocks meet in a task of
-    their own, which counts shared shingles by a matrix product. It returns a link to the
+    Members of a region's largest component are linked already, so they only meet the rest. Both
+    parts are cut into blocks of about ``BLOCK`` members, and every two blocks that have to meet do so in
+    a task of their own, which counts shared shingles by a matrix product. It returns a link to the
     least alike member reachable there, so as many rows as members and not as pairs.
     """
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    members = regions.withColumn("own", F.pmod(F.xxhash64("content", F.lit(1)), blocks).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    sizes = regions.groupBy("slot", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("slot").agg(F.max(F.struct("n", "component")).alias("largest"))
+    linked_blocks = F.ceil(F.col("largest.n") / BLOCK).cast("int")
+    blocks = linked_blocks + F.ceil((F.col("members") - F.col("largest.n")) / BLOCK).cast("int")
+    is_linked = F.col("component") == F.col("largest.component")
+    first = F.when(is_linked, 0).otherwise(linked_blocks)
+    last = F.when(is_linked, linked_blocks).otherwise(blocks) - 1
+    own = (first + F.pmod(F.xxhash64("content", F.lit(1)), last - first + 1)).cast("int")
+    others = F.sequence(F.when(is_linked, linked_blocks).otherwise(0), blocks - 1)
+    members = regions.join(largest, "slot").select("slot", "content", own.alias("own"), F.explode(others).alias("other"))
     met = members.select("slot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "content").join(sets, "content")
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:

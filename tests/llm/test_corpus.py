@@ -68,7 +68,10 @@ def test_fullest_combination_is_the_best():
         assert sum(k * n for k, n in chosen.items()) == max(s for s in sums if s <= 60)
 
 
-def test_similar_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block, small_region", [(1000, 32), (5, 3)])
+def test_similar_groups_equal_brute_force(spark, monkeypatch, block, small_region):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
+    monkeypatch.setattr(shingle_join, "SMALL_REGION", small_region)
     base, texts = prose(0, 160).split(), [None, "", "one two", "One  TWO"]
     for i in range(150):  # near copies with zero to nine changed words, in one large region
         r, words = random.Random(i), list(base)
