@@ -9,7 +9,6 @@ from tallystream.functions.payload import (
     is_json_object,
     json_field,
     json_field_head,
-    json_field_is_empty_string,
     json_field_kind,
     json_value_kind,
     payload_text,
@@ -25,7 +24,6 @@ __all__ = [
     "is_json_object",
     "json_field",
     "json_field_head",
-    "json_field_is_empty_string",
     "json_field_kind",
     "json_value_kind",
     "number_sql",

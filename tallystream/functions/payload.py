@@ -63,14 +63,14 @@ def is_json_object(text) -> Column:
 
 
 def json_field_head(text, field: str) -> Column:
-    """The first two characters of a field's first value (``""`` when the field does not occur).
+    """The first two characters of a top-level field's first value as JSON (``""`` when the field does not occur).
 
-    Read from the text after the field's first ``"field":`` (or single-quoted) key, so it is
-    meaningful only for text that is a JSON object. ``json_value_kind`` and
+    Meaningful only for text that is a JSON object. ``json_value_kind`` and
     ``is_empty_string_head`` classify it; computing the head once serves both.
     """
-    key = re.escape(field)
-    return F.regexp_extract(_col(text), r"[{,]\s*[\"']" + key + r"[\"']\s*:\s*(\S\S?)", 1)
+    # Read from inside an array, a string keeps its quotes; a JSON null is a key without a value.
+    value = F.get_json_object(F.concat(F.lit("["), _col(text), F.lit("]")), _path(field).replace("$", "$[*]", 1))
+    return F.when(value.isNotNull(), F.substring(value, 1, 2)).when(F.array_contains(F.json_object_keys(_col(text)), field), "nu").otherwise("")
 
 
 def json_value_kind(head) -> Column:
@@ -101,11 +101,6 @@ def json_field_kind(text, field: str) -> Column:
     return json_value_kind(json_field_head(text, field))
 
 
-def json_field_is_empty_string(text, field: str) -> Column:
-    """True when a field's first value is the empty string (``""`` or ``''``); NULL when absent."""
-    return is_empty_string_head(json_field_head(text, field))
-
-
 def decode_json(
     df: DataFrame,
     schema: StructType = PERSON,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallystream import workspace
 from tallystream.operators.messages import inspect_messages
 from tallystream.operators.scan import DEFAULT_BLOCK, previous_value, running_count
-from tallystream.sources.groups import consume_new, latest_commits
+from tallystream.sources.groups import commits_with_log, consume_new, latest_commits
 from tallystream.tables import COUNT_CHANGELOG, GROUP_COMMITS, PERSON_MESSAGES, read_table
 
 PERSON_TOPIC = "people_feed"
@@ -97,6 +97,24 @@ def topic_incremental_read(spark: SparkSession, warehouse: str, topic: str = PER
     return read.select("group_id", "partition", "offset", "value")
 
 
+def group_position_commit(spark: SparkSession, warehouse: str, commit_log: str | None = None) -> DataFrame:
+    """Let every group process its unread messages, then save its positions; per group and partition, from where to where.
+
+    ``messages`` counts distinct offsets. Positions go to ``commit_log``, where the next call with the same
+    log continues; a group without new messages stays where it is.
+    """
+    commit_log = commit_log or workspace.new_folder(spark, "commit-log")
+    commits, of = read_table(spark, warehouse, GROUP_COMMITS), ["group_id", "topic", "partition"]
+    start = latest_commits(commits_with_log(spark, commits, commit_log)).select(*of, F.col("committed").alias("start_offset"))
+    start = workspace.checkpoint_table(start, spark, "group-starts")
+    messages = read_table(spark, warehouse, PERSON_MESSAGES).unionByName(read_table(spark, warehouse, COUNT_CHANGELOG))
+    offsets = consume_new(spark, messages, commits, commit_log).select(*of, "offset").distinct()
+    done = offsets.groupBy(*of).agg(F.count("*").alias("messages"), (F.max("offset") + 1).alias("end"))
+    return start.join(done, of, "left").select(
+        *of, "start_offset", F.coalesce("messages", F.lit(0)).alias("messages"), F.coalesce("end", "start_offset").alias("committed_offset")
+    )
+
+
 def console_consumer(
     spark: SparkSession,
     warehouse: str,

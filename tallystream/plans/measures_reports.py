@@ -7,7 +7,7 @@ signs and exponents parse, NaN and Inf/Infinity are special values, and anything
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream import workspace
@@ -46,9 +46,36 @@ def period_sum(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def order_by_period(spark: SparkSession, warehouse: str) -> DataFrame:
-    """All rows sorted by period as text, NULL first."""
+    """All rows sorted by period as text, NULL first; the other columns split a period with very many rows."""
     m = lowercase_columns(measures(spark, warehouse)).select("series_reference", "period", "data_value")
-    return sort_by(m, ["period"])
+    return sort_by(m, ["period", "series_reference", "data_value"])
+
+
+def employment_growth_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Total of each industry's measures per period beside the total of the same series a year earlier.
+
+    A series' figure for a period is its greatest revised value, or its greatest value when none is
+    revised. Only series with a figure in both years count, so the ratio compares like with like.
+    """
+    labels = ["measure", "industry", "adjustment", "units", "magnitude"]
+    m, period = lowercase_columns(measures(spark, warehouse)), trimmed("period")
+    rows = m.select(
+        trimmed("series_reference").alias("series"),
+        *[F.col(c).alias(name) for c, name in zip(["series_title_1", "series_title_2", "series_title_3", "units", "magnitude"], labels, strict=True)],
+        F.when(period.rlike(r"^[0-9]{4}\.1$"), F.concat(period, F.lit("0"))).otherwise(period).alias("period"),
+        as_number("data_value").alias("value"),
+        (F.col("status") == "R").alias("revised"),
+    )
+    rows = rows.where(F.col("series").isNotNull() & F.col("period").rlike(PERIOD_PATTERN) & ~F.isnan("value") & (F.abs("value") < float("inf")))
+    figure = F.coalesce(F.max(F.when(F.col("revised"), F.col("value"))), F.max("value"))
+    figures = rows.groupBy("series", *labels, "period").agg(figure.alias("figure"))
+    figures = figures.withColumns({"year": F.substring("period", 1, 4).cast("int"), "month": F.substring("period", 6, 2)})
+    by_month = Window.partitionBy("series", *labels, "month").orderBy("year")
+    pairs = figures.withColumns({"previous": F.lag("figure").over(by_month), "previous_year": F.lag("year").over(by_month)})
+    totals = pairs.where("previous_year = year - 1").groupBy(*labels, "period").agg(
+        F.count("*").alias("series"), F.sum("figure").alias("total"), F.sum("previous").alias("previous_total")
+    )
+    return totals.withColumn("ratio", F.when(F.col("previous_total") != 0, F.col("total") / F.col("previous_total")))
 
 
 def temp_view_sql(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -271,3 +298,21 @@ SELECT series_reference, period,
        CASE WHEN reason IS NULL THEN x END AS value, status, reason
 FROM r
 """
+
+GROWTH_PER_INDUSTRY_SQL = f"""
+WITH cells AS (
+  SELECT trim(Series_reference) AS series, Series_title_1 AS measure, Series_title_2 AS industry, Series_title_3 AS adjustment,
+         UNITS AS units, Magnitude AS magnitude, STATUS AS status, regexp_replace(trim(Period), '^([0-9]{{4}}\\.1)$', '\\10') AS period, {_NUMBER} AS value
+  FROM employment_measures
+), figures AS (
+  SELECT series, measure, industry, adjustment, units, magnitude, period, coalesce(max(value) FILTER (status = 'R'), max(value)) AS figure
+  FROM cells WHERE series IS NOT NULL AND regexp_full_match(period, '[0-9]{{4}}\\.(0[1-9]|1[0-2])') AND isfinite(value)
+  GROUP BY ALL
+)
+SELECT a.measure, a.industry, a.adjustment, a.units, a.magnitude, a.period, count(*) AS series, sum(a.figure) AS total,
+       sum(b.figure) AS previous_total, CASE WHEN sum(b.figure) <> 0 THEN sum(a.figure) / sum(b.figure) END AS ratio
+FROM figures a JOIN figures b ON a.series = b.series AND a.measure IS NOT DISTINCT FROM b.measure AND a.industry IS NOT DISTINCT FROM b.industry
+  AND a.adjustment IS NOT DISTINCT FROM b.adjustment AND a.units IS NOT DISTINCT FROM b.units AND a.magnitude IS NOT DISTINCT FROM b.magnitude
+  AND right(a.period, 2) = right(b.period, 2) AND left(a.period, 4)::INT = left(b.period, 4)::INT + 1
+GROUP BY ALL
+"""

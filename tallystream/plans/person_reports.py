@@ -8,7 +8,7 @@ rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystream import workspace
@@ -87,9 +87,25 @@ def json_encode(spark: SparkSession, warehouse: str) -> DataFrame:
 
 
 def limit_rows(spark: SparkSession, warehouse: str, n: int = 10) -> DataFrame:
-    """The first ``n`` decoded rows by (offset, partition), planned as a top-k."""
-    rows = decode_messages(messages(spark, warehouse)).select("first_name", "partition", "offset")
-    return preview(rows, n, order_by=["offset", "partition"])
+    """The first ``n`` rows by (offset, partition), planned as a top-k; only those are decoded."""
+    first = preview(messages(spark, warehouse), n, order_by=["offset", "partition"])
+    return decode_messages(first).select("first_name", "partition", "offset")
+
+
+def daily_new_people_by_region(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Per UTC day and region, the different people seen, and those never seen on an earlier day.
+
+    A person is an e-mail address without surrounding white space, in lower case. The region comes from the
+    first address line that ends in two capital letters and five digits; it is NULL without one.
+    Rows without an address of their own or with a time before 1970 are left out. Repeats are
+    removed before people are numbered, so a person has at most one row per day and region.
+    """
+    email = F.lower(trimmed("email"))
+    region = F.nullif(F.regexp_extract("address", r"(?md) ([A-Z]{2}) [0-9]{5}$", 1), F.lit(""))
+    rows = decode_json(messages(spark, warehouse), keep=["timestamp"]).where(F.unix_micros("timestamp") >= 0)
+    seen = rows.select(email.alias("person"), utc_date().alias("day"), region.alias("region")).where("person != ''").distinct()
+    seen = seen.withColumn("first_day", F.min("day").over(Window.partitionBy("person")))
+    return seen.groupBy("day", "region").agg(F.count("*").alias("people"), F.count_if(F.col("day") == F.col("first_day")).alias("new_people"))
 
 
 # ---------------------------------------------------------------- counts by name

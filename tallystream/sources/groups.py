@@ -96,7 +96,7 @@ def consume_new(
     messages: DataFrame,
     commits: DataFrame,
     commit_log: str,
-    topic: str,
+    topic: str | None = None,
     groups: list[str] | None = None,
     process=None,
 ) -> DataFrame:
@@ -161,3 +161,23 @@ def read_kafka_backlog(spark: SparkSession, topic, commits: DataFrame, groups: l
     for r in reads[1:]:
         out = out.unionByName(r)
     return out
+
+
+def process_then_commit(spark: SparkSession, read: DataFrame, commit_log: str, process=None) -> DataFrame:
+    """Write the messages ``read`` (with ``group_id``), process and write them, then commit past them.
+
+    For topics whose end moves while they are read: the new position of a group's partition is the
+    greatest offset written plus one. A failure before the end commits nothing. Returns the
+    processed rows.
+    """
+    written = workspace.checkpoint_table(read, spark, "group-messages")
+    result = workspace.checkpoint_table(process(written), spark, "group-results") if process is not None else written
+    ends = written.groupBy("group_id", "topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    range_commits(ends, metadata="tallystream").write.mode("append").parquet(commit_log)
+    return result
+
+
+def consume_kafka(spark: SparkSession, topic, commits: DataFrame, commit_log: str, groups: list[str] | None = None, process=None) -> DataFrame:
+    """``consume_new`` for a Kafka topic: continue at the saved positions and save the new ones after the work is written."""
+    backlog = read_kafka_backlog(spark, topic, commits_with_log(spark, commits, commit_log), groups)
+    return process_then_commit(spark, backlog, commit_log, process)

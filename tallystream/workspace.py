@@ -70,6 +70,18 @@ def checkpoint_table(df, spark: SparkSession, label: str):
     return spark.read.parquet(path)
 
 
+def temporary_table(df, spark: SparkSession, label: str):
+    """``checkpoint_table`` for a large table that is needed only for a while: (table, remove).
+
+    ``remove()`` deletes the folder written here. Call it once nothing reads the table any more, also
+    not to recompute a lost part.
+    """
+    path = new_folder(spark, label)
+    df.write.parquet(path)
+    fs, folder = _fs_and_path(spark, path)
+    return spark.read.parquet(path), lambda: fs.delete(folder, True)
+
+
 def publish_once(spark: SparkSession, write, target: str) -> bool:
     """Write the folder ``target`` once, without ever deleting anything.
 

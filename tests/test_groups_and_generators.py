@@ -2,12 +2,13 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallystream.plans import generators as gen
 from tallystream.plans import group_reports as gr
 from tallystream.sources.groups import consume_new
-from tallystream.sources.synthetic import people
+from tallystream.sources.synthetic import DRAWS, draw_slots, people
 from tallystream.tables import GROUP_COMMITS, PERSON_MESSAGES, read_table
 from tests import brute_force as ref
 
@@ -108,3 +109,13 @@ def test_every_list_word_can_occur(spark, sf0001):
     sizes = {r[0]: r[1] for r in vocab.groupBy("list_name").count().collect()}
     got = people(spark, vocab, 300_000, seed=9).agg(F.count_distinct("first_name"), F.count_distinct("last_name")).first()
     assert (got[0], got[1]) == (sizes["first_name"], sizes["last_name"])
+
+
+@pytest.mark.parametrize("n_words", [3, 6000])
+def test_words_own_draws_by_their_exact_weight(spark, n_words):
+    weights = [1 / (i + 2) for i in range(n_words)]
+    vocab = spark.createDataFrame([("city", i, f"w{i}", w) for i, w in enumerate(weights)], "list_name string, position long, word string, weight double")
+    ranges = {(r["low"], r["high"], r["word"]) for r in draw_slots(vocab).collect()}
+    assert len(ranges) == n_words and sum(high - low for low, high, _ in ranges) == DRAWS
+    for low, high, word in ranges:
+        assert (high - low) / DRAWS == pytest.approx(weights[int(word[1:])] / sum(weights), rel=1e-4)

@@ -41,6 +41,7 @@ CASES = [
     (pr.retry_rate_by_partition, pr.RETRY_RATE_PER_PARTITION_SQL, False),
     (mr.series_period_gaps, mr.SERIES_PERIOD_GAPS_SQL, False),
     (pr.late_message_share_by_day, pr.LATE_SHARE_PER_DAY_SQL, False),
+    (mr.employment_growth_report, mr.GROWTH_PER_INDUSTRY_SQL, False),
 ]
 
 
