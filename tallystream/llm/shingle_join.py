@@ -22,7 +22,7 @@ from tallystream.llm.components import connected
 from tallystream.llm.tokens import small_batches
 from tallystream.llm.words import WordHashes, mixed, shingles, split_words
 from tallystream.tables import read_table
-from tallystream.workspace import checkpoint_table
+from tallystream.workspace import checkpoint_table, temporary_table
 
 SMALL_SET = 16
 SMALL_REGION = 32
@@ -66,6 +66,11 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Rec
         yield batch, [np.unique(shingles(hashes.of(split_words(t.as_py())), size)) for t in batch.column(1)]
 
 
+def _content(own: np.ndarray) -> int | None:
+    """A hash of a whole set; None for an empty one."""
+    return int(mixed(np.add.reduce(mixed(own), keepdims=True))[0].astype(np.int64)) if len(own) else None
+
+
 def shingle_sets(docs: DataFrame, *, key: str, text: str, size: int, percent: int) -> DataFrame:
     """(key, n_shingles, content, keys): set size, a hash of the set (NULL when empty), and its slot keys.
 
@@ -76,7 +81,7 @@ def shingle_sets(docs: DataFrame, *, key: str, text: str, size: int, percent: in
         for batch, sets in _sets(batches, size):
             seen, contents, keys = set(), [], []
             for own in sets:
-                content = int(mixed(np.add.reduce(mixed(own), keepdims=True))[0].astype(np.int64)) if len(own) else None
+                content = _content(own)
                 keys.append([] if content in seen or content is None else slot_keys(own, percent).astype(np.int64))
                 contents.append(content)
                 seen.add(content)
@@ -89,12 +94,13 @@ def shingle_sets(docs: DataFrame, *, key: str, text: str, size: int, percent: in
 
 
 def _with_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, size: int) -> DataFrame:
-    """(content, shingles) for the ``wanted`` documents (key, content)."""
+    """(content, shingles) for the ``wanted`` documents (key, content); other texts under the same key are passed over."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, size):
             lists = pa.array([own.astype(np.int64) for own in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["content", "shingles"])
+            same = pa.array([_content(own) == content.as_py() for own, content in zip(sets, batch.column(0), strict=True)], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["content", "shingles"]).filter(same)
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key").select("content", "text")
     return texts.mapInArrow(run, "content long, shingles array<long>")
@@ -168,12 +174,14 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     more than the radius are compared as pairs; large ones are compared in blocks.
     """
     spark = docs.sparkSession
-    rows = checkpoint_table(shingle_sets(docs, key=key, text=text, size=size, percent=percent), spark, "shingle-sets")
+    keyed, remove_keys = temporary_table(shingle_sets(docs, key=key, text=text, size=size, percent=percent), spark, "slot-keys")
+    rows = checkpoint_table(keyed.drop("keys"), spark, "shingle-sets")
     first = rows.where("content IS NOT NULL AND key IS NOT NULL").groupBy("content").agg(F.min("key").alias("key"))
 
-    slots = rows.where("key IS NOT NULL").select(F.explode("keys").alias("slot"), "content").repartition("slot")
+    slots = keyed.where("key IS NOT NULL").select(F.explode("keys").alias("slot"), "content").repartition("slot")
     pivots = slots.groupBy("slot").agg(F.min("content").alias("pivot"), F.max("content").alias("last")).where("pivot != last").drop("last")
     regions = checkpoint_table(slots.join(pivots, "slot").distinct(), spark, "regions")
+    remove_keys()
     members = regions.select("content").distinct().join(first, "content")
     sets = checkpoint_table(_with_sets(docs, members, key=key, text=text, size=size), spark, "region-sets").dropDuplicates(["content"])
 

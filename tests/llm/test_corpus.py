@@ -93,6 +93,13 @@ def test_similar_groups_equal_brute_force(spark, monkeypatch, block, small_regio
     assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in got) == [(i, len(sets[i]), group[i]) for i in range(len(texts))]
 
 
+def test_groups_keep_different_texts_of_one_key_apart(spark):
+    a, b = prose(1, 100), prose(2, 100)
+    rows = [(1, a), (1, b), (2, a + " end"), (3, b + " end"), (4, prose(3, 100))]
+    got = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"], r["component_id"]) for r in got.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_vectors_find_planted_links_and_ignore_unusable_ones(spark):
     r = np.random.default_rng(3)
     base = r.normal(size=(40, 16))
