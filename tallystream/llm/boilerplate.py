@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallystream.llm.shingle_join import similar_groups
 from tallystream.tables import read_table
 from tallystream.workspace import checkpoint_table
 
@@ -19,14 +20,19 @@ def _line(line: Column) -> Column:
 def repeated_lines(pages: DataFrame, *, host: str, text: str, max_share: float = MAX_SHARE, least_pages: int = LEAST_PAGES) -> DataFrame:
     """(host, pages, lines): per host, the hashes of lines on more than ``max_share`` of its pages.
 
-    A line must also be on ``least_pages`` pages. It counts once a page; blank lines don't count. NULL is
-    a host like any other. Counts are combined before the shuffle, so a host with a third of
-    all pages is no burden, and a host's list is short: its pages' mean number of lines,
-    divided by ``max_share``, bounds it.
+    A line must also be on ``least_pages`` pages. Copies and near copies of a page count as one page, both
+    for the line and for the host, so a text is not taken for boilerplate because it was copied.
+    Blank lines don't count. NULL is a host like any other. Counts are combined before the
+    shuffle, so a host with a third of all pages is no burden, and a host's list is short: its
+    pages' mean number of lines, divided by ``max_share``, bounds it.
     """
-    totals = pages.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("pages"))
-    lines = pages.select(F.col(host).alias("host"), F.explode(F.array_distinct(F.split(text, "\n"))).alias("line")).where("trim(line) != ''")
-    counted = lines.groupBy("host", _line(F.col("line")).alias("line")).agg(F.count("*").alias("on_pages")).where(F.col("on_pages") >= least_pages)
+    own = pages.select(F.col(host).alias("host"), F.col(text).alias("text"), F.xxhash64(text).alias("copy"))
+    groups = similar_groups(own, key="copy").select("copy", F.col("component_id").alias("page")).distinct()
+    groups = checkpoint_table(groups, pages.sparkSession, "page-groups")
+    totals = own.join(groups, "copy").select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    lines = own.select("host", "copy", F.explode(F.split("text", "\n")).alias("line")).where("trim(line) != ''")
+    lines = lines.select("host", "copy", _line(F.col("line")).alias("line")).join(groups, "copy").select("host", "page", "line").distinct()
+    counted = lines.groupBy("host", "line").agg(F.count("*").alias("on_pages")).where(F.col("on_pages") >= least_pages)
     often = counted.alias("c").join(totals.alias("t"), F.expr("c.host <=> t.host")).where(F.col("on_pages") > F.col("pages") * max_share)
     return often.groupBy("t.host", "pages").agg(F.collect_set("line").alias("lines"))
 

@@ -94,13 +94,16 @@ def shingle_sets(docs: DataFrame, *, key: str, text: str, size: int, percent: in
 
 
 def _with_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, size: int) -> DataFrame:
-    """(content, shingles) for the ``wanted`` documents (key, content); other texts under the same key are passed over."""
+    """(content, shingles) for the ``wanted`` documents (key, content); other texts under the same key are passed over.
+
+    Equal sets in a batch are returned once.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, size):
-            lists = pa.array([own.astype(np.int64) for own in sets], pa.list_(pa.int64()))
-            same = pa.array([_content(own) == content.as_py() for own, content in zip(sets, batch.column(0), strict=True)], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["content", "shingles"]).filter(same)
+            once = {content: own for own, content in zip(sets, batch.column(0).to_pylist(), strict=True) if _content(own) == content}
+            lists = pa.array([own.astype(np.int64) for own in once.values()], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(once, pa.int64()), lists], ["content", "shingles"])
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key").select("content", "text")
     return texts.mapInArrow(run, "content long, shingles array<long>")

@@ -129,6 +129,15 @@ def test_repeated_lines_go_by_site(spark):
     assert got == {i: t.replace("\nshared on site0\n", "\n") if i % 2 == 0 else t for i, t in enumerate(texts)}
 
 
+def test_copies_of_a_page_count_once(spark):
+    page = [prose(99, 40), prose(98, 40), prose(97, 40)]
+    copies = ["\n".join(page)] * 10 + ["\n".join([page[0], page[1], f"{page[2]} edited {i}"]) for i in range(10)]
+    texts = [*copies, *(f"{prose(i, 30)}\nshared footer" for i in range(20))]
+    rows = spark.createDataFrame([(i, t, "one site") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in boilerplate.drop_repeated_lines(rows).collect()}
+    assert got == {i: t.replace("\nshared footer", "") for i, t in enumerate(texts)}
+
+
 def test_changed_passage_is_found_and_cut(spark):
     shared = prose(7, 70).split()
     changed = [*shared[:30], "changed", *shared[31:]]
