@@ -150,6 +150,14 @@ def test_changed_passage_is_found_and_cut(spark):
     assert cut == {**dict(enumerate(texts)), 2: f"{prose(3, 40)}  {prose(4, 40)}"}
 
 
+def test_passages_with_other_words_between_them_are_both_found(spark):
+    one, two = prose(11, 60), prose(12, 60)
+    texts = [f"{one} {prose(13, 60)} {two}", f"{one} {prose(14, 62)} {two}", f"{one} {prose(15, 60)} {two}"]
+    got = passages.repeated_passages(documents(spark, texts)).collect()
+    found = sorted((r["doc_id"], r["start"], r["end"], r["first_id"], r["first_start"], r["alike"]) for r in got)
+    assert found == [(1, 0, 60, 0, 0, 1.0), (1, 122, 182, 0, 120, 1.0), (2, 0, 60, 0, 0, 1.0), (2, 120, 180, 0, 120, 1.0)]
+
+
 def test_license_wording(spark):
     texts = [None, "", f"{prose(1, 9)}\nReleased under the MIT License.", "Licensed under the\nApache License, Version 2.1.", "My driving licence is lost."]
     got = {r["doc_id"]: r for r in licenses.license_notices(documents(spark, texts)).collect()}
