@@ -158,6 +158,14 @@ def test_passages_with_other_words_between_them_are_both_found(spark):
     assert found == [(1, 0, 60, 0, 0, 1.0), (1, 122, 182, 0, 120, 1.0), (2, 0, 60, 0, 0, 1.0), (2, 120, 180, 0, 120, 1.0)]
 
 
+def test_earlier_owners_of_its_phrases_do_not_hide_a_passage(spark):
+    shared = prose(21, 60).split()
+    halves = [" ".join(shared[:30]), " ".join(shared[30:])]
+    texts = [f"{halves[0]} {prose(22, 50)}", f"{prose(23, 50)} {halves[1]}", *(f"{prose(i, 40)} {' '.join(shared)} {prose(i + 9, 40)}" for i in (24, 25))]
+    (row,) = passages.repeated_passages(documents(spark, texts)).collect()
+    assert (row["doc_id"], row["first_id"], row["start"], row["end"], row["first_start"]) == (3, 2, 40, 100, 40)
+
+
 def test_license_wording(spark):
     texts = [None, "", f"{prose(1, 9)}\nReleased under the MIT License.", "Licensed under the\nApache License, Version 2.1.", "My driving licence is lost."]
     got = {r["doc_id"]: r for r in licenses.license_notices(documents(spark, texts)).collect()}
