@@ -23,6 +23,8 @@ from tallystream.workspace import checkpoint_table
 MOST_PIVOTS = 2048
 NEAREST = 6
 LEAST_SHARED = 3
+SAMPLED_PER_PIVOT = 4
+CLOSE_PIVOTS = 0.9
 
 
 def distinct_vectors(rows: DataFrame, *, key: str, vector: str, label: str) -> DataFrame:
@@ -44,6 +46,19 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
+def spread_pivots(sample: np.ndarray, most: int) -> np.ndarray:
+    """Up to ``most`` rows of a sample of unit vectors, none within a cosine of ``CLOSE_PIVOTS`` of another.
+
+    Each next one is the vector farthest from those taken, so a large group of near copies gives one pivot.
+    Several there would be the nearest of all its members, in an order that only noise decides.
+    """
+    taken, closest = [0], sample @ sample[0]
+    while len(taken) < most and closest.min() < CLOSE_PIVOTS:
+        taken.append(int(closest.argmin()))
+        closest = np.maximum(closest, sample @ sample[taken[-1]])
+    return sample[taken]
+
+
 def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
     """(id, label, nearest): the numbers of each vector's nearest pivots, nearest first."""
 
@@ -62,8 +77,9 @@ def candidates(described: DataFrame, *, least_shared: int = LEAST_SHARED) -> Dat
     """Pairs (a, b) of one label that share at least ``least_shared`` of their nearest pivots."""
     size = len(described.select("nearest").first()[0]) if not described.isEmpty() else 0
     ordered = F.array_sort("nearest")
-    lists = [F.struct(ordered[i].alias("p"), ordered[j].alias("q")) for i, j in combinations(range(size), 2)]
-    if not lists:
+    # With a single pivot, all vectors are in its list.
+    lists = [F.struct(*(ordered[i].alias(f"p{n}") for n, i in enumerate(own))) for own in combinations(range(size), min(2, size))]
+    if not size:
         return described.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     postings = described.select("id", "label", "nearest", F.explode(F.array(*lists)).alias("list"))
     x, y = postings.alias("x"), postings.alias("y")
@@ -98,8 +114,8 @@ def near_duplicates(
     NULL, zero or not finite, and those without a label, link with nothing. A vector of another
     length than the rest is unusable too. Equal vectors are indexed once.
 
-    The pivots are a sample of as many vectors as the square root of their number, at most
-    ``MOST_PIVOTS``; every vector is indexed.
+    There are up to as many pivots as the square root of the number of vectors, at most
+    ``MOST_PIVOTS``, taken far apart from a larger sample; every vector is indexed.
     """
     spark = rows.sparkSession
     vectors = checkpoint_table(distinct_vectors(rows, key=key, vector=vector, label=label), spark, "vectors")
@@ -107,9 +123,9 @@ def near_duplicates(
     vectors = vectors.where(F.size("vector") == (lengths["n"] if lengths else 0))
     total = lengths["count"] if lengths else 0
     n_pivots = min(MOST_PIVOTS, max(32, int(total**0.5)))
-    sample = vectors.select("vector", "id").orderBy(F.xxhash64("id"), "id").limit(n_pivots).collect()
+    sample = vectors.select("vector", "id").orderBy(F.xxhash64("id"), "id").limit(n_pivots * SAMPLED_PER_PIVOT).collect()
     if sample:
-        pivots = _matrix(pa.array([r["vector"] for r in sample]))
+        pivots = spread_pivots(_matrix(pa.array([r["vector"] for r in sample])), n_pivots)
         described = checkpoint_table(nearest_pivots(vectors, pivots, nearest), spark, "nearest-pivots")
         links = checkpoint_table(verified(candidates(described), vectors, least_cosine), spark, "vector-links")
     else:

@@ -113,6 +113,21 @@ def test_vectors_find_planted_links_and_ignore_unusable_ones(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(300, 305))
 
 
+def test_vectors_of_a_large_group_of_near_copies_find_each_other(spark):
+    r = np.random.default_rng(5)
+    v = r.normal(size=(1800, 64))
+    v[:600] = v[0] + r.normal(size=(600, 64)) * 0.12
+    v[600:800] = v[1000:1200] + r.normal(size=(200, 64)) * 0.12
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.98).sum(1) - 1
+    rows = spark.createDataFrame([(i, x.tolist(), 0) for i, x in enumerate(v)], "vec_id long, embedding array<double>, label int")
+    got = {x["vec_id"]: x["n_links"] for x in vectors.near_duplicates(rows).collect()}
+    found = np.array([got[i] for i in range(len(v))])
+    assert (found <= expected).all()
+    assert found[:600].sum() >= 0.99 * expected[:600].sum() > 100_000
+    assert found[600:].sum() >= 0.95 * expected[600:].sum() > 100
+
+
 def test_fingerprint_search_equals_brute_force(spark):
     texts = [prose(0, 300)] + [prose(0, 300).replace(WORDS[i], "x", 1) for i in range(20)] + [prose(i, 50) for i in range(1, 20)]
     prints = fingerprints.fingerprints(documents(spark, [*texts, texts[0]]), ["doc_id"]).cache()
