@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import difflib
 import re
+from bisect import bisect_right
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -61,60 +63,87 @@ class NoticeScanner:
     def __init__(self, notices: list[tuple[str, str]]):
         self.plain = zstandard.ZstdCompressor(level=3)
         self.notices = []
+        self.reach = 0
         for name, notice in notices:
             known = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.notices.append((name, _words(notice), len(notice.split()), zstandard.ZstdCompressor(level=3, dict_data=known)))
+            wanted, split = _words(notice), notice.split()
+            self.notices.append((name, wanted, Counter(wanted), len(split), zstandard.ZstdCompressor(level=3, dict_data=known)))
+            # How far before a cue word the notice may begin, with as many words added as may differ.
+            cue = next((i for i in range(len(split)) if re.search(CUES, " ".join(split[i : i + 2]))), 0)
+            self.reach = max(self.reach, cue + int((1 - LEAST_KEPT) * len(split)) + 1)
 
-    def find(self, text: str) -> dict | None:
-        """The best confirmed notice at the start of ``text``, or None.
+    def _at(self, split: list[str], start: int) -> dict | None:
+        """The best confirmed notice that begins at word ``start``, or None.
 
         Each notice sees as many words as it has itself. Notices are tried in the order of the share
         of compressed size they save; one is confirmed when most of its words are there in order.
         """
-        ranked, split = [], text.split()
-        for i, (_, _, size, compressor) in enumerate(self.notices):
-            block = " ".join(split[:size]).encode()
-            alone = len(self.plain.compress(block))
-            ranked.append(((alone - len(compressor.compress(block))) / alone, -i))
-        for saving, i in sorted(ranked, reverse=True):
+        ranked = []
+        for i, (_, wanted, counts, size, compressor) in enumerate(self.notices):
+            block = " ".join(split[start : start + size])
+            found = _words(block)
+            # Too few words in any order are too few in order.
+            if (counts & Counter(found)).total() >= LEAST_KEPT * len(wanted):
+                alone = len(self.plain.compress(block.encode()))
+                ranked.append(((alone - len(compressor.compress(block.encode()))) / alone, -i, found))
+        for saving, i, found in sorted(ranked, reverse=True):
             if saving < LEAST_SAVING:
                 return None
-            name, wanted, size, _ = self.notices[-i]
-            found = _words(" ".join(split[:size]))
+            name, wanted, _, size, _ = self.notices[-i]
             steps = difflib.SequenceMatcher(None, wanted, found, autojunk=False).get_opcodes()
             kept = sum(b - a for kind, a, b, _, _ in steps if kind == "equal")
             if kept >= LEAST_KEPT * len(wanted):
                 missing = [w for kind, a, b, _, _ in steps if kind != "equal" for w in wanted[a:b]]
                 added = [w for kind, _, _, a, b in steps if kind != "equal" for w in found[a:b]]
-                return {"license": name, "saving": saving, "missing": missing, "added": added}
+                return {"license": name, "saving": saving, "missing": missing, "added": added, "start": start, "end": start + size, "kept": kept}
         return None
 
+    def find(self, text: str) -> list[dict]:
+        """All confirmed notices of a text, in order, each with the line it begins on.
+
+        Every word from which a notice could reach a cue word is tried as its beginning. Of notices that
+        overlap, the one with the most words in place counts, then the one with the fewest differences.
+        """
+        spans = [m.span() for m in re.finditer(r"\S+", text)]
+        split, ends = [text[a:b] for a, b in spans], [b for _, b in spans]
+        starts = set()
+        for cue in re.finditer(CUES, text):
+            at = bisect_right(ends, cue.start())
+            starts.update(range(max(0, at - self.reach), at + 1))
+        hits = [hit for start in sorted(starts) if (hit := self._at(split, start))]
+        hits.sort(key=lambda h: (-h["kept"], len(h["missing"]) + len(h["added"]), h["start"]))
+        taken: list[dict] = []
+        covered: set[int] = set()
+        for hit in hits:
+            own = range(hit["start"], min(hit["end"], len(split)))
+            if covered.isdisjoint(own):
+                covered.update(own)
+                taken.append(hit | {"line": text.count("\n", 0, spans[hit["start"]][0])})
+        return sorted(taken, key=lambda h: h["start"])
+
 
 def license_notices(docs: DataFrame, *, key: str = "doc_id", text: str = "text", notices: list[tuple[str, str]] | None = None) -> DataFrame:
     """One row per notice found: key, line (from 0), license, saving, missing and added words.
 
-    Every line with a word that notices use starts a candidate block. ``missing`` and ``added`` list
-    how the wording differs from the notice; both are empty for an exact one. NULL and empty
-    texts have no rows; repeated rows repeat theirs. Only candidate blocks leave the JVM.
+    A notice may begin anywhere in a line, run on over the following lines, and share its line with others.
+    ``missing`` and ``added`` list how the wording differs from the notice; both are empty for an exact
+    one. NULL and empty texts have no rows; repeated rows repeat theirs. Only texts with a word
+    that notices use leave the JVM.
     """
     notices = NOTICES if notices is None else notices
-    longest = max((len(n.split()) for _, n in notices), default=0)
-    lines = F.split(text, "\n")
-    # A block runs on over the following lines, as notices are often wrapped.
-    found = docs.select(F.col(key).alias("key"), F.posexplode(lines).alias("line", "own"), lines.alias("lines")).where(F.col("own").rlike(CUES))
-    block = F.array_join(F.slice("lines", F.col("line") + 1, F.lit(max(1, longest))), "\n")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = NoticeScanner(notices)
         for batch in batches:
-            hits = [(i, hit) for i, t in enumerate(batch.column(2)) if (hit := scanner.find(t.as_py()))]
-            own = batch.take(pa.array([i for i, _ in hits], pa.int64()))
+            hits = [(i, hit) for i, t in enumerate(batch.column(1)) for hit in scanner.find(t.as_py())]
+            own = batch.column(0).take(pa.array([i for i, _ in hits], pa.int64()))
             words = pa.list_(pa.string())
-            columns = [pa.array([h[n] for _, h in hits], kind) for n, kind in (("license", pa.string()), ("saving", pa.float64()), ("missing", words), ("added", words))]
-            yield pa.RecordBatch.from_arrays([own.column(0), own.column(1), *columns], ["key", "line", "license", "saving", "missing", "added"])
+            kinds = {"line": pa.int32(), "license": pa.string(), "saving": pa.float64(), "missing": words, "added": words}
+            yield pa.RecordBatch.from_arrays([own, *(pa.array([h[n] for _, h in hits], kind) for n, kind in kinds.items())], ["key", *kinds])
 
-    found = found.select("key", "line", block.alias("block"))
-    schema = found.select("key", "line").schema.add("license", "string").add("saving", "double").add("missing", T.ArrayType(T.StringType())).add("added", T.ArrayType(T.StringType()))
+    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(CUES))
+    schema = found.select("key").schema.add("line", "integer").add("license", "string").add("saving", "double")
+    schema = schema.add("missing", T.ArrayType(T.StringType())).add("added", T.ArrayType(T.StringType()))
     return found.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 

@@ -189,6 +189,19 @@ def test_license_wording(spark):
     assert (got[3]["license"], got[3]["missing"], got[3]["added"]) == ("Apache-2.0", ["2.0"], ["2.1"])
 
 
+def test_license_notices_anywhere_in_a_line(spark):
+    apache, mit = "Licensed under the Apache License, Version 2.0.", "Released under the MIT License."
+    texts = [
+        f"Copyright (c) 2024 Jane Doe. {mit}",  # made up for this test, like the other notices here
+        "This file is licensed under the Apache License, Version 2.0.",
+        f"{prose(1, 50)} {mit} {prose(2, 50)}\n{prose(3, 9)} {apache} {mit}",
+        "This Source Code Form is subject to the terms\nof the Mozilla Public License, v. 2.0.",
+    ]
+    got = [(r["doc_id"], r["line"], r["license"], r["missing"], r["added"]) for r in licenses.license_notices(documents(spark, texts)).collect()]
+    expected = [(0, 0, "MIT"), (1, 0, "Apache-2.0"), (2, 0, "MIT"), (2, 1, "Apache-2.0"), (2, 1, "MIT"), (3, 0, "MPL-2.0")]
+    assert sorted(got) == [(*row, [], []) for row in expected]
+
+
 @pytest.mark.parametrize("query", [toxicity.toxicity_scores, quality.quality_scores])
 def test_held_out_accuracy(spark, data_root, query):
     warehouse, label = os.path.join(data_root, "sf0.1"), "toxic" if query is toxicity.toxicity_scores else "quality"
