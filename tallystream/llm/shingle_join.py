@@ -224,8 +224,10 @@ def documents_by_similarity(spark: SparkSession, warehouse: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, warehouse: str) -> DataFrame:
     """One document of each group of near copies: the one with the least id.
 
-    Rows repeating a kept id stay once; rows without an id can't be named in a group and all stay.
+    Different texts under one id are different documents; a repeated row stays once. Rows without an id
+    can't be named in a group and all stay.
     """
-    kept = similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.where("doc_id IS NOT NULL").withColumn("_own", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    kept = similar_groups(named, key="_own").where("_own = component_id").select("_own").distinct()
+    named = named.join(kept, "_own", "left_semi").dropDuplicates(["_own"]).drop("_own")
     return named.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns)

@@ -100,6 +100,14 @@ def test_groups_keep_different_texts_of_one_key_apart(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in got.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
 
 
+def test_one_of_each_group_keeps_every_text_of_a_reused_id(spark):
+    a, b = prose(1, 100), prose(2, 100)
+    rows = [(1, a), (1, b), (1, b), (1, b + " more"), (2, a + " end"), (3, b + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r["doc_id"], r["text"][:400]) for r in shingle_join.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(got) == sorted([(1, a[:400]), (1, b[:400])])
+
+
 def test_vectors_find_planted_links_and_ignore_unusable_ones(spark):
     r = np.random.default_rng(3)
     base = r.normal(size=(40, 16))
