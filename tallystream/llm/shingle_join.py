@@ -74,17 +74,20 @@ def _content(own: np.ndarray) -> int | None:
 def shingle_sets(docs: DataFrame, *, key: str, text: str, size: int, percent: int) -> DataFrame:
     """(key, n_shingles, content, keys): set size, a hash of the set (NULL when empty), and its slot keys.
 
-    A set seen before in the same batch has no keys again, so copies add nothing to the join.
+    A set seen before in the same batch has no keys again, so copies add nothing to the join. Nor has a
+    row without a key, which joins with nothing.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, size):
             seen, contents, keys = set(), [], []
-            for own in sets:
+            for own, named in zip(sets, batch.column(0).is_valid().to_pylist(), strict=True):
                 content = _content(own)
-                keys.append([] if content in seen or content is None else slot_keys(own, percent).astype(np.int64))
+                joins = named and content is not None and content not in seen
+                keys.append(slot_keys(own, percent).astype(np.int64) if joins else [])
                 contents.append(content)
-                seen.add(content)
+                if joins:
+                    seen.add(content)
             counts = pa.array([len(own) for own in sets], pa.int64())
             columns = [batch.column(0), counts, pa.array(contents, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "n_shingles", "content", "keys"])

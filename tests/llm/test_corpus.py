@@ -100,6 +100,13 @@ def test_groups_keep_different_texts_of_one_key_apart(spark):
     assert sorted((r["doc_id"], r["component_id"]) for r in got.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
 
 
+def test_a_copy_without_a_key_does_not_hide_links(spark):
+    text = prose(1, 100)
+    docs = spark.createDataFrame([(None, text), (1, text), (2, text + " end")], "doc_id long, text string").coalesce(1)
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.similar_groups(docs).collect()}
+    assert got == {None: None, 1: 1, 2: 1}
+
+
 def test_one_of_each_group_keeps_every_text_of_a_reused_id(spark):
     a, b = prose(1, 100), prose(2, 100)
     rows = [(1, a), (1, b), (1, b), (1, b + " more"), (2, a + " end"), (3, b + " end")]
