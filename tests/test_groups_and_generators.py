@@ -119,3 +119,8 @@ def test_words_own_draws_by_their_exact_weight(spark, n_words):
     assert len(ranges) == n_words and sum(high - low for low, high, _ in ranges) == DRAWS
     for low, high, word in ranges:
         assert (high - low) / DRAWS == pytest.approx(weights[int(word[1:])] / sum(weights), rel=1e-4)
+
+
+@pytest.mark.parametrize("job", [gen.synthetic_people, gen.synthetic_people_stream, gen.person_producer, gen.people_roundtrip])
+def test_generators_make_as_many_people_as_there_are_messages(spark, sf0001, job):
+    assert job(spark, sf0001).count() == spark.read.parquet(f"{sf0001}/person_messages.parquet").count()
