@@ -73,8 +73,14 @@ class WordTable:
             yield self.ids[spread(self.starts[own], self.lengths[own])]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
-    """Cut batches, so that a task holds the words of few texts at a time."""
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 250, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts of at most ``rows`` rows and, unless one row is larger, about ``size`` bytes."""
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        waiting = [batch.slice(at, rows) for at in range(0, batch.num_rows, rows)][::-1]
+        while waiting:
+            part = waiting.pop()
+            half = part.num_rows // 2
+            if half and part.nbytes > size:
+                waiting += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
