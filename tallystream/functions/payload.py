@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from tallystream.schemas import PERSON, PERSON_FIELDS
 
+JSON_SPACE = " \t\n\r"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -52,25 +54,34 @@ def json_field(text, field: str) -> Column:
 
 
 def is_json_document(text) -> Column:
-    """True when the text parses as one JSON value (single quotes allowed)."""
-    return F.get_json_object(_col(text), "$").isNotNull()
+    """True when the text is one JSON value (single quotes allowed) and nothing after it.
+
+    The text becomes the first of two array elements. The second is a number made from the text itself: it
+    is found in second place only if the first is exactly one valid value that doesn't close the array.
+    """
+    text = _col(text)
+    mark = F.xxhash64(text).cast("string")
+    second = F.get_json_object(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]")), "$[1]")
+    return F.coalesce(second == mark, F.lit(False))
 
 
 def is_json_object(text) -> Column:
     """True when the text is one JSON object (single quotes allowed) and nothing after it."""
-    one = F.json_array_length(F.concat(F.lit("["), _col(text), F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull() & one, F.lit(False))
+    opens = F.substring(F.ltrim(_col(text), F.lit(JSON_SPACE)), 1, 1) == "{"
+    return F.coalesce(opens, F.lit(False)) & is_json_document(text)
 
 
-def json_field_head(text, field: str) -> Column:
+def json_field_head(text, field: str, keys=None) -> Column:
     """The first two characters of a top-level field's first value as JSON (``""`` when the field does not occur).
 
     Meaningful only for text that is a JSON object. ``json_value_kind`` and
-    ``is_empty_string_head`` classify it; computing the head once serves both.
+    ``is_empty_string_head`` classify it; computing the head once serves both. ``keys`` names a column
+    with the object's keys, where there is one, so that they aren't read again.
     """
+    keys = F.json_object_keys(_col(text)) if keys is None else _col(keys)
     # Read from inside an array, a string keeps its quotes; a JSON null is a key without a value.
     value = F.get_json_object(F.concat(F.lit("["), _col(text), F.lit("]")), _path(field).replace("$", "$[*]", 1))
-    return F.when(value.isNotNull(), F.substring(value, 1, 2)).when(F.array_contains(F.json_object_keys(_col(text)), field), "nu").otherwise("")
+    return F.when(value.isNotNull(), F.substring(value, 1, 2)).when(F.array_contains(keys, field), "nu").otherwise("")
 
 
 def json_value_kind(head) -> Column:

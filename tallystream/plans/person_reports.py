@@ -366,19 +366,11 @@ def _reason(value, text, is_object, first, kind):
     )
 
 
-def quarantine_reason():
-    """The first problem of a person message, or NULL for a good one.
-
-    Objects, the common case, are recognised with one parse; only payloads that are not
-    objects are parsed again to tell other JSON from non-JSON.
-    """
-    text = strict_text("value")
-    return _reason(F.col("value"), text, is_json_object(text), json_field(text, "first_name"), json_field_kind(text, "first_name"))
-
-
 def quarantine_messages(df: DataFrame, out: str) -> None:
     """Write good messages to ``out/quarantined=false`` and bad ones with reason and raw payload to ``out/quarantined=true``.
 
+    The number of messages per reason goes to ``out/_counts``, which readers of ``out`` skip.
+
     A first projection parses each payload once (validity, object keys, the two names and
     the first name's type); the reason and the outputs only reference those columns.
     """
@@ -405,11 +397,12 @@ def quarantine_messages(df: DataFrame, out: str) -> None:
         (~good).alias("quarantined"),
     )
     rows.write.partitionBy("quarantined").parquet(out)
+    df.sparkSession.read.parquet(out).groupBy("reason").count().coalesce(1).write.parquet(f"{out}/_counts")
 
 
 def quarantine_counts(spark: SparkSession, out: str) -> DataFrame:
-    """Messages per reason in a quarantine folder (NULL reason = good)."""
-    return spark.read.parquet(out).groupBy("reason").count()
+    """Messages per reason, as reported in ``out/_counts`` (NULL reason = good)."""
+    return spark.read.parquet(f"{out}/_counts")
 
 
 def payload_quarantine(spark: SparkSession, warehouse: str, out: str | None = None) -> DataFrame:
@@ -428,9 +421,10 @@ def payload_field_profile(spark: SparkSession, warehouse: str) -> DataFrame:
     counts payloads with any field outside the five.
     """
     text = strict_text("value")
-    keyed = messages(spark, warehouse).select(text.alias("t")).select("t", F.json_object_keys("t").alias("keys"))
+    objects = messages(spark, warehouse).select(text.alias("t")).select(F.when(is_json_object("t"), F.col("t")).alias("t"))
+    keyed = objects.select("t", F.json_object_keys("t").alias("keys"))
     known = F.array(*[F.lit(f) for f in PERSON_FIELDS])
-    heads = keyed.select("keys", *[json_field_head(F.col("t"), f).alias(f"{f}__head") for f in PERSON_FIELDS])
+    heads = keyed.select("keys", *[json_field_head("t", f, "keys").alias(f"{f}__head") for f in PERSON_FIELDS])
     probes = heads.select(
         "keys",
         *[F.array_contains("keys", f).alias(f"{f}__has") for f in PERSON_FIELDS],

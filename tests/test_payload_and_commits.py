@@ -1,24 +1,40 @@
 """JSON payloads that are almost an object, and group reads whose processing fails."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallystream import workspace
 from tallystream.functions.payload import decode_json, json_field, json_field_kind
 from tallystream.plans.group_reports import group_position_commit
-from tallystream.plans.person_reports import daily_new_people_by_region, messages
+from tallystream.plans.person_reports import daily_new_people_by_region, messages, quarantine_counts, quarantine_messages
 from tallystream.sources.groups import consume_new, latest_commits, process_then_commit, read_ranges, pending_ranges
 from tallystream.tables import read_table
 
 
 def test_text_after_the_object_is_not_json(spark):
     # Made-up payloads: only the first two are one object.
-    texts = ['{"first_name":"A"}', " {'first_name':'A'} ", '{"first_name":"A"} tail', '{"first_name":"A"}{"first_name":"B"}', '[{"first_name":"A"}]', "x", None]
+    one = '{"first_name":"A"}'
+    texts = [one, " {'first_name':'A'} ", f"{one} tail", f"{one}{one}", f"[{one}]", "x", None]
+    texts += [f"{one}] tail", f"{one}, 5] tail", f"{one}}} tail", f"{one},{one}", f"{one},", '{"first_name":"A"', f"[{one}", "", " ", "null"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(json_field("t", "first_name").alias("n"), F.col("t").cast("binary").alias("value"))
-    assert [r["n"] for r in rows.collect()] == ["A", "A"] + [None] * 5
-    assert [r["first_name"] for r in decode_json(rows).collect()] == ["A", "A"] + [None] * 5
-    with pytest.raises(Exception, match="undecodable payload"):
-        decode_json(rows.limit(3), strict=True).collect()
+    assert [r["n"] for r in rows.collect()] == ["A", "A"] + [None] * (len(texts) - 2)
+    assert [r["first_name"] for r in decode_json(rows).collect()] == ["A", "A"] + [None] * (len(texts) - 2)
+    for bad in (texts[2], texts[7], texts[8]):
+        with pytest.raises(Exception, match="undecodable payload"):
+            decode_json(spark.createDataFrame([(bad,)], "t string").select(F.col("t").cast("binary").alias("value")), strict=True).collect()
+
+
+def test_reasons_tell_other_json_from_no_json(spark, tmp_path):
+    # Made-up payloads with the reason each is kept back for.
+    cases = {'{"first_name":"A"}': None, '{"first_name":"A"} tail': "not_json", '{"first_name":"A"}] tail': "not_json", "[1]": "not_object", "5": "not_object", "'a'": "not_object", "5 6": "not_json", "": "not_json"}
+    rows = [(t.encode(), 0, i) for i, t in enumerate(cases)] + [(None, 0, 90), (b"\xff", 0, 91), (b'{"first_name":" "}', 0, 92), (b'{"x":1}', 0, 93)]
+    out = f"{tmp_path}/checked"
+    quarantine_messages(spark.createDataFrame(rows, "value binary, partition int, offset long"), out)
+    got = {r["offset"]: r["reason"] for r in spark.read.parquet(out).collect()}
+    assert got == dict(enumerate(cases.values())) | {90: "null_payload", 91: "not_utf8", 92: "bad_first_name", 93: "missing_first_name"}
+    assert {r["reason"]: r["count"] for r in quarantine_counts(spark, out).collect()} == Counter(got.values())
 
 
 def test_a_failed_step_commits_nothing(spark, sf0001):
