@@ -40,12 +40,12 @@ def pending_ranges(messages: DataFrame, commits: DataFrame, topic: str | None =
     ``end_offset`` is one past the partition's highest offset now. Partitions where a group
     has no commit, or nothing new, have no range. One row per group and partition.
     """
-    positions = latest_commits(commits, topic, groups).select("group_id", "topic", "partition", "committed")
+    positions = latest_commits(commits, topic, groups).select("group_id", "topic", "partition", "committed", "last_commit_at")
     if topic is not None:
         messages = messages.where(F.col("topic") == topic)
     ends = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     return positions.join(ends, ["topic", "partition"]).where(F.col("end_offset") > F.col("committed")).select(
-        "group_id", "topic", "partition", F.col("committed").alias("start_offset"), "end_offset"
+        "group_id", "topic", "partition", F.col("committed").alias("start_offset"), "end_offset", "last_commit_at"
     )
 
 
@@ -65,19 +65,18 @@ def read_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     return m.join(r, cond, "inner").select(F.col("r.group_id").alias("group_id"), *[F.col(f"m.{c}").alias(c) for c in messages.columns])
 
 
-def read_uncommitted(messages: DataFrame, commits: DataFrame, topic: str | None = None, groups: list[str] | None = None) -> DataFrame:
-    """For each group, the messages at or above its position in their partition."""
-    return read_ranges(messages, pending_ranges(messages, commits, topic, groups))
-
-
 def range_commits(ranges: DataFrame, metadata: str | None = None) -> DataFrame:
-    """Commit rows that move each group to the end of its range."""
+    """Commit rows that move each group to the end of its range.
+
+    A commit is dated now, but never before the group's newest one (``last_commit_at``), which may be ahead of
+    this clock: the newest commit counts, and of equal times the one with the larger offset.
+    """
     return ranges.select(
         "group_id",
         "topic",
         "partition",
         F.col("end_offset").alias("committed_offset"),
-        F.current_timestamp().alias("committed_at"),
+        F.greatest(F.current_timestamp(), "last_commit_at").alias("committed_at"),
         F.lit(metadata).cast("string").alias("commit_metadata"),
     )
 
@@ -163,16 +162,18 @@ def read_kafka_backlog(spark: SparkSession, topic, commits: DataFrame, groups: l
     return out
 
 
-def process_then_commit(spark: SparkSession, read: DataFrame, commit_log: str, process=None) -> DataFrame:
+def process_then_commit(spark: SparkSession, read: DataFrame, commits: DataFrame, commit_log: str, process=None) -> DataFrame:
     """Write the messages ``read`` (with ``group_id``), process and write them, then commit past them.
 
     For topics whose end moves while they are read: the new position of a group's partition is the
-    greatest offset written plus one. A failure before the end commits nothing. Returns the
-    processed rows.
+    greatest offset written plus one. ``commits`` are those known so far, besides ``commit_log``. A failure
+    before the end commits nothing. Returns the processed rows.
     """
     written = workspace.checkpoint_table(read, spark, "group-messages")
     result = workspace.checkpoint_table(process(written), spark, "group-results") if process is not None else written
-    ends = written.groupBy("group_id", "topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    of = ["group_id", "topic", "partition"]
+    known = latest_commits(commits_with_log(spark, commits, commit_log)).select(*of, "last_commit_at")
+    ends = written.groupBy(*of).agg((F.max("offset") + 1).alias("end_offset")).join(known, of, "left")
     range_commits(ends, metadata="tallystream").write.mode("append").parquet(commit_log)
     return result
 
@@ -180,4 +181,4 @@ def process_then_commit(spark: SparkSession, read: DataFrame, commit_log: str, p
 def consume_kafka(spark: SparkSession, topic, commits: DataFrame, commit_log: str, groups: list[str] | None = None, process=None) -> DataFrame:
     """``consume_new`` for a Kafka topic: continue at the saved positions and save the new ones after the work is written."""
     backlog = read_kafka_backlog(spark, topic, commits_with_log(spark, commits, commit_log), groups)
-    return process_then_commit(spark, backlog, commit_log, process)
+    return process_then_commit(spark, backlog, commits, commit_log, process)

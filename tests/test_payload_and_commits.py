@@ -68,9 +68,9 @@ def test_moving_topics_commit_what_was_written(spark, sf0001):
     topic, commits = messages(spark, sf0001), read_table(spark, sf0001, "group_commits")
     read = read_ranges(topic, pending_ranges(topic, commits, "people_feed"))
     with pytest.raises(Exception, match="made to fail"):
-        process_then_commit(spark, read, log, lambda d: d.withColumn("x", F.raise_error(F.lit("made to fail"))))
+        process_then_commit(spark, read, commits, log, lambda d: d.withColumn("x", F.raise_error(F.lit("made to fail"))))
     assert not workspace.exists(spark, log)
-    done = process_then_commit(spark, read, log)
+    done = process_then_commit(spark, read, commits, log)
     ends = {(r["group_id"], r["partition"]): r["end"] for r in done.groupBy("group_id", "partition").agg((F.max("offset") + 1).alias("end")).collect()}
     assert ends and ends == {(r["group_id"], r["partition"]): r["committed"] for r in latest_commits(spark.read.parquet(log)).collect()}
 
@@ -84,6 +84,18 @@ def test_groups_continue_at_saved_positions(spark, sf0001):
     assert sorted(tuple(r[c] for c in place) for r in first) == sorted(tuple(r[c] for c in place) for r in again)
 
 
+def test_commits_dated_ahead_of_the_clock(spark):
+    topic = spark.createDataFrame([("t", 0, i) for i in range(4)], "topic string, partition int, offset long")
+    ahead = spark.createDataFrame([("g", "t", 0, 1, "2099-01-01", None)], "g string, t string, p int, o long, at string, m string")
+    commits = ahead.select(*(F.col(c).alias(n) for c, n in zip("gtpo", ("group_id", "topic", "partition", "committed_offset"))), F.to_timestamp("at").alias("committed_at"), F.col("m").alias("commit_metadata"))
+    log, moving = workspace.new_folder(spark, "commit-log"), workspace.new_folder(spark, "commit-log")
+    assert [consume_new(spark, topic, commits, log).count() for _ in range(2)] == [3, 0]
+    more = topic.union(spark.createDataFrame([("t", 0, 4)], topic.schema))
+    assert [r["offset"] for r in consume_new(spark, more, commits, log).collect()] == [4]
+    process_then_commit(spark, read_ranges(topic, pending_ranges(topic, commits)), commits, moving)
+    assert consume_new(spark, topic, commits, moving).count() == 0
+
+
 def test_new_people_per_day_and_region(spark, tmp_path):
     # Made-up people: one moves and returns, one has no region, one repeats in other case.
     rows = [("2026-05-01", "A@x.test", "1 Road\nTown, AB 12345"), ("2026-05-01", " a@X.test ", "1 Road\nTown, AB 12345"), ("2026-05-02", "a@x.test", "2 Road\nTown, CD 12345"),
