@@ -35,7 +35,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tallystream/{label}-{uuid.uuid4().hex}"
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as its own kind of object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -43,20 +44,20 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath))
 
 
 def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the direct sub-folders of ``path`` (empty when it does not exist)."""
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs_and_path(spark, path)
+    fs, hpath = file_system(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
 
 
@@ -78,7 +79,7 @@ def temporary_table(df, spark: SparkSession, label: str):
     """
     path = new_folder(spark, label)
     df.write.parquet(path)
-    fs, folder = _fs_and_path(spark, path)
+    fs, folder = file_system(spark, path)
     return spark.read.parquet(path), lambda: fs.delete(folder, True)
 
 
@@ -97,7 +98,7 @@ def publish_once(spark: SparkSession, write, target: str) -> bool:
     write(attempt)
     if exists(spark, f"{target}/_SUCCESS"):
         return False
-    fs, source = _fs_and_path(spark, attempt)
+    fs, source = file_system(spark, attempt)
     dest = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
     if fs.exists(dest):
         raise RuntimeError(f"{target} exists but is incomplete; it was not written by a finished batch")
