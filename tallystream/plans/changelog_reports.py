@@ -17,7 +17,7 @@ from tallystream.operators.changelog import changelog_text, compact
 from tallystream.operators.ranking import leaderboard, top_k
 from tallystream.operators.scan import previous_value
 from tallystream.sources.topic import read_topic_stream
-from tallystream.streaming.upsert import read_current, upsert_changelog
+from tallystream.streaming.upsert import changelog_changes, current_values, read_current
 from tallystream.tables import COUNT_CHANGELOG, read_table, table_path
 from tallystream.topics import DirectoryTopic
 
@@ -147,8 +147,9 @@ def changelog_upsert_table(spark: SparkSession, warehouse: str, table: str | Non
     table = table or workspace.new_folder(spark, "current-counts")
     checkpoint = checkpoint or workspace.new_folder(spark, "current-counts-checkpoint")
     stream = read_topic_stream(spark, DirectoryTopic(table_path(warehouse, COUNT_CHANGELOG)))
-    upsert_changelog(spark, stream, table, checkpoint, drain=True).awaitTermination()
-    return read_current(spark, table)
+    current = current_values(spark, table)
+    current.follow(changelog_changes(stream), checkpoint, drain=True).awaitTermination()
+    return read_current(current)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results

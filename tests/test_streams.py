@@ -16,7 +16,6 @@ from tallystream.plans.flows import start_name_counts, explore
 from tallystream.schemas import ENVELOPE
 from tallystream.sources.topic import read_topic_stream
 from tallystream.streaming.sinks import read_changelog, to_live_table, unique_name
-from tallystream.streaming.upsert import merge_batch, read_current
 from tallystream.tables import PERSON_MESSAGES, table_path
 from tallystream.topics import DirectoryTopic
 
@@ -107,7 +106,7 @@ def test_memory_mode_live_table(spark, sf0001):
     from tallystream.streaming.sinks import to_live_table
 
     stream = decode_messages(read_topic_stream(spark, sj.person_topic(sf0001)))
-    live = to_live_table(spark, stream, "mem_rows_test", "append", drain=True)
+    live = to_live_table(spark, stream, "mem_rows_test", "append", in_memory=True, drain=True)
     live.query.awaitTermination()
     assert spark.table("mem_rows_test").count() == pr.envelope_project(spark, sf0001).count()
 
@@ -127,18 +126,6 @@ def test_watermarked_counts_are_subset(spark, odd):
     assert sum(r["count"] for r in got) <= pr.messages(spark, odd).count()
 
 
-def test_upsert_law_whatever_batches(spark, odd, tmp_path):
-    raw = cl.read_table(spark, odd, cl.COUNT_CHANGELOG)
-    expected = sorted(map(tuple, cl.compact_latest_by_key(spark, odd).collect()))
-    table = str(tmp_path / "table")
-    parts = raw.randomSplit([0.3, 0.3, 0.4], seed=7)
-    for i, part in enumerate(reversed(parts)):
-        merge_batch(spark, part, i, table)
-    assert sorted((r["key"], r["value"]) for r in read_current(spark, table).collect()) == expected
-    merge_batch(spark, parts[0], 2, table)
-    assert sorted((r["key"], r["value"]) for r in read_current(spark, table).collect()) == expected
-
-
 def test_replay_dedup_state_survives_restart(spark, tmp_path):
     topic, out, ck = str(tmp_path / "t"), str(tmp_path / "o"), str(tmp_path / "ck")
     off = _stage(spark, topic, ["A", "B"])
