@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 # exponent, or the special values NaN and (signed) Inf / Infinity in any case.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 SPECIAL_PATTERN = r"(?i)^([+-]?(inf|infinity)|nan)$"
-EDGE_SPACE_PATTERN = r"^\s+|\s+$"
+EDGE_SPACE_PATTERN = r"(?U)^\s+|\s+$"
 
 
 def trimmed(c) -> Column:
-    """The text without leading and trailing white space (spaces, tabs, line breaks)."""
+    """The text without leading and trailing white space, no-break and other Unicode spaces included."""
     c = F.col(c) if isinstance(c, str) else c
     return F.regexp_replace(c, EDGE_SPACE_PATTERN, "")
 

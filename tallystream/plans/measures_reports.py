@@ -51,24 +51,54 @@ def order_by_period(spark: SparkSession, warehouse: str) -> DataFrame:
     return sort_by(m, ["period", "series_reference", "data_value"])
 
 
-def employment_growth_report(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Total of each industry's measures per period beside the total of the same series a year earlier.
+def _series_cells(spark: SparkSession, warehouse: str, **labels: str) -> DataFrame:
+    """Cells with a series, a valid period and a finite value: series, ``labels``, period, value, revised.
 
-    A series' figure for a period is its greatest revised value, or its greatest value when none is
-    revised. Only series with a figure in both years count, so the ratio compares like with like.
+    ``labels`` maps names to further columns. A period that lost its trailing zero (``2021.1``) is October.
     """
-    labels = ["measure", "industry", "adjustment", "units", "magnitude"]
     m, period = lowercase_columns(measures(spark, warehouse)), trimmed("period")
     rows = m.select(
         trimmed("series_reference").alias("series"),
-        *[F.col(c).alias(name) for c, name in zip(["series_title_1", "series_title_2", "series_title_3", "units", "magnitude"], labels, strict=True)],
+        *[F.col(c).alias(name) for name, c in labels.items()],
         F.when(period.rlike(r"^[0-9]{4}\.1$"), F.concat(period, F.lit("0"))).otherwise(period).alias("period"),
         as_number("data_value").alias("value"),
         (F.col("status") == "R").alias("revised"),
     )
-    rows = rows.where(F.col("series").isNotNull() & F.col("period").rlike(PERIOD_PATTERN) & ~F.isnan("value") & (F.abs("value") < float("inf")))
-    figure = F.coalesce(F.max(F.when(F.col("revised"), F.col("value"))), F.max("value"))
-    figures = rows.groupBy("series", *labels, "period").agg(figure.alias("figure"))
+    return rows.where(F.col("series").isNotNull() & F.col("period").rlike(PERIOD_PATTERN) & ~F.isnan("value") & (F.abs("value") < float("inf")))
+
+
+def _figure():
+    """The greatest revised value, or the greatest value when none is revised."""
+    return F.coalesce(F.max(F.when(F.col("revised"), F.col("value"))), F.max("value"))
+
+
+def measures_plausibility_check(spark: SparkSession, warehouse: str, reach: int = 3, tolerance: float = 0.5) -> DataFrame:
+    """Every series' figures beside what their neighbours suggest, with the improbable ones marked.
+
+    A figure is expected to be the median of the ``reach`` figures before and after it in its series,
+    and is suspect when it is off by more than ``tolerance`` times that. A single wrong
+    figure moves its neighbours' medians little, so they are not blamed for it.
+    """
+    figures = _series_cells(spark, warehouse).groupBy("series", "period").agg(_figure().alias("value"))
+    series = Window.partitionBy("series").orderBy("period")
+    near = F.array_sort(F.concat(*(F.collect_list("value").over(series.rowsBetween(a, b)) for a, b in ((-reach, -1), (1, reach)))))
+    n = F.size("near")
+    low, high = (F.get("near", F.floor(i / 2).cast("int")) for i in (n - 1, n))
+    middle = F.when(n > 0, low / 2 + high / 2)
+    judged = figures.withColumn("near", near).withColumn("expected", middle)
+    off = F.abs(F.col("value") - F.col("expected")) > tolerance * F.abs("expected")
+    return judged.select(F.col("series").alias("series_reference"), "period", "value", "expected", F.coalesce(off, F.lit(False)).alias("suspect"))
+
+
+def employment_growth_report(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Total of each industry's measures per period beside the total of the same series a year earlier.
+
+    A series' figure for a period is its greatest revised value, or its greatest value when none is
+    revised. Only series with a figure in both years count, so the ratio compares like with like.
+    """
+    titles = {"measure": "series_title_1", "industry": "series_title_2", "adjustment": "series_title_3", "units": "units", "magnitude": "magnitude"}
+    labels = list(titles)
+    figures = _series_cells(spark, warehouse, **titles).groupBy("series", *labels, "period").agg(_figure().alias("figure"))
     figures = figures.withColumns({"year": F.substring("period", 1, 4).cast("int"), "month": F.substring("period", 6, 2)})
     by_month = Window.partitionBy("series", *labels, "month").orderBy("year")
     pairs = figures.withColumns({"previous": F.lag("figure").over(by_month), "previous_year": F.lag("year").over(by_month)})
@@ -316,3 +346,18 @@ FROM figures a JOIN figures b ON a.series = b.series AND a.measure IS NOT DISTIN
   AND right(a.period, 2) = right(b.period, 2) AND left(a.period, 4)::INT = left(b.period, 4)::INT + 1
 GROUP BY ALL
 """
+
+IMPROBABLE_FIGURES_SQL = f"""
+WITH cells AS (
+  SELECT trim(Series_reference) AS series, regexp_replace(trim(Period), '^([0-9]{{4}}\\.1)$', '\\10') AS period, STATUS AS status, {_NUMBER} AS value
+  FROM employment_measures
+), figures AS (
+  SELECT series, period, coalesce(max(value) FILTER (status = 'R'), max(value)) AS value
+  FROM cells WHERE series IS NOT NULL AND regexp_full_match(period, '[0-9]{{4}}\\.(0[1-9]|1[0-2])') AND isfinite(value) GROUP BY ALL
+), placed AS (SELECT *, row_number() OVER (PARTITION BY series ORDER BY period) AS n FROM figures),
+judged AS (
+  SELECT a.series, a.period, a.value, median(b.value) AS expected
+  FROM placed a LEFT JOIN placed b ON a.series = b.series AND a.n <> b.n AND abs(a.n - b.n) <= 3 GROUP BY ALL
+)
+SELECT series AS series_reference, period, value, expected, coalesce(abs(value - expected) > abs(expected) / 2, false) AS suspect FROM judged
+"""

@@ -7,16 +7,21 @@ without end or drain what there is, and the result depends neither on the batche
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystream import workspace
 from tallystream.functions.numbers import trimmed
-from tallystream.functions.payload import decode_json
+from tallystream.functions.payload import decode_json, encode_json, is_json_object, strict_text
 from tallystream.operators.scan import previous_value
 from tallystream.plans.stream_jobs import person_topic
-from tallystream.sources.topic import read_topic_stream
+from tallystream.sources.topic import read_topic, read_topic_stream
+from tallystream.schemas import ENVELOPE, PERSON_FIELDS
 from tallystream.streaming.upsert import KeyedTable
+from tallystream.topics import DirectoryTopic
 
 BLOCK_MICROS = 30 * 86_400_000_000
 DETAILS = ("first_name", "last_name", "phone_number", "address")
@@ -66,3 +71,39 @@ def person_directory(spark: SparkSession, warehouse: str, path: str | None = Non
 def person_history(spark: SparkSession, warehouse: str, path: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Every version of everyone's details, with the time from which and until which it held."""
     return versions(_kept(spark, warehouse, history_table(spark, path or workspace.new_folder(spark, "history")), checkpoint))
+
+
+def keyed_digest(text: Column, secret: str) -> Column:
+    """HMAC-SHA256 of a text in hexadecimal digits: without the secret it can't be computed, nor guessed values be tried."""
+    key = secret.encode()
+    key = (hashlib.sha256(key).digest() if len(key) > 64 else key).ljust(64, b"\0")
+    inner, outer = (F.lit(bytes(b ^ pad for b in key)) for pad in (0x36, 0x5C))
+    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, text.cast("binary")), 256))), 256)
+
+
+def without_personal_data(messages: DataFrame, secret: str, name: str) -> DataFrame:
+    """The messages as envelope rows of topic ``name``, with a stand-in for every personal value.
+
+    Within a field, equal values have equal stand-ins, so counts and joins give the same results; e-mail
+    addresses are compared as the directory does. A missing or null field stays null. Whatever may hold personal
+    text otherwise is left out: undecodable payloads, unknown fields and message keys. Repeated rows count once.
+    """
+    place = ["partition", "offset", "timestamp", "timestampType"]
+    text = strict_text("value")
+    people = decode_json(messages.where(is_json_object(text)), keep=place).withColumn("email", F.lower(trimmed("email")))
+    # The field's name is part of the text, so the same word in two fields can't be recognised.
+    people = people.select(*place, *(keyed_digest(F.concat(F.lit(f"{f}:"), f), secret).alias(f) for f in PERSON_FIELDS))
+    rows = encode_json(people, PERSON_FIELDS, out="value", keep=place).dropDuplicates(["partition", "offset"])
+    rows = rows.withColumns({"key": F.lit(None), "value": F.col("value").cast("binary"), "topic": F.lit(name)})
+    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields))
+
+
+def pseudonymous_people_feed(spark: SparkSession, warehouse: str, secret: str | None = None, path: str | None = None) -> DataFrame:
+    """Publish the person topic without personal data to a topic of its own, and return that topic decoded.
+
+    Pass the same ``secret`` to get the same stand-ins as in another run. By default it is new and known to no one.
+    """
+    topic = DirectoryTopic(path or workspace.new_folder(spark, "people-feed-pseudonymous"))
+    messages = read_topic(spark, person_topic(warehouse))
+    without_personal_data(messages, secret or secrets.token_hex(32), topic.name).write.parquet(topic.path)
+    return decode_json(read_topic(spark, topic), keep=["partition", "offset", "timestamp"])

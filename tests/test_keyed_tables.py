@@ -1,6 +1,7 @@
 """Tables kept by streams: any batches and order of arrival, restarts, untouched buckets, and people's histories."""
 
 import datetime as dt
+import hmac
 import json
 import random
 
@@ -87,3 +88,22 @@ def test_directory_of_odd_messages(spark, odd):
     rows = people.person_directory(spark, odd).collect()
     assert rows and len({r["email"] for r in rows}) == len(rows)
     assert sum(r["valid_to"] is None for r in people.person_history(spark, odd).collect()) == len(rows)
+
+
+def test_feed_without_personal_data(spark, tmp_path):
+    rows = made_up_messages()
+    spark.createDataFrame(rows, ENVELOPE).write.parquet(str(tmp_path / "person_messages.parquet"))
+    feeds = [people.pseudonymous_people_feed(spark, str(tmp_path), secret, str(tmp_path / f"feed{i}")) for i, secret in enumerate(("one", "one", "x" * 99))]
+    first, again, other = ({(r["partition"], r["offset"]): r for r in feed.collect()} for feed in feeds)
+    known = {(r[3], r[4]): json.loads(r[1]) for r in rows if ref.is_object(r[1])}
+    assert first == again and set(first) == set(other) == set(known)
+    for field in ("first_name", "last_name", "email", "address"):
+        values = [(v.strip().lower() if field == "email" and v else v) for v in (known[place].get(field) for place in first)]
+        for feed in (first, other):
+            pairs = {(v, feed[place][field]) for v, place in zip(values, first, strict=True)}
+            assert len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+            assert all((a is None) == (b is None) for a, b in pairs)
+        assert not {first[p][field] for p in first} & {other[p][field] for p in first} - {None}
+    digest = hmac.new(b"one", b"first_name:Ann", "sha256").hexdigest()
+    assert digest in {r["first_name"] for r in first.values()}
+    assert spark.read.parquet(str(tmp_path / "feed0")).where("key IS NOT NULL").count() == 0
