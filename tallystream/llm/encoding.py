@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallystream.llm.tokens import WordTable, default_tokenizer, small_batches
+from tallystream.llm.tokens import default_tokenizer, small_batches, word_table
 from tallystream.tables import read_table
 
 
 def encoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
     """Turn batches of (key, text) into (key, ids)."""
-    table = WordTable(tokenizer_file)
-    for batch in small_batches(batches):
+    table = word_table(tokenizer_file)
+    for batch in small_batches(batches, 1000):
         ids = pa.array([x.astype("<u4").tobytes() for x in table.encode(batch.column(1))], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["key", "ids"])
 
@@ -28,7 +28,7 @@ def encode(docs: DataFrame, tokenizer_file: str, *, key: str = "doc_id", text: s
 
     ``ids`` holds them as little-endian unsigned 32-bit integers, one after the other. A NULL or empty
     text has no ids. Rows are independent: repeated rows and NULL keys stay. Words are encoded
-    once per task and joined back by position, so no text is shuffled.
+    through a table of distinct ones and joined back by position, so no text is shuffled.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, ids binary"
@@ -44,7 +44,7 @@ def pieces_by_id(tokenizer_file: str) -> pa.Array:
 def decoded_batches(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
     """Turn batches of (key, ids) into (key, ids, decoded)."""
     pieces = pieces_by_id(tokenizer_file)
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, 1000):
         own = [np.frombuffer(x.as_py() or b"", "<u4") for x in batch.column(1)]
         found = pc.take(pieces, pa.array(np.concatenate([*own, np.zeros(0, np.uint32)])))
         lists = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, own)]), found)

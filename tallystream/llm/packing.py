@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.tokens import WordTable, default_tokenizer, small_batches
+from tallystream.llm.tokens import default_tokenizer, small_batches, word_table
 from tallystream.operators.scan import running_count
 from tallystream.tables import read_table
 from tallystream.workspace import checkpoint_table
@@ -31,8 +31,8 @@ def token_pieces(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(tokenizer_file)
-        for batch in small_batches(batches):
+        table = word_table(tokenizer_file)
+        for batch in small_batches(batches, 1000):
             rows = []
             for row, ids in enumerate(table.encode(batch.column(1))):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
