@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 500_000
 ENCODED_AT_ONCE = 5_000
 
 
@@ -143,7 +143,7 @@ class WordTable:
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         words = split.flatten().dictionary_encode()
-        rows = self._rows_of(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        rows = self._rows_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         for a, b in zip(bounds, bounds[1:], strict=False):
             own = rows[a:b]
