@@ -168,6 +168,24 @@ def test_copies_of_a_page_count_once(spark):
     assert got == {i: t.replace("\nshared footer", "") for i, t in enumerate(texts)}
 
 
+def test_a_site_of_mostly_boilerplate_loses_it(spark):
+    frame = [prose(i, 30) for i in (71, 72, 73)]
+    texts = ["\n".join([*frame, prose(i, 35)]) for i in range(100, 130)] + ["\n".join([*frame, prose(99, 35)])] * 9
+    rows = spark.createDataFrame([(i, t, None, "x") for i, t in enumerate(texts)], "doc_id long, text string, source string, host string")
+    got = boilerplate.drop_repeated_lines(rows, dropped="n")
+    assert {r["doc_id"]: (r["text"], r["n"]) for r in got.collect()} == {i: (t.rsplit("\n", 1)[1], 3) for i, t in enumerate(texts)}
+    plan = got._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
+
+
+def test_two_groups_of_copies_on_one_site(spark):
+    # Without the first group's copies, the second is over a tenth of the site.
+    page = {s: [prose(s, 30), prose(s + 1, 30), prose(s + 2, 30)] for s in (300, 400)}
+    texts = [f"{page[s][0]}\n{page[s][1]} edit {i}\n{page[s][2]}" for s, n in ((300, 60), (400, 9)) for i in range(n)] + [prose(i, 30) for i in range(31)]
+    rows = spark.createDataFrame([(i, t, "one site") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in boilerplate.drop_repeated_lines(rows).collect()} == dict(enumerate(texts))
+
+
 def test_changed_passage_is_found_and_cut(spark):
     shared = prose(7, 70).split()
     changed = [*shared[:30], "changed", *shared[31:]]
