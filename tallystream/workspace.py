@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from tallystream.streaming.runner import session_setting
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for this session's scratch data.
@@ -81,14 +83,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _write_scratch(df, spark: SparkSession, label: str) -> str:
+    """Write ``df`` to a new folder. Its shuffle files go as soon as the table is written, as nothing reads them again."""
+    path = new_folder(spark, label)
+    with session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path)
+    return path
+
+
 def checkpoint_table(df, spark: SparkSession, label: str):
     """Write ``df`` to a new scratch folder and read it back, cutting its lineage.
 
     Unlike an in-memory cache, the written table survives the loss of executors.
     """
-    path = new_folder(spark, label)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(_write_scratch(df, spark, label))
 
 
 def temporary_table(df, spark: SparkSession, label: str):
@@ -97,8 +105,7 @@ def temporary_table(df, spark: SparkSession, label: str):
     ``remove()`` deletes the folder written here. Call it once nothing reads the table any more, also
     not to recompute a lost part.
     """
-    path = new_folder(spark, label)
-    df.write.parquet(path)
+    path = _write_scratch(df, spark, label)
     fs, folder = file_system(spark, path)
     return spark.read.parquet(path), lambda: fs.delete(folder, True)
 
