@@ -184,12 +184,17 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     rows = checkpoint_table(keyed.drop("keys"), spark, "shingle-sets")
     first = rows.where("content IS NOT NULL AND key IS NOT NULL").groupBy("content").agg(F.min("key").alias("key"))
 
-    slots = keyed.where("key IS NOT NULL").select(F.explode("keys").alias("slot"), "content").repartition("slot")
+    slots = keyed.where("key IS NOT NULL").select(F.explode("keys").alias("slot"), "content")
     pivots = slots.groupBy("slot").agg(F.min("content").alias("pivot"), F.max("content").alias("last")).where("pivot != last").drop("last")
-    regions = checkpoint_table(slots.join(pivots, "slot").distinct(), spark, "regions")
+    # Written first, the pivots are a plain table, and Spark can split a slot that very many texts have in the join.
+    pivots = checkpoint_table(pivots, spark, "pivots")
+    met, remove_met = temporary_table(slots.join(pivots, "slot"), spark, "slot-members")
     remove_keys()
+    regions = checkpoint_table(met.distinct(), spark, "regions")
+    remove_met()
     members = regions.select("content").distinct().join(first, "content")
-    sets = checkpoint_table(_with_sets(docs, members, key=key, text=text, size=size), spark, "region-sets").dropDuplicates(["content"])
+    sets = _with_sets(docs, members, key=key, text=text, size=size).dropDuplicates(["content"])
+    sets, remove_sets = temporary_table(sets, spark, "region-sets")
 
     to_pivot = regions.where("content != pivot").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
     to_pivot = checkpoint_table(_compared(to_pivot, sets), spark, "pivot-distances")
@@ -210,6 +215,7 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     more = _compared(rest, sets).where(_alike(percent)).select("a", "b")
     large = _links_in_blocks(open_regions.where(F.col("members") > SMALL_REGION), sets, percent)
     found = connected(links.union(more).union(large), "a", "b")
+    remove_sets()
 
     groups = first.join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
     least = groups.groupBy("component").agg(F.min("key").alias("component_id"))
