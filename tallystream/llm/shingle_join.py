@@ -97,7 +97,7 @@ def shingle_sets(docs: DataFrame, *, key: str, text: str, size: int, percent: in
 
 
 def _with_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, size: int) -> DataFrame:
-    """(content, shingles) for the ``wanted`` documents (key, content); other texts under the same key are passed over.
+    """(content, shingles, n) for the ``wanted`` documents (key, content); other texts under the same key are passed over.
 
     Equal sets in a batch are returned once.
     """
@@ -106,10 +106,11 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, size:
         for batch, sets in _sets(batches, size):
             once = {content: own for own, content in zip(sets, batch.column(0).to_pylist(), strict=True) if _content(own) == content}
             lists = pa.array([own.astype(np.int64) for own in once.values()], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(once, pa.int64()), lists], ["content", "shingles"])
+            sizes = pa.array(map(len, once.values()), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(once, pa.int64()), lists, sizes], ["content", "shingles", "n"])
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key").select("content", "text")
-    return texts.mapInArrow(run, "content long, shingles array<long>")
+    return texts.mapInArrow(run, "content long, shingles array<long>, n int")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -125,6 +126,11 @@ def _alike(percent: int) -> Column:
     return F.col("shared") * 100 >= F.col("either") * percent
 
 
+def _like_sizes(a: str, b: str, percent: int) -> Column:
+    """Sets whose sizes differ too much can't be alike."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+
+
 def _links_in_blocks(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect each region's alike members, for regions of any size.
 
@@ -175,7 +181,7 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     and blank texts link with nothing. Rows repeating a key are copies; a NULL key gives a
     NULL component. Copies are joined once, by the hash of their set.
 
-    Each region compares its members with its pivot. Regions left in several components are joined
+    Each region compares its members with its pivot, unless their sizes rule a link out. Regions left in several components are joined
     again: in small ones, members of different components whose distances to the pivot differ by no
     more than the radius are compared as pairs; large ones are compared in blocks.
     """
@@ -196,11 +202,13 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     sets = _with_sets(docs, members, key=key, text=text, size=size).dropDuplicates(["content"])
     sets, remove_sets = temporary_table(sets, spark, "region-sets")
 
+    sizes = checkpoint_table(sets.select("content", "n"), spark, "set-sizes")
     to_pivot = regions.where("content != pivot").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
+    to_pivot = to_pivot.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(_like_sizes("n_a", "n_b", percent)).select("a", "b")
     to_pivot = checkpoint_table(_compared(to_pivot, sets), spark, "pivot-distances")
     links = to_pivot.where(_alike(percent)).select("a", "b")
     away = to_pivot.select(F.col("a").alias("content"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("either")).alias("away"))
-    regions = regions.join(away, ["content", "pivot"], "left").withColumn("away", F.coalesce("away", F.lit(0.0)))
+    regions = regions.join(away, ["content", "pivot"], "left").withColumn("away", F.when(F.col("content") == F.col("pivot"), 0.0).otherwise(F.col("away")))
     found = connected(links, "a", "b").withColumnRenamed("node", "content")
     placed = regions.join(found, "content", "left").withColumn("component", F.coalesce("component", "content"))
     facts = placed.groupBy("slot").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"), F.bit_xor(F.xxhash64("content")).alias("who"))
@@ -208,12 +216,16 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     once = facts.where("low != high").groupBy("members", "who").agg(F.min("slot").alias("slot")).drop("who")
     open_regions = checkpoint_table(placed.join(once, "slot"), spark, "open-regions")
 
-    small = open_regions.where(F.col("members") <= SMALL_REGION)
+    small = open_regions.where(F.col("members") <= SMALL_REGION).join(sizes, "content")
     x, y = small.alias("x"), small.alias("y")
-    near = (F.col("x.component") < F.col("y.component")) & (F.abs(F.col("x.away") - F.col("y.away")) <= 1 - percent / 100 + 1e-9)
+    near = (F.col("x.component") < F.col("y.component")) & _like_sizes("x.n", "y.n", percent)
+    # A member whose size is unlike the pivot's has no distance.
+    near = near & F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     rest = x.join(y, (F.col("x.slot") == F.col("y.slot")) & near).select(F.col("x.content").alias("a"), F.col("y.content").alias("b")).distinct()
-    more = _compared(rest, sets).where(_alike(percent)).select("a", "b")
+    # Written one after the other, so that the sets are shuffled for one at a time.
+    more = checkpoint_table(_compared(rest, sets).where(_alike(percent)).select("a", "b"), spark, "links-in-small-regions")
     large = _links_in_blocks(open_regions.where(F.col("members") > SMALL_REGION), sets, percent)
+    large = checkpoint_table(large, spark, "links-in-large-regions")
     found = connected(links.union(more).union(large), "a", "b")
     remove_sets()
 
