@@ -11,6 +11,7 @@ With one slot more than a pair within the radius can differ in, no such pair is
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from tallystream.workspace import checkpoint_table, temporary_table
 SMALL_SET = 16
 SMALL_REGION = 32
 BLOCK = 1000
+SKETCH = 16
 
 
 def slot_keys(sets: np.ndarray, percent: int) -> np.ndarray:
@@ -96,10 +98,17 @@ def shingle_sets(docs: DataFrame, *, key: str, text: str, size: int, percent: in
     return rows.mapInArrow(run, f"key {rows.schema['key'].dataType.simpleString()}, n_shingles long, content long, keys array<long>")
 
 
+def _parts_seen(own: np.ndarray) -> np.ndarray:
+    bits = np.zeros(64 * SKETCH, np.uint8)
+    bits[own % np.uint64(64 * SKETCH)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _with_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, size: int) -> DataFrame:
-    """(content, shingles, n) for the ``wanted`` documents (key, content); other texts under the same key are passed over.
+    """(content, shingles, n, seen) for the ``wanted`` documents (key, content); other texts under the same key are passed over.
 
-    Equal sets in a batch are returned once.
+    ``n`` is the size of the set, ``seen`` tells which of ``64 * SKETCH`` equal parts of the hashes occur in it, one
+    bit for each. Equal sets in a batch are returned once.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,10 +116,11 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, size:
             once = {content: own for own, content in zip(sets, batch.column(0).to_pylist(), strict=True) if _content(own) == content}
             lists = pa.array([own.astype(np.int64) for own in once.values()], pa.list_(pa.int64()))
             sizes = pa.array(map(len, once.values()), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(once, pa.int64()), lists, sizes], ["content", "shingles", "n"])
+            seen = pa.array([_parts_seen(own) for own in once.values()], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(once, pa.int64()), lists, sizes, seen], ["content", "shingles", "n", "seen"])
 
     texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(wanted, "key").select("content", "text")
-    return texts.mapInArrow(run, "content long, shingles array<long>, n int")
+    return texts.mapInArrow(run, "content long, shingles array<long>, n int, seen array<long>")
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -126,9 +136,18 @@ def _alike(percent: int) -> Column:
     return F.col("shared") * 100 >= F.col("either") * percent
 
 
-def _like_sizes(a: str, b: str, percent: int) -> Column:
-    """Sets whose sizes differ too much can't be alike."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+def _may_be_alike(a: str, b: str, percent: int) -> Column:
+    """False for sets that can't be alike, judged by columns ``n`` and ``seen`` of ``a`` and ``b``.
+
+    Each part of the hashes that occurs in one set alone stands for a shingle that isn't shared.
+    """
+
+    def shared_at_most(own: str, other: str) -> Column:
+        alone = [F.bit_count(F.col(f"{own}.seen")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}.seen")[i]))) for i in range(SKETCH)]
+        return F.col(f"{own}.n") - reduce(Column.__add__, alone)
+
+    most = F.least(shared_at_most(a, b), shared_at_most(b, a))
+    return most * 100 >= (F.col(f"{a}.n") + F.col(f"{b}.n") - most) * percent
 
 
 def _links_in_blocks(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -181,7 +200,7 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     and blank texts link with nothing. Rows repeating a key are copies; a NULL key gives a
     NULL component. Copies are joined once, by the hash of their set.
 
-    Each region compares its members with its pivot, unless their sizes rule a link out. Regions left in several components are joined
+    Each region compares its members with its pivot, unless their sketches rule a link out. Regions left in several components are joined
     again: in small ones, members of different components whose distances to the pivot differ by no
     more than the radius are compared as pairs; large ones are compared in blocks.
     """
@@ -202,9 +221,10 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     sets = _with_sets(docs, members, key=key, text=text, size=size).dropDuplicates(["content"])
     sets, remove_sets = temporary_table(sets, spark, "region-sets")
 
-    sizes = checkpoint_table(sets.select("content", "n"), spark, "set-sizes")
+    sketches = checkpoint_table(sets.select("content", "n", "seen"), spark, "set-sketches")
     to_pivot = regions.where("content != pivot").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
-    to_pivot = to_pivot.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b").where(_like_sizes("n_a", "n_b", percent)).select("a", "b")
+    x, y = sketches.alias("x"), sketches.alias("y")
+    to_pivot = to_pivot.join(x, F.col("a") == F.col("x.content")).join(y, F.col("b") == F.col("y.content")).where(_may_be_alike("x", "y", percent)).select("a", "b")
     to_pivot = checkpoint_table(_compared(to_pivot, sets), spark, "pivot-distances")
     links = to_pivot.where(_alike(percent)).select("a", "b")
     away = to_pivot.select(F.col("a").alias("content"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("either")).alias("away"))
@@ -216,10 +236,10 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     once = facts.where("low != high").groupBy("members", "who").agg(F.min("slot").alias("slot")).drop("who")
     open_regions = checkpoint_table(placed.join(once, "slot"), spark, "open-regions")
 
-    small = open_regions.where(F.col("members") <= SMALL_REGION).join(sizes, "content")
+    small = open_regions.where(F.col("members") <= SMALL_REGION).join(sketches, "content")
     x, y = small.alias("x"), small.alias("y")
-    near = (F.col("x.component") < F.col("y.component")) & _like_sizes("x.n", "y.n", percent)
-    # A member whose size is unlike the pivot's has no distance.
+    near = (F.col("x.component") < F.col("y.component")) & _may_be_alike("x", "y", percent)
+    # A member that can't be like the pivot has no distance.
     near = near & F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= 1 - percent / 100 + 1e-9, F.lit(True))
     rest = x.join(y, (F.col("x.slot") == F.col("y.slot")) & near).select(F.col("x.content").alias("a"), F.col("y.content").alias("b")).distinct()
     # Written one after the other, so that the sets are shuffled for one at a time.
