@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallystream.llm.components import connected
 from tallystream.llm.tokens import small_batches
-from tallystream.llm.words import WordHashes, mixed, shingles, split_words
+from tallystream.llm.words import mixed, shingles, word_hashes
 from tallystream.tables import read_table
 from tallystream.workspace import checkpoint_table, temporary_table
 
@@ -63,9 +63,8 @@ def slot_keys(sets: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-    hashes = WordHashes()
     for batch in small_batches(batches, 1000):
-        yield batch, [np.unique(shingles(hashes.of(split_words(t.as_py())), size)) for t in batch.column(1)]
+        yield batch, [np.unique(shingles(word_hashes(t.as_py()), size)) for t in batch.column(1)]
 
 
 def _content(own: np.ndarray) -> int | None:

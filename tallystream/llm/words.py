@@ -7,28 +7,10 @@ hashed to 64 bits; a shingle's hash is a polynomial over its words' hashes.
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
-REMEMBERED_WORDS = 200_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
-
-
-class WordHashes(dict):
-    """Maps a word (bytes) to its hash; forgets everything when full, so its size is bounded."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
-def split_words(text: str | None) -> list[bytes]:
-    return text.encode().lower().split() if text else []
+_BLANK = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -37,6 +19,21 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """Hash of every word of a text, in order: a polynomial over its bytes, for all words at once."""
+    data = np.frombuffer(text.encode().lower() if text else b"", np.uint8)
+    inside = np.concatenate([[False], ~_BLANK[data], [False]])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    if not len(edges):
+        return np.zeros(0, np.uint64)
+    lengths = edges[1::2] - edges[::2]
+    starts = np.cumsum(lengths) - lengths
+    powers = np.cumprod(np.full(lengths.max(), _FACTOR), dtype=np.uint64)
+    place = np.arange(lengths.sum()) - np.repeat(starts, lengths)
+    values = (data[inside[1:-1]] + np.uint64(1)) * powers[place]
+    return mixed(np.add.reduceat(values, starts))
+
+
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Hash of every run of ``size`` words, in order; a shorter text is one shingle of its own length."""
     n = len(words)
