@@ -123,7 +123,15 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, size:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``shared`` and ``either``, the sizes of intersection and union, to pairs (a, b)."""
+    """Add ``shared`` and ``either``, the sizes of intersection and union, to pairs (a, b).
+
+    The pairs and the sets they name are written first, so Spark knows how few they are before it plans the
+    joins, and shuffles only the sets that are compared.
+    """
+    spark = pairs.sparkSession
+    pairs = checkpoint_table(pairs, spark, "pairs-to-compare")
+    named = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
+    sets = sets.join(checkpoint_table(named, spark, "sets-to-compare"), "content", "left_semi")
     a = sets.select(F.col("content").alias("a"), F.col("shingles").alias("_a"))
     b = sets.select(F.col("content").alias("b"), F.col("shingles").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
@@ -206,7 +214,8 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     keyed, remove_keys = temporary_table(shingle_sets(docs, key=key, text=text, size=size, percent=percent), spark, "slot-keys")
     rows = checkpoint_table(keyed.drop("keys"), spark, "shingle-sets")
-    first = rows.where("content IS NOT NULL AND key IS NOT NULL").groupBy("content").agg(F.min("key").alias("key"))
+    counted = rows.where("content IS NOT NULL AND key IS NOT NULL").groupBy("content", "key").agg(F.count("*").alias("times"))
+    first = counted.groupBy("content").agg(F.min(F.struct("key", "times")).alias("first")).select("content", "first.*")
 
     slots = keyed.where("key IS NOT NULL").select(F.explode("keys").alias("slot"), "content")
     pivots = slots.groupBy("slot").agg(F.min("content").alias("pivot"), F.max("content").alias("last")).where("pivot != last").drop("last")
@@ -216,9 +225,10 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     remove_keys()
     regions = checkpoint_table(met.distinct(), spark, "regions")
     remove_met()
-    members = regions.select("content").distinct().join(first, "content")
-    sets = _with_sets(docs, members, key=key, text=text, size=size).dropDuplicates(["content"])
-    sets, remove_sets = temporary_table(sets, spark, "region-sets")
+    members = checkpoint_table(regions.select("content").distinct().join(first, "content"), spark, "region-members")
+    # Only rows that occur several times can give a set twice; the others need no shuffle.
+    once, repeated = (_with_sets(docs, members.where(times), key=key, text=text, size=size) for times in ("times = 1", "times > 1"))
+    sets, remove_sets = temporary_table(once.union(repeated.dropDuplicates(["content"])), spark, "region-sets")
 
     sketches = checkpoint_table(sets.select("content", "n", "seen"), spark, "set-sketches")
     to_pivot = regions.where("content != pivot").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
@@ -248,7 +258,7 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     found = connected(links.union(more).union(large), "a", "b")
     remove_sets()
 
-    groups = first.join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
+    groups = first.drop("times").join(found.withColumnRenamed("node", "content"), "content", "left").withColumn("component", F.coalesce("component", "content"))
     least = groups.groupBy("component").agg(F.min("key").alias("component_id"))
     named = groups.join(least, "component").select("content", "component_id")
     result = rows.select("key", "n_shingles", "content").join(named, "content", "left")
