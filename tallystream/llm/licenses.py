@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import difflib
+import math
 import re
 from bisect import bisect_right
 from collections import Counter
@@ -48,7 +49,7 @@ NOTICES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
 ]
 
-CUES = r"(?i)licen[sc]e|permission|redistribut|free software|creative commons"
+CUES = r"(?iu)licen[sc]e|permission|redistribut|free software|creative commons"
 LEAST_SAVING = 0.3
 LEAST_KEPT = 0.8
 
@@ -57,19 +58,33 @@ def _words(text: str) -> list[str]:
     return re.findall(r"[\w.+/-]*\w", text.lower())
 
 
+def own_cues(notice: str) -> list[str]:
+    """The words that give a notice away which has none of the usual ones: its longest, one more than may be missing."""
+    if re.search(CUES, notice):
+        return []
+    words = sorted(_words(notice), key=len, reverse=True)
+    return words[: len(words) - math.ceil(LEAST_KEPT * len(words)) + 1]
+
+
+def cue_pattern(notices: list[tuple[str, str]]) -> str:
+    """A pattern that every text with one of the notices matches."""
+    return "|".join([CUES, *sorted({re.escape(word) for _, notice in notices for word in own_cues(notice)})])
+
+
 class NoticeScanner:
     """Compares blocks with the notices: compression ranks them, and the wording confirms the best."""
 
     def __init__(self, notices: list[tuple[str, str]]):
         self.plain = zstandard.ZstdCompressor(level=3)
         self.notices = []
+        self.cues = re.compile(cue_pattern(notices))
         self.reach = 0
         for name, notice in notices:
             known = zstandard.ZstdCompressionDict(notice.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             wanted, split = _words(notice), notice.split()
             self.notices.append((name, wanted, Counter(wanted), len(split), zstandard.ZstdCompressor(level=3, dict_data=known)))
             # How far before a cue word the notice may begin, with as many words added as may differ.
-            cue = next((i for i in range(len(split)) if re.search(CUES, " ".join(split[i : i + 2]))), 0)
+            cue = next((i for i in range(len(split)) if re.search(CUES, " ".join(split[i : i + 2]))), len(split))
             self.reach = max(self.reach, cue + int((1 - LEAST_KEPT) * len(split)) + 1)
 
     def _at(self, split: list[str], start: int) -> dict | None:
@@ -107,7 +122,7 @@ class NoticeScanner:
         spans = [m.span() for m in re.finditer(r"\S+", text)]
         split, ends = [text[a:b] for a, b in spans], [b for _, b in spans]
         starts = set()
-        for cue in re.finditer(CUES, text):
+        for cue in self.cues.finditer(text):
             at = bisect_right(ends, cue.start())
             starts.update(range(max(0, at - self.reach), at + 1))
         hits = [hit for start in sorted(starts) if (hit := self._at(split, start))]
@@ -141,7 +156,7 @@ def license_notices(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
             kinds = {"line": pa.int32(), "license": pa.string(), "saving": pa.float64(), "missing": words, "added": words}
             yield pa.RecordBatch.from_arrays([own, *(pa.array([h[n] for _, h in hits], kind) for n, kind in kinds.items())], ["key", *kinds])
 
-    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(CUES))
+    found = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).where(F.col("text").rlike(cue_pattern(notices)))
     schema = found.select("key").schema.add("line", "integer").add("license", "string").add("saving", "double")
     schema = schema.add("missing", T.ArrayType(T.StringType())).add("added", T.ArrayType(T.StringType()))
     return found.mapInArrow(run, schema).withColumnRenamed("key", key)
