@@ -39,11 +39,29 @@ def distinct_vectors(rows: DataFrame, *, key: str, vector: str, label: str) -> D
     return usable.groupBy("label", "vector").agg(F.min("key").alias("id"), F.count("*").alias("copies"))
 
 
-def _matrix(vectors: pa.Array) -> np.ndarray:
-    """Unit rows in double precision."""
-    m = np.asarray(vectors.flatten(), np.float64).reshape(len(vectors), -1)
-    m = m / np.abs(m).max(1, keepdims=True)
-    return m / np.linalg.norm(m, axis=1, keepdims=True)
+def _scaled(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All components in double precision, each vector's largest being 1 or -1; where vectors start; their lengths."""
+    values, sizes = np.asarray(vectors.flatten(), np.float64), np.asarray(vectors.value_lengths(), np.int64)
+    starts = np.cumsum(sizes) - sizes
+    return values / np.repeat(np.maximum.reduceat(np.abs(values), starts), sizes), starts, sizes
+
+
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Unit rows of ``width`` components. A vector of another length is folded: components ``width`` apart are added up."""
+    values, starts, sizes = _scaled(vectors)
+    if (sizes == width).all():
+        m = values.reshape(-1, width)
+    else:
+        place = (np.arange(len(values)) - np.repeat(starts, sizes)) % width
+        m = np.bincount(np.repeat(np.arange(len(sizes)) * width, sizes) + place, values, len(sizes) * width).reshape(-1, width)
+    norm = np.linalg.norm(m, axis=1, keepdims=True)
+    return m / np.where(norm > 0, norm, 1)
+
+
+def cosines(x: pa.Array, y: pa.Array) -> np.ndarray:
+    """Cosine of each vector of ``x`` with the one of ``y`` in its place, which has the same length."""
+    (a, starts, _), (b, _, _) = _scaled(x), _scaled(y)
+    return np.add.reduceat(a * b, starts) / np.sqrt(np.add.reduceat(a * a, starts) * np.add.reduceat(b * b, starts))
 
 
 def spread_pivots(sample: np.ndarray, most: int) -> np.ndarray:
@@ -65,7 +83,7 @@ def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                order = np.argsort(-(_matrix(batch.column(2)) @ pivots.T), axis=1, kind="stable")[:, :nearest]
+                order = np.argsort(-(_matrix(batch.column(2), pivots.shape[1]) @ pivots.T), axis=1, kind="stable")[:, :nearest]
                 lists = pa.array(list(order.astype(np.int32)), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), lists], ["id", "label", "nearest"])
 
@@ -96,7 +114,7 @@ def verified(pairs: DataFrame, vectors: DataFrame, least_cosine: float) -> DataF
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                cosine = np.einsum("ij,ij->i", _matrix(batch.column(2)), _matrix(batch.column(3)))
+                cosine = cosines(batch.column(2), batch.column(3))
                 found = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(cosine)], ["a", "b", "cosine"])
                 yield found.filter(pa.array(cosine >= least_cosine))
 
@@ -111,8 +129,8 @@ def near_duplicates(
 
     Vectors of one label link at a cosine of at least ``least_cosine``. n_links counts the vectors linked
     directly, component_id is the least key reachable, kept marks that vector. Vectors that are
-    NULL, zero or not finite, and those without a label, link with nothing. A vector of another
-    length than the rest is unusable too. Equal vectors are indexed once.
+    NULL, zero or not finite, and those without a label, link with nothing. Vectors link only with
+    others of their length. Equal vectors are indexed once.
 
     There are up to as many pivots as the square root of the number of vectors, at most
     ``MOST_PIVOTS``, taken far apart from a larger sample; every vector is indexed.
@@ -120,13 +138,12 @@ def near_duplicates(
     spark = rows.sparkSession
     vectors = checkpoint_table(distinct_vectors(rows, key=key, vector=vector, label=label), spark, "vectors")
     lengths = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    vectors = vectors.where(F.size("vector") == (lengths["n"] if lengths else 0))
-    total = lengths["count"] if lengths else 0
-    n_pivots = min(MOST_PIVOTS, max(32, int(total**0.5)))
+    n_pivots = min(MOST_PIVOTS, max(32, int(vectors.count() ** 0.5)))
     sample = vectors.select("vector", "id").orderBy(F.xxhash64("id"), "id").limit(n_pivots * SAMPLED_PER_PIVOT).collect()
     if sample:
-        pivots = spread_pivots(_matrix(pa.array([r["vector"] for r in sample])), n_pivots)
-        described = checkpoint_table(nearest_pivots(vectors, pivots, nearest), spark, "nearest-pivots")
+        pivots = spread_pivots(_matrix(pa.array([r["vector"] for r in sample]), lengths["n"]), n_pivots)
+        alike = vectors.withColumn("label", F.struct("label", F.size("vector").alias("n")))
+        described = checkpoint_table(nearest_pivots(alike, pivots, nearest), spark, "nearest-pivots")
         links = checkpoint_table(verified(candidates(described), vectors, least_cosine), spark, "vector-links")
     else:
         links = vectors.select(F.col("id").alias("a"), F.col("id").alias("b"))

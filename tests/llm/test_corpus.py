@@ -128,6 +128,17 @@ def test_vectors_find_planted_links_and_ignore_unusable_ones(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(300, 305))
 
 
+def test_vectors_link_with_others_of_their_length(spark):
+    r = np.random.default_rng(4)
+    base = [r.normal(size=n) for n in (16,) * 30 + (5, 5, 40, 40)]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(base)] + [(100 + i, (v + r.normal(size=len(v)) * 0.01).tolist(), 0) for i, v in enumerate(base)]
+    rows += [(200, base[30].tolist(), 0), (201, [*base[0].tolist(), 0.0], 0), (202, base[32].tolist(), 1)]
+    got = {x["vec_id"]: x for x in vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [got[100 + i]["component_id"] for i in range(len(base))] == list(range(len(base)))
+    assert got[30]["n_links"] == 2 and got[200]["component_id"] == 30
+    assert got[0]["n_links"] == 1 and got[201]["n_links"] == got[202]["n_links"] == 0
+
+
 def test_vectors_of_a_large_group_of_near_copies_find_each_other(spark):
     r = np.random.default_rng(5)
     v = r.normal(size=(1800, 64))
@@ -235,6 +246,14 @@ def test_license_notices_anywhere_in_a_line(spark):
     assert sorted(got) == [(*row, [], []) for row in expected]
 
 
+def test_license_notices_without_the_usual_words(spark):
+    notice = "This is free and unencumbered software released into the public domain."
+    changed = notice.replace("unencumbered", "unrestricted")  # made up for this test
+    texts = [f"{prose(1, 30)} {notice}", f"{prose(2, 30)}\n{changed}", prose(3, 30), "Software for the public domain."]
+    got = licenses.license_notices(documents(spark, texts), notices=[("Unlicense", notice)]).collect()
+    assert sorted((r["doc_id"], r["line"], r["missing"]) for r in got) == [(0, 0, []), (1, 1, ["unencumbered"])]
+
+
 @pytest.mark.parametrize("query", [toxicity.toxicity_scores, quality.quality_scores])
 def test_held_out_accuracy(spark, data_root, query):
     warehouse, label = os.path.join(data_root, "sf0.1"), "toxic" if query is toxicity.toxicity_scores else "quality"
