@@ -84,7 +84,8 @@ def within_radius(queries: DataFrame, corpus: DataFrame, *, radius: int = RADIUS
         ]
         return rows.select(F.struct("high", "low").alias(name), F.explode(F.array(*keys)).alias("_key"))
 
-    met = tables(queries, "query").join(tables(corpus, "found"), "_key").withColumn("distance", distance("query", "found"))
+    # Spark doesn't count the rows that explode adds, so without the hint it may send a table of all keys through the driver.
+    met = tables(queries, "query").hint("merge").join(tables(corpus, "found"), "_key").withColumn("distance", distance("query", "found"))
     return met.where(F.col("distance") <= radius).select("query", "found", "distance").distinct()
 
 
