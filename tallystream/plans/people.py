@@ -40,7 +40,7 @@ def directory_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def history_table(spark: SparkSession, path: str) -> KeyedTable:
     """One record per person and time. All are kept, since a late one may divide a span of equal records."""
-    return KeyedTable(spark, path, ("email", "timestamp"), ("offset", "partition"))
+    return KeyedTable(spark, path, ("email", "timestamp"), ("offset", "partition"), few_repeats=True)
 
 
 def versions(records: DataFrame) -> DataFrame:
@@ -48,9 +48,8 @@ def versions(records: DataFrame) -> DataFrame:
 
     Persons with very many records are scanned in blocks of time.
     """
-    details = F.struct(*DETAILS)
-    rows = previous_value(records.withColumn("_own", details), ["email"], "timestamp", "_own", "_before", has_previous="_follows", block_size=BLOCK_MICROS)
-    starts = rows.where(~F.col("_follows") | ~F.col("_own").eqNullSafe(F.col("_before"))).select("email", *DETAILS, F.col("timestamp").alias("valid_from"))
+    rows = previous_value(records.select("email", "timestamp", F.struct(*DETAILS).alias("_own")), ["email"], "timestamp", "_own", "_before", has_previous="_follows", block_size=BLOCK_MICROS)
+    starts = rows.where(~F.col("_follows") | ~F.col("_own").eqNullSafe(F.col("_before"))).select("email", "_own.*", F.col("timestamp").alias("valid_from"))
     backwards = starts.withColumn("_back", -F.unix_micros("valid_from"))
     return previous_value(backwards, ["email"], "_back", "valid_from", "valid_to", block_size=BLOCK_MICROS).drop("_back")
 

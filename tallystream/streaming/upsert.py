@@ -31,6 +31,7 @@ class KeyedTable:
 
     One task writes a bucket, so take enough ``buckets`` for the size the table will reach; a
     table keeps the number it was made with. Old versions of buckets stay until someone removes their folders.
+    With ``few_repeats``, most rows of a batch have a key of their own, so the first batch goes to its buckets as it is.
     """
 
     spark: SparkSession
@@ -38,6 +39,7 @@ class KeyedTable:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     buckets: int = BUCKETS
+    few_repeats: bool = False
 
     def _versions(self, before: int | None = None) -> dict | None:
         """Newest complete batch (below ``before``): its number, the table's schema, and the batch each bucket was last written in."""
@@ -63,6 +65,9 @@ class KeyedTable:
         known = self._versions(before=batch_id)
         n = known["buckets"] if known else self.buckets
         bucket = F.pmod(F.xxhash64(*self.keys), F.lit(n)).cast("int").alias("_bucket")
+        if known is None and self.few_repeats:
+            self._merge_first(rows.select("*", bucket), rows.schema, batch_id)
+            return
         changes, remove = workspace.temporary_table(self._newest(rows.select("*", bucket)), self.spark, "changes")
         touched = [str(r[0]) for r in changes.select("_bucket").distinct().collect()]
         written = (known["written"] if known else {}) | dict.fromkeys(touched, batch_id)
@@ -79,6 +84,17 @@ class KeyedTable:
         workspace.publish_once(self.spark, write, f"{self.path}/batch={batch_id}")
         remove()
 
+    def _merge_first(self, rows: DataFrame, schema: StructType, batch_id: int) -> None:
+        """Write the first batch, moving its rows once."""
+
+        def write(folder: str) -> None:
+            self._newest(rows.repartition("_bucket")).write.partitionBy("_bucket").parquet(folder)
+            touched = [n.removeprefix("_bucket=") for n in workspace.list_subfolders(self.spark, folder)]
+            facts = {"buckets": self.buckets, "schema": schema.jsonValue(), "written": dict.fromkeys(touched, batch_id)}
+            workspace.write_text(self.spark, f"{folder}/{VERSIONS}", json.dumps(facts))
+
+        workspace.publish_once(self.spark, write, f"{self.path}/batch={batch_id}")
+
     def follow(self, stream: DataFrame, checkpoint: str, *, drain: bool = False) -> StreamingQuery:
         """Merge every micro-batch of a stream; a restart on ``checkpoint`` goes on with the first batch not merged."""
 

@@ -107,3 +107,18 @@ def test_feed_without_personal_data(spark, tmp_path):
     digest = hmac.new(b"one", b"first_name:Ann", "sha256").hexdigest()
     assert digest in {r["first_name"] for r in first.values()}
     assert spark.read.parquet(str(tmp_path / "feed0")).where("key IS NOT NULL").count() == 0
+
+
+def test_a_first_batch_with_few_repeats_is_written_once(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(i % 90, i, f"v{i}") for i in range(100)], "k long, at long, v string")
+    late = spark.createDataFrame([(3, 500, "new"), (4, 1, "late"), (1000, 1, "other")], "k long, at long, v string")
+    found = []
+    for few in (False, True):
+        table = KeyedTable(spark, str(tmp_path / str(few)), ("k",), ("at",), buckets=8, few_repeats=few)
+        with monkeypatch.context() as m:
+            if few:
+                m.setattr("tallystream.workspace.temporary_table", None)
+            table.merge(rows, 0)
+        table.merge(late, 1)
+        found.append(sorted(map(tuple, table.read().collect())))
+    assert found[0] == found[1] and len(found[0]) == 91
