@@ -89,10 +89,12 @@ def without_personal_data(messages: DataFrame, secret: str, name: str) -> DataFr
     """
     place = ["partition", "offset", "timestamp", "timestampType"]
     text = strict_text("value")
-    people = decode_json(messages.where(is_json_object(text)), keep=place).withColumn("email", F.lower(trimmed("email")))
+    # Repeats go first, while the messages are short: stand-ins are longer than the values.
+    messages = messages.where(is_json_object(text)).select(*place, "value").dropDuplicates(["partition", "offset"])
+    people = decode_json(messages, keep=place).withColumn("email", F.lower(trimmed("email")))
     # The field's name is part of the text, so the same word in two fields can't be recognised.
     people = people.select(*place, *(keyed_digest(F.concat(F.lit(f"{f}:"), f), secret).alias(f) for f in PERSON_FIELDS))
-    rows = encode_json(people, PERSON_FIELDS, out="value", keep=place).dropDuplicates(["partition", "offset"])
+    rows = encode_json(people, PERSON_FIELDS, out="value", keep=place)
     rows = rows.withColumns({"key": F.lit(None), "value": F.col("value").cast("binary"), "topic": F.lit(name)})
     return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in ENVELOPE.fields))
 

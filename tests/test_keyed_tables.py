@@ -122,3 +122,10 @@ def test_a_first_batch_with_few_repeats_is_written_once(spark, tmp_path, monkeyp
         table.merge(late, 1)
         found.append(sorted(map(tuple, table.read().collect())))
     assert found[0] == found[1] and len(found[0]) == 91
+
+
+def test_stand_ins_are_made_after_repeats_are_gone(spark):
+    messages = spark.createDataFrame(made_up_messages(), ENVELOPE)
+    plan = people.without_personal_data(messages, "s", "t")._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange", 1)
+    assert "sha2" in above and "sha2" not in below
