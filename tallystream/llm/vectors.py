@@ -77,6 +77,17 @@ def spread_pivots(sample: np.ndarray, most: int) -> np.ndarray:
     return sample[taken]
 
 
+def pivot_sample(vectors: DataFrame, size: int) -> pa.Array:
+    """The vectors whose ids have the ``size`` least hashes.
+
+    Every task sends its own least rows to the driver, so the ids are chosen first, without their vectors.
+    """
+    order = [F.xxhash64("id"), F.col("id")]
+    last = vectors.select("id").orderBy(*order).limit(size).select(F.max(F.struct(order[0].alias("hash"), "id")).alias("last"))
+    chosen = vectors.join(F.broadcast(last), F.struct(order[0].alias("hash"), "id") <= F.col("last"))
+    return chosen.orderBy(*order).select("vector").limit(size).toArrow()["vector"].combine_chunks()
+
+
 def nearest_pivots(vectors: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
     """(id, label, nearest): the numbers of each vector's nearest pivots, nearest first."""
 
@@ -101,7 +112,8 @@ def candidates(described: DataFrame, *, least_shared: int = LEAST_SHARED) -> Dat
         return described.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     postings = described.select("id", "label", "nearest", F.explode(F.array(*lists)).alias("list"))
     x, y = postings.alias("x"), postings.alias("y")
-    met = x.join(y, (F.col("x.label") == F.col("y.label")) & (F.col("x.list") == F.col("y.list")) & (F.col("x.id") < F.col("y.id")))
+    # Spark doesn't count the rows that explode adds, so without the hint it may send all lists through the driver.
+    met = x.hint("merge").join(y, (F.col("x.label") == F.col("y.label")) & (F.col("x.list") == F.col("y.list")) & (F.col("x.id") < F.col("y.id")))
     shared = F.size(F.array_intersect("x.nearest", "y.nearest"))
     return met.where(shared >= min(least_shared, size)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
@@ -139,9 +151,9 @@ def near_duplicates(
     vectors = checkpoint_table(distinct_vectors(rows, key=key, vector=vector, label=label), spark, "vectors")
     lengths = vectors.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     n_pivots = min(MOST_PIVOTS, max(32, int(vectors.count() ** 0.5)))
-    sample = vectors.select("vector", "id").orderBy(F.xxhash64("id"), "id").limit(n_pivots * SAMPLED_PER_PIVOT).collect()
-    if sample:
-        pivots = spread_pivots(_matrix(pa.array([r["vector"] for r in sample]), lengths["n"]), n_pivots)
+    sample = pivot_sample(vectors, n_pivots * SAMPLED_PER_PIVOT)
+    if len(sample):
+        pivots = spread_pivots(_matrix(sample, lengths["n"]), n_pivots)
         alike = vectors.withColumn("label", F.struct("label", F.size("vector").alias("n")))
         described = checkpoint_table(nearest_pivots(alike, pivots, nearest), spark, "nearest-pivots")
         links = checkpoint_table(verified(candidates(described), vectors, least_cosine), spark, "vector-links")

@@ -2,12 +2,15 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallystream.llm import boilerplate, encoding, fingerprints, licenses, packing, passages, quality, shingle_join, toxicity, vectors
+from tallystream.workspace import checkpoint_table
 
 WORDS = [a + b + c for a in ("ba", "ke", "li", "mo", "nu") for b in ("ra", "so", "ti", "vu") for c in ("n", "s", "lt", "m", "rk")]
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -276,3 +279,26 @@ def test_odd_and_empty_tables(spark, data_root):
         fingerprints.fingerprints(docs, ["doc_id"]).collect()
         licenses.license_notices(docs).collect()
         passages.repeated_passages(docs).collect()
+
+
+def final_plan(rows):
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_fingerprint_tables_are_not_sent_through_the_driver(spark):
+    prints = spark.range(300).select(F.xxhash64("id").alias("high"), F.xxhash64("id", F.lit(1)).alias("low"))
+    assert "Broadcast" not in final_plan(fingerprints.within_radius(prints.where("high % 20 = 0"), prints))
+
+
+def test_inverted_lists_are_not_sent_through_the_driver(spark):
+    described = spark.range(300).select("id", F.lit(1).alias("label"), F.array(*((F.col("id") + n).cast("int") for n in range(6))).alias("nearest"))
+    described = checkpoint_table(described, spark, "described")
+    assert "Broadcast" not in final_plan(vectors.candidates(described))
+
+
+def test_pivot_sample_has_the_vectors_of_the_least_hashes(spark):
+    rows = spark.range(500).select("id", F.array(F.col("id").cast("double"), F.lit(1.0)).alias("vector"))
+    expected = [r["vector"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(40).collect()]
+    assert vectors.pivot_sample(rows, 40).to_pylist() == expected
+    assert len(vectors.pivot_sample(rows.limit(0), 40)) == 0
