@@ -84,19 +84,29 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, *, terms: int = TERMS, fact
 
     Association is the chi-squared of a term's texts; weak ones would only be learned by heart.
     """
-    flat = np.concatenate([*texts, np.zeros(1, np.uint64)])
-    rows = np.repeat(np.arange(len(texts) + 1), [*(len(x) for x in texts), 1])
-    known, columns, seen = np.unique(flat, return_inverse=True, return_counts=True)
+    flat = np.concatenate([*texts, np.zeros(0, np.uint64)])
+    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(x) for x in texts])
     share = labels.mean() if len(labels) else 0.0
-    positive = np.bincount(columns, np.append(labels, 0.0)[rows], len(known))
-    strength = np.where(seen >= 3, (positive - seen * share) ** 2 / (seen * max(share * (1 - share), 1e-9)), -1)
+    known, strength = [np.zeros(0, np.uint64)], [np.zeros(0)]
+    # Terms are counted in ranges of their hashes, as sorting all at once takes many times their memory.
+    ranges = (flat >> np.uint64(60)).astype(np.uint8)
+    for part in range(16):
+        own = np.flatnonzero(ranges == part)
+        found, columns, seen = np.unique(flat[own], return_inverse=True, return_counts=True)
+        positive = np.bincount(columns, labels[rows[own]], len(found))
+        known.append(found[seen >= 3])
+        strength.append(((positive - seen * share) ** 2 / (seen * max(share * (1 - share), 1e-9)))[seen >= 3])
+    known, strength = np.concatenate(known), np.concatenate(strength)
     kept = np.argsort(-strength, kind="stable")[:terms]
     kept = np.sort(kept[strength[kept] >= LEAST_STRENGTH])
-    place = np.full(len(known), -1)
-    place[kept] = np.arange(len(kept))
-    columns = place[columns]
-    use = (columns >= 0) & (rows < len(texts))
-    rows, columns = rows[use], columns[use]
+    used, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for at in range(0, len(flat), 1 << 18):
+        first, end = (np.searchsorted(known[kept], flat[at : at + (1 << 18)], side) for side in ("left", "right"))
+        own = np.flatnonzero(end > first)
+        used.append(own + at)
+        columns.append(first[own])
+    rows, columns = rows[np.concatenate(used)], np.concatenate(columns)
+    del flat, ranges
     random = np.random.default_rng(seed)
     odds = np.log((share + 1e-3) / (1 - share + 1e-3))
     model = FactorizationMachine(known[kept], float(odds), np.zeros(len(kept)), random.normal(0, 0.01, (len(kept), factors)))

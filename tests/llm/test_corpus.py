@@ -302,3 +302,13 @@ def test_pivot_sample_has_the_vectors_of_the_least_hashes(spark):
     expected = [r["vector"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(40).collect()]
     assert vectors.pivot_sample(rows, 40).to_pylist() == expected
     assert len(vectors.pivot_sample(rows.limit(0), 40)) == 0
+
+
+def test_fitting_toxicity_takes_little_more_memory_than_its_terms():
+    random = np.random.default_rng(1)
+    texts = [np.unique(random.integers(0, 1 << 63, 1000, np.uint64)) * np.uint64(2) for _ in range(2000)]
+    tracemalloc.start()
+    toxicity.fit(texts, random.integers(0, 2, len(texts)).astype(float), epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3.5 * sum(t.nbytes for t in texts)
