@@ -157,12 +157,30 @@ def _may_be_alike(a: str, b: str, percent: int) -> Column:
     return most * 100 >= (F.col(f"{a}.n") + F.col(f"{b}.n") - most) * percent
 
 
-def _links_in_blocks(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _with_possible_links(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The members (slot, i, j, content) of each pair of blocks that may be alike to one of another component there.
+
+    Sketches are a small part of the size of sets, and most members of a large region have only a common phrase in common.
+    """
+
+    def possible(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.unpackbits(np.stack(rows["seen"].to_list()).view(np.uint8), axis=1).astype(np.float32)
+        n, component = rows["n"].to_numpy(np.float32), rows["component"].to_numpy()
+        most = bits @ bits.T + (n - bits.sum(1))[:, None]
+        most = np.minimum(most, most.T)
+        alike = (most * 100 >= (n[:, None] + n - most) * percent) & (component[:, None] != component)
+        return rows.loc[alike.any(1), ["slot", "i", "j", "content"]]
+
+    return members.join(sketches, "content").groupBy("slot", "i", "j").applyInPandas(possible, "slot long, i int, j int, content long")
+
+
+def _links_in_blocks(regions: DataFrame, sets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect each region's alike members, for regions of any size.
 
     Members of a region's largest component are linked already, so they only meet the rest. Both
     parts are cut into blocks of about ``BLOCK`` members, and every two blocks that have to meet do so in
-    a task of their own, which counts shared shingles by a matrix product. It returns a link to the
+    a task of their own, which counts shared shingles by a matrix product. Only members that may have a link by
+    their sketches are sent there with their sets. It returns a link to the
     least alike member reachable there, so as many rows as members and not as pairs.
     """
     sizes = regions.groupBy("slot", "component").agg(F.count("*").alias("n"))
@@ -174,8 +192,11 @@ def _links_in_blocks(regions: DataFrame, sets: DataFrame, percent: int) -> DataF
     last = F.when(is_linked, linked_blocks).otherwise(blocks) - 1
     own = (first + F.pmod(F.xxhash64("content", F.lit(1)), last - first + 1)).cast("int")
     others = F.sequence(F.when(is_linked, linked_blocks).otherwise(0), blocks - 1)
-    members = regions.join(largest, "slot").select("slot", "content", own.alias("own"), F.explode(others).alias("other"))
-    met = members.select("slot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "content").join(sets, "content")
+    members = regions.join(largest, "slot").select("slot", "content", "component", own.alias("own"), F.explode(others).alias("other"))
+    members = members.select("slot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "content", "component")
+    members = checkpoint_table(_with_possible_links(members, sketches, percent), regions.sparkSession, "block-members")
+    named = checkpoint_table(members.select("content").distinct(), regions.sparkSession, "sets-in-blocks")
+    met = members.join(sets.select("content", "shingles").join(named, "content", "left_semi"), "content")
 
     def linked(rows: pd.DataFrame) -> pd.DataFrame:
         contents, n = rows["content"].to_numpy(), len(rows)
@@ -253,7 +274,7 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     rest = x.join(y, (F.col("x.slot") == F.col("y.slot")) & near).select(F.col("x.content").alias("a"), F.col("y.content").alias("b")).distinct()
     # Written one after the other, so that the sets are shuffled for one at a time.
     more = checkpoint_table(_compared(rest, sets).where(_alike(percent)).select("a", "b"), spark, "links-in-small-regions")
-    large = _links_in_blocks(open_regions.where(F.col("members") > SMALL_REGION), sets, percent)
+    large = _links_in_blocks(open_regions.where(F.col("members") > SMALL_REGION), sets, sketches, percent)
     large = checkpoint_table(large, spark, "links-in-large-regions")
     found = connected(links.union(more).union(large), "a", "b")
     remove_sets()

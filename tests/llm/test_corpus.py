@@ -312,3 +312,15 @@ def test_fitting_toxicity_takes_little_more_memory_than_its_terms():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 3.5 * sum(t.nbytes for t in texts)
+
+
+def test_only_members_that_may_be_alike_are_compared_in_blocks(spark):
+    own = [np.sort(np.random.default_rng(seed).integers(0, 1 << 63, 200, np.uint64)) for seed in range(50)]
+    own += [np.append(own[7][:-5], own[8][:5])]
+    rows = [(i, [int(x) for x in shingle_join._parts_seen(s)], len(s)) for i, s in enumerate(own)]
+    sketches = spark.createDataFrame(rows, "content long, seen array<long>, n int")
+    members = sketches.select(F.lit(1).cast("long").alias("slot"), F.lit(0).alias("i"), F.lit(0).alias("j"), "content", F.col("content").alias("component"))
+    found = shingle_join._with_possible_links(members, sketches, 85).collect()
+    assert {r["content"] for r in found} == {7, 50}
+    together = members.withColumn("component", F.lit(7).cast("long"))
+    assert shingle_join._with_possible_links(together, sketches, 85).count() == 0
