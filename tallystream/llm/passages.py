@@ -4,6 +4,8 @@ Texts are sampled for word k-mers (seeds). Every document is matched with the fi
 has a seed too, so a passage in thousands of documents gives thousands of matches, not millions.
 Short seeds also find changed passages, but the first document with a common phrase may have nothing
 else in common. So long runs of words are sampled too, and matched with the first document that has them.
+Where several documents have a long run, whole passages of the least length around it are matched as well,
+so none that is repeated word for word is missed.
 Matches in the same order in both documents are chained, the words along a chain are aligned, and
 the chain is divided where they differ.
 """
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from tallystream.llm.tokens import small_batches
 from tallystream.llm.words import mixed, shingles, word_hashes
 from tallystream.tables import read_table
-from tallystream.workspace import checkpoint_table
+from tallystream.workspace import checkpoint_table, temporary_table
 
 SEED_WORDS = 5
 WINDOW = 12
@@ -47,9 +49,9 @@ def sampled(hashes: np.ndarray, window: int = WINDOW) -> np.ndarray:
     return np.unique(views.argmin(1) + np.arange(len(views)))
 
 
-def long_runs(every: np.ndarray) -> np.ndarray:
-    """Hash of every run of ``LONG_WORDS`` words, from the hashes of all runs of ``SEED_WORDS``."""
-    parts = [*range(0, LONG_WORDS - SEED_WORDS, SEED_WORDS), LONG_WORDS - SEED_WORDS]
+def long_runs(every: np.ndarray, size: int = LONG_WORDS) -> np.ndarray:
+    """Hash of every run of ``size`` words, from the hashes of all runs of ``SEED_WORDS``."""
+    parts = [*range(0, size - SEED_WORDS, SEED_WORDS), size - SEED_WORDS]
     n = len(every) - parts[-1]
     total = np.zeros(n, np.uint64)
     for at in parts:
@@ -96,6 +98,29 @@ def seeds(docs: DataFrame, *, key: str, text: str) -> DataFrame:
     return rows.mapInArrow(run, f"seed long, id {rows.schema['id'].dataType.simpleString()}, place int, nth int, long boolean")
 
 
+def whole_runs(docs: DataFrame, crowded: DataFrame, *, key: str, text: str) -> DataFrame:
+    """(run, id, place): every run of ``LEAST_WORDS`` words around the ``places`` of long seeds in ``crowded`` (id, places)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1000):
+            found, starts, rows = [], [], []
+            for row, (t, places) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
+                words = word_hashes(t.as_py())
+                if len(words) >= LEAST_WORDS:
+                    every = long_runs(shingles(words, SEED_WORDS), LEAST_WORDS)
+                    own = np.unique(np.asarray(places.values)[:, None] - np.arange(WINDOW))
+                    own = own[(own >= 0) & (own < len(every))]
+                    found.append(every[own].astype(np.int64))
+                    starts.append(own.astype(np.int32))
+                    rows.append(np.full(len(own), row))
+            if rows:
+                ids = batch.column(0).take(pa.array(np.concatenate(rows)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), ids, pa.array(np.concatenate(starts))], ["run", "id", "place"])
+
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(crowded, "id").select("id", "text", "places")
+    return rows.mapInArrow(run, f"run long, id {rows.schema['id'].dataType.simpleString()}, place int")
+
+
 def chains(places: np.ndarray, others: np.ndarray) -> list[list[int]]:
     """Chain matches (place in one text, place in the other) that run forward in both.
 
@@ -236,12 +261,29 @@ def repeated_passages(
     """
     spark = docs.sparkSession
     # Least and greatest ids are combined before the shuffle, and the join splits a seed that very many texts have.
-    found = checkpoint_table(seeds(docs, key=key, text=text), spark, "seeds")
-    ends = found.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id != last_id").drop("last_id")
-    shared = checkpoint_table(found.join(ends, "seed"), spark, "shared-seeds")
+    found, remove_found = temporary_table(seeds(docs, key=key, text=text), spark, "seeds")
+    ends = found.groupBy("seed").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("times"))
+    shared = checkpoint_table(found.join(ends.where("first_id != last_id").drop("last_id"), "seed"), spark, "shared-seeds")
+    remove_found()
     # Where a seed repeats inside documents, as in a refrain, the nth occurrence matches the nth, starting over at the end.
     there = shared.where("id = first_id").groupBy("seed").agg(F.array_sort(F.collect_set("place")).alias("others"))
     later = shared.where("id != first_id").join(there, "seed").withColumn("other", F.element_at("others", (F.col("nth") - 1) % F.size("others") + 1))
+    later = later.select("id", "first_id", "place", "other", "long")
+
+    # The first document with a long seed may have too few words around it, and a later one all of them. So where
+    # more than two places have a seed, every whole run there is matched with the first document that has it.
+    crowded = checkpoint_table(shared.where("long AND times > 2").groupBy("id").agg(F.collect_set("place").alias("places")), spark, "crowded-seeds")
+    runs, remove_runs = temporary_table(whole_runs(docs, crowded, key=key, text=text), spark, "whole-runs")
+    firsts = runs.groupBy("run").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last_id")).where("first.id != last_id")
+    whole = runs.join(firsts, "run").where(F.col("id") != F.col("first.id"))
+    whole = whole.select("id", F.col("first.id").alias("first_id"), "place", (F.col("first.place") - F.col("place")).alias("ahead"))
+    # Runs side by side in both documents overlap, so the first and last of a few stand for all.
+    whole = whole.groupBy("id", "first_id", "ahead", F.floor(F.col("place") / WINDOW)).agg(F.array_distinct(F.array(F.min("place"), F.max("place"))).alias("places"))
+    whole = whole.select("id", "first_id", "ahead", F.explode("places").alias("place"))
+    whole = whole.select("id", "first_id", "place", (F.col("place") + F.col("ahead")).alias("other"), F.lit(True).alias("long"))
+    whole = checkpoint_table(whole, spark, "whole-matches")
+    remove_runs()
+    later = later.unionByName(whole)
     matched = later.groupBy("id", "first_id").agg(F.collect_set(F.struct("place", "other", "long")).alias("matches"))
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

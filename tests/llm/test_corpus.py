@@ -324,3 +324,15 @@ def test_only_members_that_may_be_alike_are_compared_in_blocks(spark):
     assert {r["content"] for r in found} == {7, 50}
     together = members.withColumn("component", F.lit(7).cast("long"))
     assert shingle_join._with_possible_links(together, sketches, 85).count() == 0
+
+
+def test_passages_are_found_though_earlier_documents_have_most_of_their_words(spark):
+    texts = []
+    for n in range(4):
+        run = prose(900 + n, 50).split()
+        for m, part in enumerate((run[:45], run[5:], run, run)):
+            texts.append(" ".join([prose(1000 + 10 * n + m, 60), *part, prose(2000 + 10 * n + m, 60)]))
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    for n in range(4):
+        last = 4 * n + 3
+        assert any(r["doc_id"] == last and r["first_id"] == last - 1 and r["start"] <= 60 and r["end"] >= 110 for r in found), n
