@@ -336,3 +336,11 @@ def test_passages_are_found_though_earlier_documents_have_most_of_their_words(sp
     for n in range(4):
         last = 4 * n + 3
         assert any(r["doc_id"] == last and r["first_id"] == last - 1 and r["start"] <= 60 and r["end"] >= 110 for r in found), n
+
+
+def test_repeated_words_are_cut_though_earlier_documents_have_most_of_them(spark):
+    run = prose(950, 50)
+    words = run.split()
+    texts = [" ".join([prose(3000 + n, 60), *part, prose(4000 + n, 60)]) for n, part in enumerate((words[:45], words[5:], words, words))]
+    left = {r["doc_id"]: r["text"] for r in passages.without_repeated_passages(spark, documents(spark, texts), "").collect()}
+    assert run in left[2] and not any(" ".join(words[at : at + 25]) in left[3] for at in (0, 25))
