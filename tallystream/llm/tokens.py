@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,21 +42,21 @@ def byte_letters() -> list[str]:
 
 
 class Pieces(dict):
-    """Maps a piece of a word to its ids; forgets everything when full."""
+    """Maps a piece of a word to its ids, as unsigned 32-bit integers in bytes; forgets everything when full."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.model, self.letters = tokenizer.model, byte_letters()
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         written = piece if piece.isascii() and piece.isprintable() else "".join(map(self.letters.__getitem__, piece.encode()))
-        ids = self[piece] = [token.id for token in self.model.tokenize(written)]
+        ids = self[piece] = array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
         return ids
 
 
 class WordEncoder:
-    """Encodes single words as the tokenizer does.
+    """Encodes single words as the tokenizer does, to unsigned 32-bit integers in bytes.
 
     A byte-level tokenizer that cuts words into pieces by a pattern encodes each different piece
     once, without the bookkeeping of whole encodings. Words that hold a special token, and those of any other
@@ -87,19 +87,19 @@ class WordEncoder:
                 self.pattern = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
         self.pieces = Pieces(self.tokenizer)
 
-    def __call__(self, words: list[str]) -> list[list[int]]:
+    def __call__(self, words: list[str]) -> list[bytes]:
         if self.pattern is None:
-            return [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+            return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         normalized, joined = self.tokenizer.normalizer.normalize_str, " ".join(words)
         plain = normalized(joined).split(" ")
         if len(plain) != len(words):  # some have white space inside
             plain = [normalized(w) for w in words]
-        known, cut = self.pieces, self.pattern.findall
-        ids = [[i for piece in cut(w) for i in known[piece]] for w in plain]
+        known, cut = self.pieces.__getitem__, self.pattern.findall
+        ids = [b"".join(map(known, cut(w))) for w in plain]
         if any(s in joined for s in self.special):
             for row, word in enumerate(words):
                 if any(s in word for s in self.special):
-                    ids[row] = self.tokenizer.encode(word, add_special_tokens=False).ids
+                    ids[row] = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         return ids
 
 
@@ -127,8 +127,8 @@ class WordTable:
         ids, lengths = [self.ids], [self.lengths]
         for at in range(0, len(new), ENCODED_AT_ONCE):
             found = self.encoder(new[at : at + ENCODED_AT_ONCE])
-            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32, int(lengths[-1].sum())))
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)) // 4)
+            ids.append(np.frombuffer(b"".join(found), np.uint32))
         if new:
             self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new)), strict=True))
             self.ids, self.lengths = np.concatenate(ids), np.concatenate(lengths)

@@ -1,6 +1,7 @@
 """The table of distinct words against the tokenizer itself, on made-up texts of all kinds of characters."""
 
 import random
+import sys
 
 import pyarrow as pa
 import pytest
@@ -27,3 +28,10 @@ def test_other_tokenizers_encode_whole_words():
     found = encoder(words)
     encoder.pattern = None
     assert encoder(words) == found
+
+
+def test_remembered_pieces_take_little_memory():
+    encoder = tokens.WordEncoder(tokens.default_tokenizer())
+    letters = random.Random(3)
+    encoder(["".join(letters.choices("aeioulmnrst", k=7)) for _ in range(2000)])
+    assert sum(sys.getsizeof(ids) for ids in encoder.pieces.values()) < 60 * len(encoder.pieces)
