@@ -6,8 +6,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -152,12 +152,14 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
             terms = [hashed_terms(t.as_py()).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_pydict({"terms": pa.array(terms, pa.binary()), "label": batch.column(1)})
 
-    def fitted(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["label", "terms"])
-        m = fit([np.frombuffer(x, np.uint64) for x in rows["terms"]], rows["label"].to_numpy())
-        return pd.DataFrame({"bias": [m.bias], "terms": [m.terms.tobytes()], "weights": [m.weights.tobytes()], "factors": [m.factors.tobytes()]})
+    def fitted(rows: pa.Table) -> pa.Table:
+        # The terms stay where they are, as a sorted table would be a second copy of them.
+        order = pc.sort_indices(rows, [("label", "ascending"), ("terms", "ascending")]).to_numpy()
+        texts = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["terms"]]
+        m = fit([texts[i] for i in order], rows["label"].to_numpy()[order])
+        return pa.table({"bias": [m.bias], "terms": [m.terms.tobytes()], "weights": [m.weights.tobytes()], "factors": [m.factors.tobytes()]})
 
-    model = sample.mapInArrow(hashed, "terms binary, label double").withColumn("all", F.lit(0)).groupBy("all").applyInPandas(fitted, "bias double, terms binary, weights binary, factors binary").first()
+    model = sample.mapInArrow(hashed, "terms binary, label double").withColumn("all", F.lit(0)).groupBy("all").applyInArrow(fitted, "bias double, terms binary, weights binary, factors binary").first()
     if model is None:
         return fit([], np.zeros(0))
     factors = np.frombuffer(model["factors"])
