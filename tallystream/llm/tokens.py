@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import os
 from array import array
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -150,10 +150,18 @@ class WordTable:
             yield self.ids[spread(self.starts[own], self.lengths[own])]
 
 
-@cache
+@lru_cache(maxsize=1)
+def kept_by_worker(make: Callable, *arguments):
+    """``make(*arguments)``, made once in this Python worker for all its tasks.
+
+    A worker keeps one such table. It outlives the job that made it, so the next job's table takes its place.
+    """
+    return make(*arguments)
+
+
 def word_table(tokenizer_file: str) -> WordTable:
-    """The table of this Python worker, which lives as long as the worker and serves all its tasks."""
-    return WordTable(tokenizer_file)
+    """The table of this Python worker, which serves all its tasks until another kind of table is needed."""
+    return kept_by_worker(WordTable, tokenizer_file)
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 250, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystream.llm.tokens import small_batches
+from tallystream.llm.tokens import kept_by_worker, small_batches
 from tallystream.tables import read_table
 
 TRAINING_ROWS = 20_000
@@ -79,34 +79,41 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-self.logits(rows[known], columns[known], len(texts))[0].clip(-40, 40)))
 
 
+def term_blocks(texts: list[np.ndarray], size: int = 250) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The terms of ``size`` texts at a time, in one array, and the row of the text that each is from."""
+    for at in range(0, len(texts), size):
+        block = texts[at : at + size]
+        yield np.concatenate(block), np.repeat(np.arange(at, at + len(block), dtype=np.int32), [len(x) for x in block])
+
+
 def fit(texts: list[np.ndarray], labels: np.ndarray, *, terms: int = TERMS, factors: int = FACTORS, epochs: int = 20, seed: int = 7) -> FactorizationMachine:
     """Fit by AdaGrad on the terms most associated with either label.
 
     Association is the chi-squared of a term's texts; weak ones would only be learned by heart.
     """
-    flat = np.concatenate([*texts, np.zeros(0, np.uint64)])
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(x) for x in texts])
     share = labels.mean() if len(labels) else 0.0
     known, strength = [np.zeros(0, np.uint64)], [np.zeros(0)]
-    # Terms are counted in ranges of their hashes, as sorting all at once takes many times their memory.
-    ranges = (flat >> np.uint64(60)).astype(np.uint8)
+    # Terms are counted in ranges of their hashes, as holding or sorting all at once takes many times their memory.
     for part in range(16):
-        own = np.flatnonzero(ranges == part)
-        found, columns, seen = np.unique(flat[own], return_inverse=True, return_counts=True)
-        positive = np.bincount(columns, labels[rows[own]], len(found))
+        found, positive = [np.zeros(0, np.uint64)], [np.zeros(0)]
+        for flat, rows in term_blocks(texts):
+            own = np.flatnonzero(flat >> np.uint64(60) == part)
+            found.append(flat[own])
+            positive.append(labels[rows[own]])
+        found, columns, seen = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
+        positive = np.bincount(columns, np.concatenate(positive), len(found))
         known.append(found[seen >= 3])
         strength.append(((positive - seen * share) ** 2 / (seen * max(share * (1 - share), 1e-9)))[seen >= 3])
     known, strength = np.concatenate(known), np.concatenate(strength)
     kept = np.argsort(-strength, kind="stable")[:terms]
     kept = np.sort(kept[strength[kept] >= LEAST_STRENGTH])
-    used, columns = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for at in range(0, len(flat), 1 << 18):
-        first, end = (np.searchsorted(known[kept], flat[at : at + (1 << 18)], side) for side in ("left", "right"))
+    used, columns = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for flat, rows in term_blocks(texts):
+        first, end = (np.searchsorted(known[kept], flat, side) for side in ("left", "right"))
         own = np.flatnonzero(end > first)
-        used.append(own + at)
+        used.append(rows[own])
         columns.append(first[own])
-    rows, columns = rows[np.concatenate(used)], np.concatenate(columns)
-    del flat, ranges
+    rows, columns = np.concatenate(used), np.concatenate(columns)
     random = np.random.default_rng(seed)
     odds = np.log((share + 1e-3) / (1 - share + 1e-3))
     model = FactorizationMachine(known[kept], float(odds), np.zeros(len(kept)), random.normal(0, 0.01, (len(kept), factors)))
@@ -147,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str
     sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").select("text", "label")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed_terms = Terms()
+        hashed_terms = kept_by_worker(Terms)
         for batch in small_batches(batches):
             terms = [hashed_terms(t.as_py()).tobytes() for t in batch.column(0)]
             yield pa.RecordBatch.from_pydict({"terms": pa.array(terms, pa.binary()), "label": batch.column(1)})
@@ -171,7 +178,7 @@ def score(docs: DataFrame, model: FactorizationMachine, *, text: str = "text", o
     names, position = docs.columns, docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashed_terms = Terms()
+        hashed_terms = kept_by_worker(Terms)
         for batch in small_batches(batches):
             scores = model.scores([hashed_terms(t.as_py()) for t in batch.column(position)])
             columns = {n: batch.column(i) for i, n in enumerate(names) if n != out}

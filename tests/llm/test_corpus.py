@@ -314,6 +314,16 @@ def test_fitting_toxicity_takes_little_more_memory_than_its_terms():
     assert peak < 3.5 * sum(t.nbytes for t in texts)
 
 
+def test_fitting_toxicity_makes_no_second_copy_of_its_terms():
+    random = np.random.default_rng(2)
+    texts = [np.unique(random.integers(0, 1 << 63, 1000, np.uint64)) * np.uint64(2) for _ in range(6000)]
+    tracemalloc.start()
+    toxicity.fit(texts, random.integers(0, 2, len(texts)).astype(float), epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sum(t.nbytes for t in texts)
+
+
 def test_only_members_that_may_be_alike_are_compared_in_blocks(spark):
     own = [np.sort(np.random.default_rng(seed).integers(0, 1 << 63, 200, np.uint64)) for seed in range(50)]
     own += [np.append(own[7][:-5], own[8][:5])]

@@ -1,12 +1,14 @@
 """The table of distinct words against the tokenizer itself, on made-up texts of all kinds of characters."""
 
+import gc
 import random
 import sys
+import weakref
 
 import pyarrow as pa
 import pytest
 
-from tallystream.llm import tokens
+from tallystream.llm import tokens, toxicity
 
 ODD = ["<|endoftext|>", "<|startoftext|>", "'s", "'LL", "İ", "ΣΑΣ", "é", "é", "ﬁ", " ", "\t", "\x85", "\x1c", "\x00", "你", "🎉", "१", "_", "--", "7", "Ǆ", "‍", "ß", "\r", " ", "\xa0"]
 
@@ -35,3 +37,12 @@ def test_remembered_pieces_take_little_memory():
     letters = random.Random(3)
     encoder(["".join(letters.choices("aeioulmnrst", k=7)) for _ in range(2000)])
     assert sum(sys.getsizeof(ids) for ids in encoder.pieces.values()) < 60 * len(encoder.pieces)
+
+
+def test_a_worker_keeps_one_table_for_its_tasks():
+    file = tokens.default_tokenizer()
+    table = weakref.ref(tokens.word_table(file))
+    assert tokens.word_table(file) is table()
+    tokens.kept_by_worker(toxicity.Terms)
+    gc.collect()
+    assert table() is None
