@@ -129,39 +129,57 @@ def chains(places: np.ndarray, others: np.ndarray) -> list[list[int]]:
     chain in order, best chains first; a match is in one chain.
     """
     order = np.lexsort((others, places))
-    rank = np.searchsorted(np.unique(others), others) + 1
-    tree: list[tuple[float, int]] = [(-1e18, -1)] * (int(rank.max()) + 1)
-    score, before = np.zeros(len(places)), np.full(len(places), -1)
+    costs = (GAP_COST * (places + others)).tolist()
+    score, before = [0.0] * len(places), [-1] * len(places)
+    ahead = others - places
+    if (ahead == ahead[0]).all():
+        # Every match follows the one before it, which is its best predecessor.
+        best, last = -1e18, -1
+        for i in order.tolist():
+            gain = best - costs[i]
+            if gain > 0:
+                before[i] = last
+            score[i] = SEED_WORDS + max(0.0, gain)
+            best, last = score[i] + costs[i], i
+    else:
+        _best_predecessors(order.tolist(), places.tolist(), others, costs, score, before)
+    used, result = bytearray(len(places)), []
+    for i in np.argsort(-np.array(score), kind="stable").tolist():
+        chain = []
+        while i >= 0 and not used[i]:
+            used[i] = True
+            chain.append(i)
+            i = before[i]
+        if chain:
+            result.append(chain[::-1])
+    return result
+
+
+def _best_predecessors(order: list[int], places: list[int], others: np.ndarray, costs: list[float], score: list[float], before: list[int]) -> None:
+    """Fill in ``score`` and ``before`` for matches whose distances between both texts differ."""
+    ranks = (np.searchsorted(np.unique(others), others) + 1).tolist()
+    tree: list[tuple[float, int]] = [(-1e18, -1)] * (max(ranks) + 1)
     waiting: list[int] = []
     for n, i in enumerate(order):
-        x, y = int(places[i]), int(others[i])
-        best, at = (-1e18, -1), int(rank[i]) - 1
+        best, at = (-1e18, -1), ranks[i] - 1
         while at:
-            best = max(best, tree[at])
+            if tree[at] > best:
+                best = tree[at]
             at &= at - 1
-        gain = best[0] - GAP_COST * (x + y)
+        gain = best[0] - costs[i]
         if gain > 0:
             before[i] = best[1]
         score[i] = SEED_WORDS + max(0.0, gain)
         waiting.append(i)
         # Matches at one place don't follow each other: they enter the tree together.
-        if n + 1 == len(order) or places[order[n + 1]] != x:
+        if n + 1 == len(order) or places[order[n + 1]] != places[i]:
             for j in waiting:
-                entry, at = (score[j] + GAP_COST * (int(places[j]) + int(others[j])), int(j)), int(rank[j])
+                entry, at = (score[j] + costs[j], j), ranks[j]
                 while at < len(tree):
-                    tree[at] = max(tree[at], entry)
+                    if entry > tree[at]:
+                        tree[at] = entry
                     at += at & -at
             waiting = []
-    used, result = np.zeros(len(places), bool), []
-    for i in np.argsort(-score, kind="stable"):
-        chain = []
-        while i >= 0 and not used[i]:
-            used[i] = True
-            chain.append(int(i))
-            i = before[i]
-        if chain:
-            result.append(chain[::-1])
-    return result
 
 
 def _grown(a: list[str], b: list[str], i: int, j: int, step: int) -> tuple[int, int, int]:
@@ -187,6 +205,9 @@ def align(a: list[str], b: list[str], matches: list[tuple[int, int]]) -> list[tu
             runs.append((i, j, n))
 
     def side_by_side(i: int, j: int, n: int) -> None:
+        if a[i : i + n] == b[j : j + n]:
+            add(i, j, n)
+            return
         for k in range(n):
             if a[i + k] == b[j + k]:
                 add(i + k, j + k, 1)
@@ -284,16 +305,27 @@ def repeated_passages(
     whole = checkpoint_table(whole, spark, "whole-matches")
     remove_runs()
     later = later.unionByName(whole)
-    matched = later.groupBy("id", "first_id").agg(F.collect_set(F.struct("place", "other", "long")).alias("matches"))
+    # Seeds closer together than this are no part of a passage, even with the words around them.
+    apart = least_words - SEED_WORDS - 2 * MARGIN
+    matched = later.groupBy("id", "first_id").agg(
+        F.collect_set(F.struct("place", "other", "long")).alias("matches"), (F.max("long") | (F.max("place") - F.min("place") >= apart)).alias("apart")
+    )
+    matched = matched.where("apart").drop("apart")
 
     def chained(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, lists, bounds = [], [], []
-            for row, matches in enumerate(batch.column(2)):
-                ends = np.stack([np.asarray(matches.values.field(n), np.int64) for n in (0, 1)], 1)
-                long = np.asarray(matches.values.field(2).to_numpy(zero_copy_only=False), bool)
-                inside = (ends[long][:, None] + IN_LONG[:, None]).reshape(-1, 2)
-                places, others = np.unique(np.concatenate([ends[~long], inside]), axis=0).T
+            fields = batch.column(2).flatten().flatten()
+            # Both places in one number, as these sort much faster than pairs.
+            every = (fields[0].to_numpy().astype(np.int64) << 32) + fields[1].to_numpy()
+            every_long = fields[2].to_numpy(zero_copy_only=False).astype(bool)
+            offsets = batch.column(2).offsets.to_numpy()
+            for row, (start, end) in enumerate(zip(offsets - offsets[0], offsets[1:] - offsets[0], strict=False)):
+                ends, long = every[start:end], every_long[start:end]
+                if long.any():
+                    ends = np.concatenate([ends[~long], (ends[long][:, None] + ((IN_LONG << 32) + IN_LONG)).ravel()])
+                ends = np.unique(ends)
+                places, others = ends >> 32, ends & 0xFFFFFFFF
                 if len(places) < 2:
                     continue
                 for chain in chains(places, others):
@@ -311,17 +343,18 @@ def repeated_passages(
     chain_rows = matched.mapInArrow(chained, f"id {kind}, first_id {kind}, a int, a_end int, b int, b_end int, matches array<int>")
     chain_rows = checkpoint_table(chain_rows, spark, "chains")
 
-    # The words around both ends of every chain, fetched in one pass over the texts.
-    place = ["id", "first_id", "a", "a_end", "b", "b_end"]
-    own = F.struct(F.lit(False).alias("other"), F.col("id").alias("of"), F.col("a").alias("from"), F.col("a_end").alias("to"))
-    there = F.struct(F.lit(True).alias("other"), F.col("first_id").alias("of"), F.col("b").alias("from"), F.col("b_end").alias("to"))
-    wanted = chain_rows.select(*place).distinct().select(*place, F.explode(F.array(own, there)).alias("side")).select(*place, "side.*")
-    wanted = checkpoint_table(wanted, spark, "wanted-words")
+    # The words around both ends of every chain. A text is divided into words once for all of its chains.
+    own = F.struct(F.col("id").alias("of"), F.col("a").alias("from"), F.col("a_end").alias("to"))
+    there = F.struct(F.col("first_id").alias("of"), F.col("b").alias("from"), F.col("b_end").alias("to"))
+    wanted = chain_rows.select(F.explode(F.array(own, there)).alias("side")).select("side.*")
+    wanted = checkpoint_table(wanted.groupBy("of").agg(F.collect_set(F.struct("from", "to")).alias("sides")), spark, "wanted-words")
     texts = docs.select(F.col(key).alias("of"), F.lower(text).alias("text")).where("of IS NOT NULL")
-    words = F.slice(_words(F.col("text")), F.col("from") + 1, F.col("to") - F.col("from"))
-    cut = checkpoint_table(wanted.join(texts, "of").select(*place, "other", words.alias("words")), spark, "passage-words")
-    x, y = (cut.where(F.col("other") == side).select(*place, F.col("words").alias(name)) for side, name in ((False, "x"), (True, "y")))
-    pairs = chain_rows.join(x, place).join(y, place).select("id", "first_id", "a", "b", "matches", "x", "y")
+    cut = wanted.join(texts, "of").select("of", "sides", _words(F.col("text")).alias("all")).select("of", "all", F.explode("sides").alias("side"))
+    words = F.slice("all", F.col("side.from") + 1, F.col("side.to") - F.col("side.from"))
+    cut = checkpoint_table(cut.select("of", "side.from", "side.to", words.alias("words")), spark, "passage-words")
+    x = cut.select(F.col("of").alias("id"), F.col("from").alias("a"), F.col("to").alias("a_end"), F.col("words").alias("x"))
+    y = cut.select(F.col("of").alias("first_id"), F.col("from").alias("b"), F.col("to").alias("b_end"), F.col("words").alias("y"))
+    pairs = chain_rows.join(x, ["id", "a", "a_end"]).join(y, ["first_id", "b", "b_end"]).select("id", "first_id", "a", "b", "matches", "x", "y")
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

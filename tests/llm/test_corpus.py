@@ -354,3 +354,27 @@ def test_repeated_words_are_cut_though_earlier_documents_have_most_of_them(spark
     texts = [" ".join([prose(3000 + n, 60), *part, prose(4000 + n, 60)]) for n, part in enumerate((words[:45], words[5:], words, words))]
     left = {r["doc_id"]: r["text"] for r in passages.without_repeated_passages(spark, documents(spark, texts), "").collect()}
     assert run in left[2] and not any(" ".join(words[at : at + 25]) in left[3] for at in (0, 25))
+
+
+def test_a_text_is_divided_into_words_once_for_all_its_passages(spark, monkeypatch):
+    tables = {}
+
+    def kept(df, session, label):
+        tables[label] = checkpoint_table(df, session, label)
+        return tables[label]
+
+    monkeypatch.setattr(passages, "checkpoint_table", kept)
+    runs = [prose(5000 + n, 60) for n in range(5)]
+    texts = [f" {prose(5100, 80)} ".join(runs), *(f"{prose(5200 + n, 40)} {run} {prose(5300 + n, 40)}" for n, run in enumerate(runs))]
+    found = passages.repeated_passages(documents(spark, texts)).collect()
+    assert {r["doc_id"] for r in found} >= {1, 2, 3, 4, 5}
+    assert tables["wanted-words"].count() == len(texts)
+
+
+def test_matches_at_one_distance_are_chained_as_all_others():
+    random = np.random.default_rng(4)
+    for _ in range(200):
+        places = np.unique(random.integers(0, 400, 25))
+        # A match far behind all others is a chain of its own and makes the distances differ.
+        far = np.append(places, 5000), np.append(places + 30, 1)
+        assert [c for c in passages.chains(*far) if c != [len(places)]] == passages.chains(places, places + 30)
