@@ -122,16 +122,38 @@ def _with_sets(docs: DataFrame, wanted: DataFrame, *, key: str, text: str, size:
     return texts.mapInArrow(run, "content long, shingles array<long>, n int, seen array<long>")
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``shared`` and ``either``, the sizes of intersection and union, to pairs (a, b).
+def _named(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sets that pairs (a, b) name.
 
-    The pairs and the sets they name are written first, so Spark knows how few they are before it plans the
-    joins, and shuffles only the sets that are compared.
+    Their names are written first, so Spark knows how few they are before it plans the join.
+    """
+    named = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
+    return sets.join(checkpoint_table(named, pairs.sparkSession, "sets-to-compare"), "content", "left_semi")
+
+
+def _not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that may be alike by the first 16 bits of their shingles' hashes.
+
+    That is a quarter of the sets' size, and rules out nearly all that aren't alike, also among large sets.
+    """
+    starts = F.transform("shingles", lambda s: F.shiftright(s, 48).cast("short"))
+    starts = _named(pairs, sets).select("content", "n", starts.alias("starts"))
+    a = starts.select(F.col("content").alias("a"), F.struct("n", "starts").alias("x"))
+    b = starts.select(F.col("content").alias("b"), F.struct("n", "starts").alias("y"))
+    # Looked at from one side only, as that takes half the time.
+    allowed = _sizes_allow("x", "y", F.size(F.array_except("x.starts", "y.starts")), F.lit(0), percent)
+    return pairs.join(a, "a").join(b, "b").where(allowed).select("a", "b")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Add ``shared`` and ``either``, the sizes of intersection and union, to the pairs (a, b) that may be alike.
+
+    Whole sets are shuffled only for pairs that shorter hashes don't rule out. The others are left out.
     """
     spark = pairs.sparkSession
     pairs = checkpoint_table(pairs, spark, "pairs-to-compare")
-    named = pairs.select(F.col("a").alias("content")).union(pairs.select("b")).distinct()
-    sets = sets.join(checkpoint_table(named, spark, "sets-to-compare"), "content", "left_semi")
+    pairs = checkpoint_table(_not_ruled_out(pairs, sets, percent), spark, "pairs-not-ruled-out")
+    sets = _named(pairs, sets)
     a = sets.select(F.col("content").alias("a"), F.col("shingles").alias("_a"))
     b = sets.select(F.col("content").alias("b"), F.col("shingles").alias("_b"))
     shared = F.size(F.array_intersect("_a", "_b"))
@@ -143,18 +165,28 @@ def _alike(percent: int) -> Column:
     return F.col("shared") * 100 >= F.col("either") * percent
 
 
+def _sizes_allow(a: str, b: str, alone_a: Column, alone_b: Column, percent: int) -> Column:
+    """False for sets that can't be alike, as at least ``alone_a`` and ``alone_b`` of their ``n`` shingles aren't shared."""
+    sizes = F.col(f"{a}.n"), F.col(f"{b}.n")
+
+    def allows(most: Column) -> Column:
+        return most * 100 >= (sizes[0] + sizes[1] - most) * percent
+
+    # The sizes alone rule out many, without a look at the rest.
+    return allows(F.least(*sizes)) & allows(sizes[0] - alone_a) & allows(sizes[1] - alone_b)
+
+
 def _may_be_alike(a: str, b: str, percent: int) -> Column:
     """False for sets that can't be alike, judged by columns ``n`` and ``seen`` of ``a`` and ``b``.
 
     Each part of the hashes that occurs in one set alone stands for a shingle that isn't shared.
     """
 
-    def shared_at_most(own: str, other: str) -> Column:
-        alone = [F.bit_count(F.col(f"{own}.seen")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}.seen")[i]))) for i in range(SKETCH)]
-        return F.col(f"{own}.n") - reduce(Column.__add__, alone)
+    def alone(own: str, other: str) -> Column:
+        parts = [F.bit_count(F.col(f"{own}.seen")[i].bitwiseAND(F.bitwise_not(F.col(f"{other}.seen")[i]))) for i in range(SKETCH)]
+        return reduce(Column.__add__, parts)
 
-    most = F.least(shared_at_most(a, b), shared_at_most(b, a))
-    return most * 100 >= (F.col(f"{a}.n") + F.col(f"{b}.n") - most) * percent
+    return _sizes_allow(a, b, alone(a, b), alone(b, a), percent)
 
 
 def _with_possible_links(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -255,7 +287,7 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
     to_pivot = regions.where("content != pivot").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
     x, y = sketches.alias("x"), sketches.alias("y")
     to_pivot = to_pivot.join(x, F.col("a") == F.col("x.content")).join(y, F.col("b") == F.col("y.content")).where(_may_be_alike("x", "y", percent)).select("a", "b")
-    to_pivot = checkpoint_table(_compared(to_pivot, sets), spark, "pivot-distances")
+    to_pivot = checkpoint_table(_compared(to_pivot, sets, percent), spark, "pivot-distances")
     links = to_pivot.where(_alike(percent)).select("a", "b")
     away = to_pivot.select(F.col("a").alias("content"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("either")).alias("away"))
     regions = regions.join(away, ["content", "pivot"], "left").withColumn("away", F.when(F.col("content") == F.col("pivot"), 0.0).otherwise(F.col("away")))
@@ -268,12 +300,12 @@ def similar_groups(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
 
     small = open_regions.where(F.col("members") <= SMALL_REGION).join(sketches, "content")
     x, y = small.alias("x"), small.alias("y")
-    near = (F.col("x.component") < F.col("y.component")) & _may_be_alike("x", "y", percent)
     # A member that can't be like the pivot has no distance.
-    near = near & F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+    near = F.coalesce(F.abs(F.col("x.away") - F.col("y.away")) <= 1 - percent / 100 + 1e-9, F.lit(True))
+    near = (F.col("x.component") < F.col("y.component")) & near & _may_be_alike("x", "y", percent)
     rest = x.join(y, (F.col("x.slot") == F.col("y.slot")) & near).select(F.col("x.content").alias("a"), F.col("y.content").alias("b")).distinct()
     # Written one after the other, so that the sets are shuffled for one at a time.
-    more = checkpoint_table(_compared(rest, sets).where(_alike(percent)).select("a", "b"), spark, "links-in-small-regions")
+    more = checkpoint_table(_compared(rest, sets, percent).where(_alike(percent)).select("a", "b"), spark, "links-in-small-regions")
     large = _links_in_blocks(open_regions.where(F.col("members") > SMALL_REGION), sets, sketches, percent)
     large = checkpoint_table(large, spark, "links-in-large-regions")
     found = connected(links.union(more).union(large), "a", "b")

@@ -324,6 +324,16 @@ def test_fitting_toxicity_makes_no_second_copy_of_its_terms():
     assert peak < sum(t.nbytes for t in texts)
 
 
+def test_large_sets_that_are_not_alike_are_ruled_out_before_they_are_compared(spark):
+    every = np.random.default_rng(7).integers(-(2**63), 2**63, 5000)
+    # Set 1 has most of set 0, set 2 has half of it. Sets this large have some shingle in every part that sketches tell apart.
+    own = [every[:3000], every[100:3000], every[1500:4500]]
+    sets = spark.createDataFrame([(i, [int(x) for x in s], len(s)) for i, s in enumerate(own)], "content long, shingles array<long>, n int")
+    pairs = spark.createDataFrame([(1, 0), (2, 0)], "a long, b long")
+    found = shingle_join._compared(pairs, sets, 85).collect()
+    assert [(r["a"], r["b"], r["shared"], r["either"]) for r in found] == [(1, 0, 2900, 3000)]
+
+
 def test_only_members_that_may_be_alike_are_compared_in_blocks(spark):
     own = [np.sort(np.random.default_rng(seed).integers(0, 1 << 63, 200, np.uint64)) for seed in range(50)]
     own += [np.append(own[7][:-5], own[8][:5])]
